@@ -15,7 +15,7 @@ from placestats.functions.address import TREND_YEARS
 from placestats.operators.address_join import address_counts, decimal_probe, range_join
 from placestats.operators.segments import (
     first_match_rows,
-    segment_intervals,
+    segment_intervals as _segment_intervals,
     segment_rows_excluded as _segment_rows_excluded,
     segment_sides,
     excluded_condition,
@@ -62,7 +62,7 @@ def segment_year_matches(
     probe = address_counts(cleaned, "year")
     if key == "decimal":
         probe = decimal_probe(probe)
-    matches = range_join(probe, segment_intervals(segments, key), key_kind=key)
+    matches = range_join(probe, _segment_intervals(segments, key), key_kind=key)
     return count_by_segment_year(matches, "n")
 
 
@@ -104,7 +104,7 @@ def first_match_report(
 def address_match_rows(tickets: DataFrame, segments: DataFrame, counties: DataFrame) -> DataFrame:
     cleaned = _clean_tickets(tickets, counties)
     probe = cleaned.select("summons_number", "year", *ADDRESS, "plate_id")
-    return range_join(probe, segment_intervals(segments))
+    return range_join(probe, _segment_intervals(segments))
 
 
 def address_match_multiplicity(tickets: DataFrame, segments: DataFrame, counties: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def address_match_multiplicity(tickets: DataFrame, segments: DataFrame, counties
     cleaned = _clean_tickets(tickets, counties)
     probe = address_counts(cleaned)
     per_address = (
-        range_join(probe.select(*ADDRESS), segment_intervals(segments))
+        range_join(probe.select(*ADDRESS), _segment_intervals(segments))
         .groupBy(*ADDRESS)
         .agg(F.count(F.lit(1)).alias("m"))
     )
@@ -136,9 +136,9 @@ def ticket_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _ticket_rejects(t, c)
 
 
-def segment_intervals_table(spark: SparkSession, folder: str) -> DataFrame:
+def segment_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct house-number intervals per segment, side and street name."""
-    return segment_intervals(read_table(spark, folder, "street_segments"))
+    return _segment_intervals(read_table(spark, folder, "street_segments"))
 
 
 def segment_rows_excluded(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +228,7 @@ def unmatched_tickets(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("tickets"))
     )
     known = (
-        segment_intervals(s)
+        _segment_intervals(s)
         .where(F.col("name").isNotNull() & F.col("borough").isNotNull())
         .select("borough", F.col("name").alias("street"), F.lit(True).alias("street_known"))
         .distinct()

@@ -55,12 +55,17 @@ CONE_F = _m(_p1) / (CONE_N * _t(_p1) ** CONE_N)
 RHO_0 = SEMI_MAJOR_M * CONE_F * _t(_p0) ** CONE_N
 
 
+# Degrees to radians, applied as one multiplication so that any engine
+# computes the same double.
+DEG = math.pi / 180.0
+
+
 def _rho_theta(lon: Column, lat: Column) -> tuple[Column, Column]:
-    phi = F.radians(lat)
+    phi = lat * F.lit(DEG)
     es = F.lit(E) * F.sin(phi)
     t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((F.lit(1.0) - es) / (F.lit(1.0) + es), F.lit(E / 2))
     rho = F.lit(SEMI_MAJOR_M * CONE_F) * F.pow(t, F.lit(CONE_N))
-    theta = F.lit(CONE_N) * F.radians(lon - F.lit(LON_0))
+    theta = F.lit(CONE_N) * ((lon - F.lit(LON_0)) * F.lit(DEG))
     return rho, theta
 
 

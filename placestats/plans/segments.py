@@ -312,3 +312,30 @@ def address_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.join(m, cond, "left").agg(
         F.sum(F.greatest(F.coalesce(F.col("m"), F.lit(0)), F.lit(1))).cast("bigint").alias("n")
     )
+
+
+def distinct_plates_by_segment_approx(
+    spark: SparkSession, folder: str, lg_k: int = 12, exact_below: int = 200
+) -> DataFrame:
+    """Approximate distinct plates per segment over its 2015-2019 matches.
+
+    Each segment gets a mergeable HyperLogLog sketch (``hll_sketch_agg``,
+    combined map-side, a few KB per segment however many tickets it has);
+    relative standard error is about 1.04 / sqrt(2**lg_k).  Segments whose
+    estimate is below ``exact_below`` are counted exactly in a second pass
+    restricted to them, so small counts are exact.
+    """
+    t, s, c = _inputs(spark, folder)
+    m = address_match_rows(t, s, c).select("segment_id", "plate_id")
+    est = m.groupBy("segment_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("plate_id", lg_k)).alias("estimate")
+    )
+    small = est.where(F.col("estimate") < exact_below).select("segment_id")
+    exact = (
+        m.join(small, "segment_id", "left_semi")
+        .groupBy("segment_id")
+        .agg(F.count_distinct("plate_id").alias("exact"))
+    )
+    return est.join(exact, "segment_id", "left").select(
+        "segment_id", F.coalesce("exact", "estimate").cast("bigint").alias("plates")
+    )

@@ -302,3 +302,13 @@ SEGMENT_TREND_DEDUPLICATED_SQL = (
         "FROM tickets t LEFT JOIN", "FROM latest t LEFT JOIN"
     )
 )
+
+TICKET_CSV_INGEST_SQL = f"""WITH {_classified()}
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason = 'blank') AS blank,
+       count(*) FILTER (WHERE reason = 'year') AS year,
+       count(*) FILTER (WHERE reason = 'county') AS county,
+       count(*) FILTER (WHERE reason = 'house_number') AS house_number
+FROM classified GROUP BY source_file"""

@@ -170,10 +170,17 @@ def _crosses(e, x: Column, y: Column) -> Column:
 def zone_contains(parts: Column, x: Column, y: Column) -> Column:
     """True when some part strictly contains (x, y) by the even-odd rule."""
 
-    def part_inside(p):
-        in_box = (x >= p["minx"]) & (x <= p["maxx"]) & (y >= p["miny"]) & (y <= p["maxy"])
-        on_edge = F.exists(p["edges"], lambda e: _on_edge(e, x, y))
-        crossings = F.size(F.filter(p["edges"], lambda e: _crosses(e, x, y)))
-        return in_box & ~on_edge & (crossings % 2 == 1)
+    def test(pt):
+        px, py = pt["x"], pt["y"]
 
-    return F.exists(parts, part_inside)
+        def part_inside(p):
+            in_box = (px >= p["minx"]) & (px <= p["maxx"]) & (py >= p["miny"]) & (py <= p["maxy"])
+            on_edge = F.exists(p["edges"], lambda e: _on_edge(e, px, py))
+            crossings = F.size(F.filter(p["edges"], lambda e: _crosses(e, px, py)))
+            return in_box & ~on_edge & (crossings % 2 == 1)
+
+        return F.exists(parts, part_inside)
+
+    # The point is bound once so its (projected) coordinates are not
+    # recomputed for every edge.
+    return F.get(F.transform(F.array(F.struct(x.alias("x"), y.alias("y"))), test), 0)

@@ -24,6 +24,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` evaluated once.
+
+    Catalyst inlines a column's defining expression into every place that
+    uses it, including the body of a higher-order function, where it would
+    be evaluated again for every array element (re-parsing a whole line per
+    term, say).  Passing the value through a one-element array makes it a
+    lambda variable, computed once per row.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 def field_pattern(sep: str) -> str:
     """Regex matching one delimiter followed by one field (group 1)."""
     s = re.escape(sep)
@@ -76,19 +88,22 @@ def phrase_bound(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: bool
 def phrase_structs(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: bool = True) -> Column:
     """array<struct<start, n, phrase>>: every token and every run of 2 up to
     the bound, joined by one space; start is 1-based."""
-    k = F.size(toks)
-    bound = phrase_bound(toks, max_n, whole_text)
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), bound),
-            lambda n: F.transform(
-                F.sequence(F.lit(1), k - n + 1),
-                lambda s: F.struct(
-                    s.alias("start"), n.alias("n"), F.array_join(F.slice(toks, s, n), " ").alias("phrase")
+
+    def build(t):
+        k = F.size(t)
+        return F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), phrase_bound(t, max_n, whole_text)),
+                lambda n: F.transform(
+                    F.sequence(F.lit(1), k - n + 1),
+                    lambda s: F.struct(
+                        s.alias("start"), n.alias("n"), F.array_join(F.slice(t, s, n), " ").alias("phrase")
+                    ),
                 ),
-            ),
+            )
         )
-    )
+
+    return bind(toks, build)
 
 
 def phrases(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: bool = True) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placestats.functions.text import MAX_PHRASE_TOKENS, phrase_structs, split_fields, tokens
+from placestats.functions.text import MAX_PHRASE_TOKENS, bind, phrase_bound, phrase_structs, split_fields, tokens
 from placestats.operators.common import row_count_at_most
 
 # Largest term list matched as an in-row array.
@@ -61,9 +61,8 @@ def substring_flag(posts: DataFrame, terms: DataFrame, text: str = "text", out:
     terms = term_list(terms) if "list_no" in terms.columns else terms
     if fits_in_row(terms):
         with_terms = posts.withColumn("_terms", term_array(terms))
-        return with_terms.withColumn(
-            out, F.exists("_terms", lambda t: F.col(text).contains(t))
-        ).drop("_terms")
+        hit = bind(F.col(text), lambda txt: F.exists("_terms", lambda t: txt.contains(t)))
+        return with_terms.withColumn(out, hit).drop("_terms")
     hit_ids = substring_hits_by_join(posts.select("line_id", text), terms, text).select("line_id").distinct()
     return posts.join(hit_ids.withColumn(out, F.lit(True)), "line_id", "left").withColumn(
         out, F.coalesce(F.col(out), F.lit(False))
@@ -75,9 +74,8 @@ def substring_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> Da
     terms = term_list(terms) if "list_no" in terms.columns else terms
     if fits_in_row(terms):
         with_terms = posts.withColumn("_terms", term_array(terms))
-        return with_terms.select(
-            "line_id", F.explode(F.filter("_terms", lambda t: F.col(text).contains(t))).alias("term")
-        )
+        found = bind(F.col(text), lambda txt: F.filter("_terms", lambda t: txt.contains(t)))
+        return with_terms.select("line_id", F.explode(found).alias("term"))
     return substring_hits_by_join(posts, terms, text)
 
 
@@ -119,6 +117,41 @@ def substring_hits_by_join(posts: DataFrame, terms: DataFrame, text: str = "text
     )
 
 
+def term_token_counts(terms: DataFrame, max_n: int = MAX_PHRASE_TOKENS) -> list[int]:
+    """Distinct token counts of the terms, up to ``max_n`` (a phrase of n
+    tokens can only equal a term of n tokens).  The list has at most max_n
+    entries."""
+    counts = terms.select(F.size(tokens("term")).alias("n")).where(F.col("n") <= max_n).distinct()
+    return sorted(r.n for r in counts.collect())
+
+
+def _run_of(toks: Column, n: int):
+    """Lambda: the run of ``n`` tokens starting at a 1-based position."""
+    return lambda s: F.array_join(F.slice(toks, s, F.lit(n)), " ")
+
+
+def phrases_of_lengths(toks: Column, lengths: list[int], max_n: int, whole_text: bool) -> Column:
+    """Every run of exactly n tokens for each n in ``lengths`` that the text
+    allows (n <= min(max_n, k), or k - 1 when runs stop short of the text;
+    single tokens are always allowed)."""
+
+    def build(t):
+        k = F.size(t)
+        bound = phrase_bound(t, max_n, whole_text)
+        parts = []
+        for n in lengths:
+            if n == 1:
+                parts.append(t)
+                continue
+            runs = F.transform(F.sequence(F.lit(1), k - F.lit(n) + 1), _run_of(t, n))
+            parts.append(F.when(bound >= F.lit(n), runs).otherwise(F.array().cast("array<string>")))
+        if not parts:
+            return F.array().cast("array<string>")
+        return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+    return bind(toks, build)
+
+
 def phrase_flag(
     posts: DataFrame,
     terms: DataFrame,
@@ -127,13 +160,20 @@ def phrase_flag(
     max_n: int = MAX_PHRASE_TOKENS,
     whole_text: bool = True,
 ) -> DataFrame:
-    """Posts with boolean ``out``: some phrase of the text equals a term."""
+    """Posts with boolean ``out``: some phrase of the text equals a term.
+
+    For a list that fits in a row, only runs whose length some term has are
+    built, and they are tested against the list with a hash-based overlap.
+    """
     terms = term_list(terms) if "list_no" in terms.columns else terms
     toks = tokens(text)
     if fits_in_row(terms):
-        arr = term_array(terms)
-        ph = F.transform(phrase_structs(toks, max_n, whole_text), lambda p: p["phrase"])
-        return posts.withColumn(out, F.coalesce(F.arrays_overlap(ph, arr), F.lit(False)))
+        lengths = term_token_counts(terms, max_n)
+        ph = phrases_of_lengths(toks, lengths, max_n, whole_text)
+        with_terms = posts.withColumn("_terms", term_array(terms))
+        return with_terms.withColumn(
+            out, F.coalesce(F.arrays_overlap(ph, F.col("_terms")), F.lit(False))
+        ).drop("_terms")
     hit_ids = (
         phrase_hits_by_join(posts.select("line_id", text), terms, text, max_n, whole_text)
         .select("line_id")
@@ -163,9 +203,11 @@ def phrase_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataF
     """(line_id, term) for every term equal to a phrase of the text."""
     terms = term_list(terms) if "list_no" in terms.columns else terms
     if fits_in_row(terms):
-        arr = term_array(terms)
-        ph = F.transform(phrase_structs(tokens(text)), lambda p: p["phrase"])
-        return posts.select("line_id", F.explode(F.array_intersect(F.array_distinct(ph), arr)).alias("term"))
+        ph = phrases_of_lengths(tokens(text), term_token_counts(terms), MAX_PHRASE_TOKENS, True)
+        with_terms = posts.withColumn("_terms", term_array(terms))
+        return with_terms.select(
+            "line_id", F.explode(F.array_intersect(F.array_distinct(ph), F.col("_terms"))).alias("term")
+        )
     return phrase_hits_by_join(posts, terms, text)
 
 
@@ -174,8 +216,11 @@ def list_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFra
     pairs = terms_by_list(terms)
     if fits_in_row(pairs):
         arr = pairs.select(F.array_sort(F.collect_set(F.struct("list_no", "term")))).scalar()
-        hit_lists = F.array_distinct(
-            F.transform(F.filter("_terms", lambda e: F.col(text).contains(e["term"])), lambda e: e["list_no"])
+        hit_lists = bind(
+            F.col(text),
+            lambda txt: F.array_distinct(
+                F.transform(F.filter("_terms", lambda e: txt.contains(e["term"])), lambda e: e["list_no"])
+            ),
         )
         return posts.withColumn("_terms", arr).select("line_id", F.explode(hit_lists).alias("list_no"))
     hits = substring_hits_by_join(posts, pairs.select("term").distinct(), text)

@@ -21,6 +21,7 @@ from placestats.operators.words import (
     word_votes as _word_votes,
 )
 from placestats.operators.zones import pick_zone, prepare_zones
+from placestats.operators.common import spread
 from placestats.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ def picks_of(matching: DataFrame) -> DataFrame:
 
 def _matching(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     return matching_posts(
-        read_table(spark, folder, "post_lines"), read_table(spark, folder, "watch_terms"), *keep
+        spread(read_table(spark, folder, "post_lines")), read_table(spark, folder, "watch_terms"), *keep
     )
 
 

@@ -36,11 +36,12 @@ from placestats.operators.zones import (
     rate_per_zone,
     zone_bounds as _zone_bounds,
 )
+from placestats.operators.common import spread
 from placestats.sources.tables import read_table
 
 
 def _lines(spark, folder):
-    return read_table(spark, folder, "post_lines")
+    return spread(read_table(spark, folder, "post_lines"))
 
 
 def _zones(spark, folder):

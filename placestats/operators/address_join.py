@@ -88,6 +88,10 @@ def range_join(
 
     out_cols = list(probe.columns) + iv_cols
     m1 = p.join(narrow, cond(narrow, True), "inner").select(*out_cols)
+    # The interval side is small, so checking it for wide intervals is cheap;
+    # without any, the probe is scanned and joined only once.
+    if wide.limit(1).count() == 0:
+        return m1
     m2 = p.join(wide, cond(wide, False), "inner").select(*out_cols)
     return m1.unionByName(m2)
 

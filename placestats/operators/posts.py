@@ -17,9 +17,15 @@ MIN_POST_FIELDS = 7
 
 def split_post_lines(lines: DataFrame, repair: bool = True, sep: str = "|") -> DataFrame:
     """Every line with its ``fields`` array (after whole-line repair when
-    ``repair``)."""
+    ``repair``).
+
+    The array is produced by exploding a one-element array: a generator's
+    output is materialized, so the optimizer neither copies the parse into
+    every later use nor pushes filters on the fields below an earlier
+    repartition, back into the scan task.
+    """
     fields = split_fields_repaired("line", sep) if repair else split_fields("line", sep)
-    return lines.select("line_id", "source_file", "line", fields.alias("fields"))
+    return lines.select("line_id", "source_file", "line", F.explode(F.array(fields)).alias("fields"))
 
 
 def parse_posts(lines: DataFrame, repair: bool = True, sep: str = "|") -> DataFrame:

@@ -33,6 +33,7 @@ from placestats.operators.trend import (
     top_by_slope,
     trend_lines,
 )
+from placestats.operators.common import spread
 from placestats.sources.tables import read_table
 
 ADDRESS = ("borough", "street", "side", "house_key")
@@ -41,7 +42,7 @@ TREND_COLUMNS = ["segment_id", *[f"n_{y}" for y in TREND_YEARS], "slope"]
 
 def _inputs(spark: SparkSession, folder: str):
     return (
-        read_table(spark, folder, "tickets"),
+        spread(read_table(spark, folder, "tickets")),
         read_table(spark, folder, "street_segments"),
         read_table(spark, folder, "county_codes"),
     )
@@ -50,20 +51,31 @@ def _inputs(spark: SparkSession, folder: str):
 # ---------------------------------------------------------------- frames
 
 
-def segment_year_matches(
+def weighted_matches(
     tickets: DataFrame,
     segments: DataFrame,
     counties: DataFrame,
     years=TREND_YEARS,
     key: str = "array",
 ) -> DataFrame:
-    """Matches per (segment_id, year), every fitting interval counting."""
+    """(segment_id, year, n): pre-aggregated address counts joined to every
+    fitting interval; summing n per segment and year gives the matches."""
     cleaned = _clean_tickets(tickets, counties, years)
     probe = address_counts(cleaned, "year")
     if key == "decimal":
         probe = decimal_probe(probe)
-    matches = range_join(probe, _segment_intervals(segments, key), key_kind=key)
-    return count_by_segment_year(matches, "n")
+    return range_join(probe, _segment_intervals(segments, key), key_kind=key).select("segment_id", "year", "n")
+
+
+def segment_year_matches(
+    tickets: DataFrame,
+    segments: DataFrame,
+    counties: DataFrame,
+    years=TREND_YEARS,
+    key: str = "array",
+) -> DataFrame:
+    """Matches per (segment_id, year), every fitting interval counting."""
+    return count_by_segment_year(weighted_matches(tickets, segments, counties, years, key), "n")
 
 
 def trend_report(
@@ -75,7 +87,7 @@ def trend_report(
 ) -> DataFrame:
     """Every distinct segment id with one count per year and the slope,
     ordered by segment_id as a string."""
-    counts = segment_year_matches(tickets, segments, counties, years, key)
+    counts = weighted_matches(tickets, segments, counties, years, key)
     return pivot_trend(counts, segments.select("segment_id"), years).orderBy("segment_id")
 
 
@@ -96,7 +108,7 @@ def first_match_report(
 ) -> DataFrame:
     cleaned = _clean_tickets(tickets, counties, years)
     picks = first_match_picks(address_counts(cleaned, "year"), segments)
-    counts = count_by_segment_year(picks.select("pick.segment_id", "year", "n"), "n")
+    counts = picks.select("pick.segment_id", "year", "n")
     ids = segments.where(~excluded_condition()).select("segment_id")
     return pivot_trend(counts, ids, years).orderBy("segment_id")
 
@@ -208,7 +220,7 @@ def segment_year_counts_dense(spark: SparkSession, folder: str) -> DataFrame:
 def top_rising_segments(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` segments with the steepest rise over 2015-2019."""
     t, s, c = _inputs(spark, folder)
-    counts = segment_year_matches(t, s, c)
+    counts = weighted_matches(t, s, c)
     return top_by_slope(pivot_trend(counts, s.select("segment_id")), k)
 
 

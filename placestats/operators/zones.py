@@ -139,17 +139,25 @@ def containing_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str =
     return cand.where(zone_contains(F.col("parts"), F.col(x), F.col(y))).select(*points.columns, "zone_id")
 
 
-def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y") -> DataFrame:
+def pick_zone(
+    points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y", key: str = "line_id"
+) -> DataFrame:
     """Each point with one containing zone: the lowest zone_id (``first``) or
     the highest (``last``) in string order.  Points in no zone are dropped.
 
-    Only the contained pairs (point key columns plus zone_id) are shuffled to
-    make the pick; ``points`` should carry just the columns needed later.
+    Returns ``key``, ``zone_id`` and the point's other columns except x and
+    y.  Only the pairs that pass the exact test are shuffled, grouped by the
+    point key alone; the other columns ride along in the min/max struct (they
+    are the same on every candidate row of a point).
     """
     hits = containing_zones(points, zones, x, y)
-    keys = [c for c in points.columns]
-    agg = F.min("zone_id") if pick == "first" else F.max("zone_id")
-    return hits.groupBy(*keys).agg(agg.alias("zone_id"))
+    payload = [c for c in points.columns if c not in (key, x, y)]
+    agg = F.min if pick == "first" else F.max
+    return (
+        hits.groupBy(key)
+        .agg(agg(F.struct("zone_id", *payload)).alias("_z"))
+        .select(key, *[F.col(f"_z.{c}") for c in ["zone_id", *payload]])
+    )
 
 
 def rate_per_zone(counts: DataFrame, zones: DataFrame, n: str = "posts") -> DataFrame:

@@ -331,14 +331,17 @@ def distinct_plates_by_segment_approx(
 ) -> DataFrame:
     """Approximate distinct plates per segment over its 2015-2019 matches.
 
-    Each segment gets a mergeable HyperLogLog sketch (``hll_sketch_agg``,
-    combined map-side, a few KB per segment however many tickets it has);
-    relative standard error is about 1.04 / sqrt(2**lg_k).  Segments whose
-    estimate is below ``exact_below`` are counted exactly in a second pass
-    restricted to them, so small counts are exact.
+    Repeats of a plate at one address cannot change a distinct count, so the
+    range join sees distinct (address, plate) pairs only.  Each segment then
+    gets a mergeable HyperLogLog sketch (``hll_sketch_agg``, combined
+    map-side, a few KB per segment however many tickets it has); relative
+    standard error is about 1.04 / sqrt(2**lg_k).  Segments whose estimate is
+    below ``exact_below`` are counted exactly in a second pass restricted to
+    them, so small counts are exact.
     """
     t, s, c = _inputs(spark, folder)
-    m = address_match_rows(t, s, c).select("segment_id", "plate_id")
+    pairs = _clean_tickets(t, c).select(*ADDRESS, "plate_id").distinct()
+    m = range_join(pairs, _segment_intervals(s)).select("segment_id", "plate_id")
     est = m.groupBy("segment_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("plate_id", lg_k)).alias("estimate")
     )

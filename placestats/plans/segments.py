@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placestats.functions.address import TREND_YEARS
+from placestats.functions.address import TREND_YEARS, linear_slope
 from placestats.operators.address_join import address_counts, decimal_probe, range_join
 from placestats.operators.segments import (
     first_match_rows,
@@ -354,3 +354,16 @@ def distinct_plates_by_segment_approx(
     return est.join(exact, "segment_id", "left").select(
         "segment_id", F.coalesce("exact", "estimate").cast("bigint").alias("plates")
     )
+
+
+def street_trend(spark: SparkSession, folder: str, years=TREND_YEARS) -> DataFrame:
+    """Cleaned tickets per (borough, lower-cased street) and year, with the
+    least-squares yearly slope -- the street-level view of the segment trend,
+    counting tickets whether or not their number fits a segment."""
+    t, _, c = _inputs(spark, folder)
+    cleaned = _clean_tickets(t, c, years)
+    year_cols = [
+        F.sum(F.when(F.col("year") == F.lit(y), 1).otherwise(0)).cast("bigint").alias(f"n_{y}") for y in years
+    ]
+    wide = cleaned.groupBy("borough", "street").agg(*year_cols)
+    return wide.withColumn("slope", linear_slope([F.col(f"n_{y}") for y in years], tuple(years)))

@@ -312,3 +312,15 @@ SELECT source_file, count(*) AS rows,
        count(*) FILTER (WHERE reason = 'county') AS county,
        count(*) FILTER (WHERE reason = 'house_number') AS house_number
 FROM classified GROUP BY source_file"""
+
+STREET_TREND_SQL = f"""WITH {_classified()},
+per_street AS (
+  SELECT borough, street,
+    CAST(sum(CASE WHEN year = 2015 THEN 1 ELSE 0 END) AS BIGINT) AS n_2015,
+    CAST(sum(CASE WHEN year = 2016 THEN 1 ELSE 0 END) AS BIGINT) AS n_2016,
+    CAST(sum(CASE WHEN year = 2017 THEN 1 ELSE 0 END) AS BIGINT) AS n_2017,
+    CAST(sum(CASE WHEN year = 2018 THEN 1 ELSE 0 END) AS BIGINT) AS n_2018,
+    CAST(sum(CASE WHEN year = 2019 THEN 1 ELSE 0 END) AS BIGINT) AS n_2019
+  FROM clean_s GROUP BY borough, street
+)
+SELECT *, {_slope(_Y5)} AS slope FROM per_street"""

@@ -16,7 +16,7 @@ CASES = [
         "segment_trend_deduplicated", "segment_trend_lines", "segment_year_counts",
         "segment_year_counts_dense", "top_rising_segments", "unmatched_tickets",
         "match_multiplicity", "borough_year_counts", "street_year_counts",
-        "source_file_year_counts", "daily_ticket_counts", "ticket_upsert",
+        "source_file_year_counts", "daily_ticket_counts", "ticket_upsert", "street_trend",
     )
 ] + [
     (zones, zones_sql, n)

@@ -28,10 +28,8 @@ def skewed(spark, sf01, tmp_path_factory):
     lines = spark.read.parquet(f"{sf01}/post_lines.parquet")
     m = lines.count()
     hot_line = lines.where(F.col("line").contains("|40.7")).limit(1).select("line", "source_file")
-    extra = hot_line.select(
-        (F.explode(F.sequence(F.lit(1), F.lit(m // 2))) + F.lit(10_000_000)).cast("bigint").alias("line_id"),
-        "source_file",
-        "line",
+    extra = hot_line.select(F.explode(F.sequence(F.lit(1), F.lit(m // 2))).alias("_k"), "source_file", "line").select(
+        (F.col("_k") + F.lit(10_000_000)).cast("bigint").alias("line_id"), "source_file", "line"
     )
     lines.unionByName(extra).write.parquet(f"{out}/post_lines.parquet")
     for t in COPIED:

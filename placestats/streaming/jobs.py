@@ -7,9 +7,8 @@ checkpoint folder, and rewrites its result table after every micro-batch.
   stateful streaming aggregation: the state store holds the running counts
   and the checkpoint makes a restart resume exactly where it stopped.
 * ``zone_term_rate_stream`` needs a per-post zone pick before counting, two
-  aggregations in a row, so every micro-batch writes its partial counts under
-  its batch id (a re-run batch overwrites its own partial, never adds to it)
-  and the totals are re-summed from the partials.
+  aggregations in a row, so every micro-batch writes running per-zone totals
+  under its batch id (a re-run batch overwrites its own, never adds twice).
 * ``daily_ticket_counts_watermarked`` closes each issue day once the event
   time watermark passes it and drops rows that arrive later.
 
@@ -119,29 +118,37 @@ def zone_term_rate_stream(
     """Keep the zone term rate table at ``output`` current.
 
     A post line arrives in exactly one batch, so its zone pick is complete
-    within the batch.  Partial counts go to ``<checkpoint>/partials/batch=<id>``
-    (overwritten if the batch runs again after a failure), and the rates are
-    recomputed from all partials.
+    within the batch.  Batch ``i`` writes the running per-zone totals to
+    ``<checkpoint>/totals/batch=<i>`` as the totals of batch ``i - 1`` plus its
+    own counts; a batch that runs again after a failure reads the same
+    earlier totals and overwrites its own, so nothing is counted twice, and
+    each batch costs one small per-zone table, not a re-read of history.
     """
     stream = read_stream(spark, lines_folder, lines_schema, files_per_batch)
-    partials = f"{checkpoint.rstrip('/')}/partials"
+    totals = f"{checkpoint.rstrip('/')}/totals"
     prepared = prepare_zones(zones)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         pts = with_point(parse_posts(batch)).select("line_id", "x", "y", "text")
         hits = substring_flag(pts, term_list(terms)).where("hit").select("line_id", "x", "y")
         counts = pick_zone(hits, prepared, "first").groupBy("zone_id").agg(F.count(F.lit(1)).alias("posts"))
-        counts.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-        total = (
-            spark.read.parquet(partials)
-            .groupBy("zone_id")
-            .agg(F.sum("posts").cast("bigint").alias("posts"))
-        )
-        rate_per_zone(total, zones).select("zone_id", "rate").write.mode("overwrite").parquet(output)
+        if batch_id > 0 and _exists(spark, f"{totals}/batch={batch_id - 1}"):
+            counts = spark.read.parquet(f"{totals}/batch={batch_id - 1}").unionByName(counts)
+        running = counts.groupBy("zone_id").agg(F.sum("posts").cast("bigint").alias("posts"))
+        running.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+        current = spark.read.parquet(f"{totals}/batch={batch_id}")
+        rate_per_zone(current, zones).select("zone_id", "rate").write.mode("overwrite").parquet(output)
 
     return _start(stream.writeStream.foreachBatch(publish), f"{checkpoint.rstrip('/')}/offsets", until_done)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
 def daily_ticket_counts_watermarked(
     spark: SparkSession,
     tickets_folder: str,

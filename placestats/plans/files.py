@@ -69,11 +69,11 @@ def zone_term_rate_files(
 
 
 def zone_phrase_rate_csv(
-    spark: SparkSession, posts_path: str, zones: DataFrame, term_paths: list[str], out: str, single_file: bool = True
+    spark: SparkSession, posts_path: str, zones: DataFrame, term_paths: list[str], out: str
 ) -> DataFrame:
     posts = phrase_posts(read_post_files(spark, posts_path), read_term_files(spark, term_paths))
     rates = zone_rate(posts.select("line_id", "x", "y"), zones, "last")
-    write_csv(rates, out, single_file)
+    write_csv(rates, out)
     return rates
 
 
@@ -86,7 +86,7 @@ def top_rare_words_files(spark: SparkSession, posts_path: str, term_paths: list[
         "votes",
         "word",
     ).orderBy(F.desc("votes"), "word")
-    write_text_lines(lines, out, single_file=True)
+    write_text_lines(lines, out)
     return lines.select("line")
 
 

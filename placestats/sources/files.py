@@ -179,19 +179,20 @@ def tuple_line(*cols) -> F.Column:
     return F.concat(F.lit("("), F.concat_ws(", ", *parts), F.lit(")"))
 
 
-def write_text_lines(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:
-    """Write one text line per row, in the frame's order."""
-    out = df.select(column)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
+    """Write one text line per row, in the frame's order.
+
+    A sorted frame is written as range partitions, so the part files taken
+    in name order hold the lines in sort order; no single task ever holds
+    the whole output.
+    """
+    df.select(column).write.mode("overwrite").text(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headerless CSV rows, in the frame's order; one file on request."""
-    out = df.coalesce(1) if single_file else df
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headerless CSV rows, in the frame's order (part files in name order)."""
     (
-        out.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", False)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

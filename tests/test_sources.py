@@ -127,12 +127,20 @@ def test_term_files(spark, scratch):
     assert sorted(r.term for r in term_list_first_field(terms).collect()) == ["blue haze", "k+2", "sherm", "zorbex"]
 
 
+def _part_lines(folder: str, suffix: str) -> list[str]:
+    out = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-") and name.endswith(suffix):
+            with open(os.path.join(folder, name)) as fh:
+                out.extend(fh.read().splitlines())
+    return out
+
+
 def test_sinks_round_trip(spark, scratch):
-    df = spark.createDataFrame([("('1', 2)",), ("('3', 4)",)], "line string")
-    write_text_lines(df, f"{scratch}/lines", single_file=True)
-    assert [r.value for r in spark.read.text(f"{scratch}/lines").collect()] == ["('1', 2)", "('3', 4)"]
-    rates = spark.createDataFrame([("Z1", 0.5), ("Z2", None)], "zone_id string, rate double")
-    write_csv(rates, f"{scratch}/csv", single_file=True)
-    back = spark.read.schema("zone_id string, rate double").csv(f"{scratch}/csv").orderBy("zone_id").collect()
-    assert [(r.zone_id, r.rate) for r in back] == [("Z1", 0.5), ("Z2", None)]
-    assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 1
+    rows = [(f"('{i}', {i * 2})", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "line string, i int").repartition(5).orderBy("i")
+    write_text_lines(df, f"{scratch}/lines")
+    assert _part_lines(f"{scratch}/lines", ".txt") == [r[0] for r in rows]
+    rates = spark.createDataFrame([("Z1", 0.5), ("Z2", None), ("Z0", 1.25)], "zone_id string, rate double")
+    write_csv(rates.orderBy("zone_id"), f"{scratch}/csv")
+    assert _part_lines(f"{scratch}/csv", ".csv") == ["Z0,1.25", "Z1,0.5", "Z2,"]

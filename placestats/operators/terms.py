@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placestats.functions.text import MAX_PHRASE_TOKENS, bind, phrase_bound, phrase_structs, split_fields, tokens
-from placestats.operators.common import row_count_at_most
+from placestats.operators.common import broadcast_if_small, row_count_at_most
 
 # Largest term list matched as an in-row array.
 MAX_ARRAY_TERMS = 10_000
@@ -225,3 +225,12 @@ def list_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFra
         return posts.withColumn("_terms", arr).select("line_id", F.explode(hit_lists).alias("list_no"))
     hits = substring_hits_by_join(posts, pairs.select("term").distinct(), text)
     return hits.join(pairs, "term").select("line_id", "list_no").distinct()
+
+
+def phrase_list_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """(line_id, list_no) for every list with a term equal to a phrase of the
+    text.  The phrase hits are found once against the combined list and then
+    looked up per list, so a term in both lists counts for each."""
+    pairs = terms_by_list(terms)
+    hits = phrase_hits(posts, pairs.select("term").distinct(), text)
+    return hits.join(broadcast_if_small(pairs), "term").select("line_id", "list_no").distinct()

@@ -22,6 +22,7 @@ from placestats.operators.posts import (
 from placestats.operators.terms import (
     list_hits,
     phrase_flag,
+    phrase_list_hits,
     phrase_hits,
     post_phrases,
     substring_flag,
@@ -219,6 +220,23 @@ def zone_term_rate_by_list(spark: SparkSession, folder: str) -> DataFrame:
     return rate_per_zone(counts, zones).select("list_no", "zone_id", "posts", "rate")
 
 
+def zone_phrase_rate_by_list(spark: SparkSession, folder: str) -> DataFrame:
+    """zone_phrase_rate computed for each term list separately: a post counts
+    for a list when one of its phrases equals a term of that list, and it is
+    placed in the highest-id containing zone."""
+    zones = _zones(spark, folder)
+    pts = usable_points(_lines(spark, folder), "text")
+    hits = phrase_list_hits(pts.select("line_id", "text"), _terms(spark, folder))
+    placed = placed_posts(pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id"), zones, "last")
+    counts = (
+        placed.select("line_id", "zone_id")
+        .join(hits, "line_id")
+        .groupBy("list_no", "zone_id")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    return rate_per_zone(counts, zones).select("list_no", "zone_id", "posts", "rate")
+
+
 def zone_term_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each zone's usable posts that mention a watch term."""
     pts = usable_points(_lines(spark, folder), "text")

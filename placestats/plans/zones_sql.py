@@ -228,6 +228,16 @@ SELECT c.list_no, c.zone_id, c.posts,
        CASE WHEN z.population IS NULL OR z.population = 0 THEN NULL ELSE CAST(c.posts AS DOUBLE) / z.population END AS rate
 FROM counts c LEFT JOIN zones z ON c.zone_id = z.zone_id"""
 
+ZONE_PHRASE_RATE_BY_LIST_SQL = f"""WITH {posts_cte()}, {ZONE_EDGES}, {contained_cte()},
+lterms AS (SELECT DISTINCT list_no, term FROM watch_terms WHERE term <> ''),
+ph AS (SELECT p.line_id, {_phrases('p.text')} AS phrases FROM pts p),
+lhits AS (SELECT DISTINCT ph.line_id, l.list_no FROM ph JOIN lterms l ON list_contains(ph.phrases, l.term)),
+counts AS (SELECT h.list_no, l.zone_id, count(*) AS posts FROM lhits h JOIN last_zone l ON h.line_id = l.line_id
+           GROUP BY h.list_no, l.zone_id)
+SELECT c.list_no, c.zone_id, c.posts,
+       CASE WHEN z.population IS NULL OR z.population = 0 THEN NULL ELSE CAST(c.posts AS DOUBLE) / z.population END AS rate
+FROM counts c LEFT JOIN zones z ON c.zone_id = z.zone_id"""
+
 ZONE_TERM_SHARE_SQL = f"""WITH {posts_cte()}, {TERMS}, {ZONE_EDGES}, {contained_cte()},
 flagged AS (SELECT p.line_id, {_HIT} AS hit FROM pts p)
 SELECT f.zone_id, count(*) AS posts, CAST(sum(CASE WHEN g.hit THEN 1 ELSE 0 END) AS BIGINT) AS term_posts,

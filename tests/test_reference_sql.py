@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from placestats.plans import segments, segments_sql, words, words_sql, zones, zones_sql
@@ -26,7 +28,7 @@ CASES = [
         "zone_bounds", "zone_box_candidates", "point_zone_first", "point_zone_last",
         "zone_term_rate", "zone_term_rate_last_zone", "zone_phrase_rate",
         "zone_phrase_rate_short_ngrams", "zone_post_rate_all", "zone_term_counts",
-        "zone_term_rate_by_list", "zone_term_share", "zone_term_hits_by_term",
+        "zone_term_rate_by_list", "zone_phrase_rate_by_list", "zone_term_share", "zone_term_hits_by_term",
         "zone_daily_term_posts",
     )
 ] + [
@@ -42,6 +44,27 @@ def test_matches_reference_sql(spark, sf01, duck01, module, sql_module, name):
     assert ok, msg
 
 
+@pytest.fixture(scope="module")
+def odd_folder(data_root):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_folder):
+    return oracle.duck(odd_folder)
+
+
+@pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd_folder, duck_odd, module, sql_module, name):
+    df = getattr(module, name)(spark, odd_folder)
+    ok, msg = oracle.compare(df, duck_odd, getattr(sql_module, name.upper() + "_SQL"))
+    assert ok, msg
+
+
 def test_trend_order_is_string_order(spark, sf01):
     ids = [r.segment_id for r in segments.segment_trend(spark, sf01).collect()]
     assert ids == sorted(ids)

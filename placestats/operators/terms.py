@@ -117,12 +117,17 @@ def substring_hits_by_join(posts: DataFrame, terms: DataFrame, text: str = "text
     )
 
 
-def term_token_counts(terms: DataFrame, max_n: int = MAX_PHRASE_TOKENS) -> list[int]:
-    """Distinct token counts of the terms, up to ``max_n`` (a phrase of n
-    tokens can only equal a term of n tokens).  The list has at most max_n
-    entries."""
-    counts = terms.select(F.size(tokens("term")).alias("n")).where(F.col("n") <= max_n).distinct()
-    return sorted(r.n for r in counts.collect())
+def small_list_token_counts(terms: DataFrame, max_n: int = MAX_PHRASE_TOKENS) -> list[int] | None:
+    """The distinct token counts (up to ``max_n``) of a list that fits in a
+    row, or None when the list is too large for that; one pass over at most
+    MAX_ARRAY_TERMS + 1 rows answers both."""
+    row = terms.limit(MAX_ARRAY_TERMS + 1).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(F.size(tokens("term")) <= max_n, F.size(tokens("term")))).alias("lengths"),
+    ).first()
+    if row["n"] > MAX_ARRAY_TERMS:
+        return None
+    return sorted(row["lengths"])
 
 
 def _run_of(toks: Column, n: int):
@@ -167,8 +172,8 @@ def phrase_flag(
     """
     terms = term_list(terms) if "list_no" in terms.columns else terms
     toks = tokens(text)
-    if fits_in_row(terms):
-        lengths = term_token_counts(terms, max_n)
+    lengths = small_list_token_counts(terms, max_n)
+    if lengths is not None:
         ph = phrases_of_lengths(toks, lengths, max_n, whole_text)
         with_terms = posts.withColumn("_terms", term_array(terms))
         return with_terms.withColumn(
@@ -202,8 +207,9 @@ def phrase_hits_by_join(
 def phrase_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """(line_id, term) for every term equal to a phrase of the text."""
     terms = term_list(terms) if "list_no" in terms.columns else terms
-    if fits_in_row(terms):
-        ph = phrases_of_lengths(tokens(text), term_token_counts(terms), MAX_PHRASE_TOKENS, True)
+    lengths = small_list_token_counts(terms)
+    if lengths is not None:
+        ph = phrases_of_lengths(tokens(text), lengths, MAX_PHRASE_TOKENS, True)
         with_terms = posts.withColumn("_terms", term_array(terms))
         return with_terms.select(
             "line_id", F.explode(F.array_intersect(F.array_distinct(ph), F.col("_terms"))).alias("term")

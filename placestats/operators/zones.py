@@ -14,8 +14,11 @@ exact test:
 A point lies in exactly one cell per level and a zone sits on exactly one
 level, so no (point, zone) pair appears twice, and no zone is capped: a huge
 zone simply sits on a coarse level.  The zone-cell table grows with the zone
-layer, not with the points; it is broadcast after a row-count check, so the
-points -- including a hot cluster -- stay where they are.
+layer, not with the points; its exact row count follows from the zone boxes
+(computed in the same pass that finds the levels), and it is broadcast only
+below a fixed bound, so the points -- including a hot cluster -- stay where
+they are.  Above the bound the join shuffles on (level, cell), and adaptive
+execution splits a cell that holds a hot cluster of points.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placestats.functions.geo import part_edges, with_part_boxes, zone_contains
-from placestats.operators.common import broadcast_if_small
+from placestats.operators.common import MAX_BROADCAST_ROWS
 
 CELLS_PER_SIDE = 8
 
@@ -62,8 +65,9 @@ def zone_bounds(zones: DataFrame) -> DataFrame:
     )
 
 
-def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame]:
-    """Base cell size, the levels in use and the zone-cell table."""
+def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, int]:
+    """Base cell size, the levels in use, the zone-cell table and its exact
+    row count (taken from the boxes arithmetically, with no explode)."""
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     base = boxed.select(F.percentile_approx(extent, 0.5)).first()[0]
     if base is None or not base > 0 or not math.isfinite(base):
@@ -72,20 +76,24 @@ def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame]:
         F.lit(0),
         F.ceil(F.log2(F.greatest(extent, F.lit(base)) / F.lit(CELLS_PER_SIDE * base))),
     ).cast("int")
-    leveled = boxed.withColumn("level", level).withColumn(
-        "cell", F.lit(base) * F.pow(F.lit(2.0), F.col("level"))
+    leveled = (
+        boxed.withColumn("level", level)
+        .withColumn("cell", F.lit(base) * F.pow(F.lit(2.0), F.col("level")))
+        .withColumn("_x0", F.floor(F.col("minx") / F.col("cell")))
+        .withColumn("_x1", F.floor(F.col("maxx") / F.col("cell")))
+        .withColumn("_y0", F.floor(F.col("miny") / F.col("cell")))
+        .withColumn("_y1", F.floor(F.col("maxy") / F.col("cell")))
     )
-    levels = sorted(r[0] for r in leveled.select("level").distinct().collect())
+    per_zone = (F.col("_x1") - F.col("_x0") + 1) * (F.col("_y1") - F.col("_y0") + 1)
+    stats = leveled.agg(F.array_sort(F.collect_set("level")).alias("levels"), F.sum(per_zone).alias("n")).first()
+    levels = list(stats["levels"] or [])
+    n_cells = int(stats["n"] or 0)
     cells = (
-        leveled.withColumn(
-            "cx", F.explode(F.sequence(F.floor(F.col("minx") / F.col("cell")), F.floor(F.col("maxx") / F.col("cell"))))
-        )
-        .withColumn(
-            "cy", F.explode(F.sequence(F.floor(F.col("miny") / F.col("cell")), F.floor(F.col("maxy") / F.col("cell"))))
-        )
-        .drop("cell")
+        leveled.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
+        .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
+        .drop("cell", "_x0", "_x1", "_y0", "_y1")
     )
-    return base, levels, cells
+    return base, levels, cells, n_cells
 
 
 def _point_cells(x: Column, y: Column, base: float, levels: list[int]) -> Column:
@@ -109,7 +117,7 @@ def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "
     ``boxed`` needs zone_id, minx, miny, maxx, maxy (plus any payload);
     the result keeps all point columns and all zone columns.
     """
-    base, levels, cells = _grid(boxed)
+    base, levels, cells, n_cells = _grid(boxed)
     zone_cols = [c for c in cells.columns if c not in ("level", "cx", "cy")]
     pc = points.select("*", _point_cells(F.col(x), F.col(y), base, levels).alias("_pc")).select(
         *points.columns,
@@ -117,7 +125,7 @@ def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "
         F.col("_pc.cx").alias("_cx"),
         F.col("_pc.cy").alias("_cy"),
     )
-    zc = broadcast_if_small(cells)
+    zc = F.broadcast(cells) if n_cells <= MAX_BROADCAST_ROWS else cells
     joined = pc.join(
         zc,
         (pc["_level"] == zc["level"]) & (pc["_cx"] == zc["cx"]) & (pc["_cy"] == zc["cy"]),

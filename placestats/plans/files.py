@@ -3,7 +3,7 @@
 * ``segment_trend_files``: segment CSV (with header) and a ticket CSV folder
   (every file's header skipped, records under 42 fields dropped) to one
   tuple-style text line per segment, in segment_id order.
-* ``zone_term_rate_files``: headerless pipe-delimited post files, a GeoJSON
+* ``zone_term_rate_from_files`` / ``zone_term_rate_files``: headerless pipe-delimited post files, a GeoJSON
   zone layer and term files to one tuple-style line per zone, by zone_id.
 * ``zone_phrase_rate_csv``: the phrase rate as headerless CSV rows, by
   zone_id, optionally in one file.
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placestats.operators.common import spread
 from placestats.operators.posts import distinct_posts, parse_posts, post_rejects
 from placestats.operators.tickets import latest_tickets
 from placestats.operators.trend import trend_lines
@@ -54,12 +55,26 @@ def segment_trend_files(
     return lines.select("line")
 
 
+def zone_term_rate_from_files(
+    spark: SparkSession,
+    posts_path: str,
+    zones_geojson: str,
+    term_paths: list[str],
+    id_prop: str = "plctract10",
+    pop_prop: str = "plctrpop10",
+) -> DataFrame:
+    """(zone_id, rate) from headerless post files, a GeoJSON zone layer (one
+    file or a folder of files) and term files: substring-matching posts in
+    the lowest-id containing zone, per resident."""
+    zones = read_geojson_zones(spark, zones_geojson, id_prop, pop_prop)
+    posts = term_posts(spread(read_post_files(spark, posts_path)), read_term_files(spark, term_paths))
+    return zone_rate(posts.select("line_id", "x", "y"), zones, "first")
+
+
 def zone_term_rate_files(
     spark: SparkSession, posts_path: str, zones_geojson: str, term_paths: list[str], out: str
 ) -> DataFrame:
-    zones = read_geojson_zones(spark, zones_geojson)
-    posts = term_posts(read_post_files(spark, posts_path), read_term_files(spark, term_paths))
-    rates = zone_rate(posts.select("line_id", "x", "y"), zones, "first")
+    rates = zone_term_rate_from_files(spark, posts_path, zones_geojson, term_paths)
     rate_text = F.coalesce(F.col("rate").cast("string"), F.lit("None"))
     lines = rates.select(
         "zone_id", F.concat(F.lit("("), _quoted("zone_id"), F.lit(", "), rate_text, F.lit(")")).alias("line")

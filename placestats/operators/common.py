@@ -18,9 +18,10 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for a lookup side only after checking its row count."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Hint a broadcast for a lookup side only after checking its row count
+    (at most ``limit`` rows, MAX_BROADCAST_ROWS by default)."""
+    return F.broadcast(df) if row_count_at_most(df, MAX_BROADCAST_ROWS if limit is None else limit) else df
 
 
 def spread(df: DataFrame) -> DataFrame:

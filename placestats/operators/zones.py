@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placestats.functions.geo import part_edges, with_part_boxes, zone_contains
-from placestats.operators.common import MAX_BROADCAST_ROWS
+from placestats.operators import common
 
 CELLS_PER_SIDE = 8
 
@@ -125,7 +125,7 @@ def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "
         F.col("_pc.cx").alias("_cx"),
         F.col("_pc.cy").alias("_cy"),
     )
-    zc = F.broadcast(cells) if n_cells <= MAX_BROADCAST_ROWS else cells
+    zc = F.broadcast(cells) if n_cells <= common.MAX_BROADCAST_ROWS else cells
     joined = pc.join(
         zc,
         (pc["_level"] == zc["level"]) & (pc["_cx"] == zc["cx"]) & (pc["_cy"] == zc["cy"]),

@@ -3,9 +3,13 @@ restart from the checkpoint neither double counts nor misses rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from placestats.operators.tickets import clean_tickets, ticket_days
 from placestats.plans import segments, words, zones
 from placestats.sources.tables import read_table
 from placestats.streaming import jobs
@@ -77,3 +81,48 @@ def test_watermarked_days_drop_only_late_rows(spark, sf01, scratch):
     assert streamed
     for day, n in streamed.items():
         assert 0 < n <= full[day]
+
+
+def _replay_watermark(batches, delay_days):
+    """Brute-force replay of the watermarked daily count, one batch per file.
+
+    The watermark in effect during batch b trails the latest issue day of
+    the batches before it by ``delay_days``.  A row is dropped as late when
+    its day ended at or before the watermark of the previous batch; a day is
+    written once its end is at or before the current watermark.  A final
+    batch with no data writes the days the last watermark closes.
+    """
+    one = dt.timedelta(days=1)
+    never = dt.date.min
+    marks = [never]
+    latest = never
+    for rows in batches:
+        latest = max([latest, *rows])
+        marks.append(latest - dt.timedelta(days=delay_days) if latest != never else never)
+    open_days, written = Counter(), {}
+    for b, rows in enumerate(batches):
+        late_mark = marks[b - 1] if b > 0 else never
+        for day in rows:
+            if late_mark != never and day + one <= late_mark:
+                continue
+            open_days[day] += 1
+        for day in [d for d in open_days if marks[b] != never and d + one <= marks[b]]:
+            written[day] = open_days.pop(day)
+    for day in [d for d in open_days if d + one <= marks[-1]]:
+        written[day] = open_days.pop(day)
+    return written
+
+
+def test_watermarked_days_equal_brute_force_replay(spark, sf01, scratch):
+    tickets = read_table(spark, sf01, "tickets")
+    counties = read_table(spark, sf01, "county_codes")
+    _stage(tickets, "received_at", f"{scratch}/in", 4)
+    jobs.daily_ticket_counts_watermarked(
+        spark, f"{scratch}/in/*", tickets.schema, counties, f"{scratch}/ck", f"{scratch}/out", files_per_batch=1
+    ).awaitTermination()
+    streamed = {r.issue_day: r.n for r in spark.read.parquet(f"{scratch}/out").collect()}
+    batches = [
+        [r.issue_day for r in ticket_days(clean_tickets(spark.read.parquet(f"{scratch}/in/chunk={i:03d}"), counties)).collect()]
+        for i in range(1, 5)
+    ]
+    assert streamed == _replay_watermark(batches, 30)

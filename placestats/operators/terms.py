@@ -204,16 +204,26 @@ def phrase_hits_by_join(
     ).distinct()
 
 
+def phrase_hit_terms(posts: DataFrame, terms: DataFrame, text: str = "text", out: str = "hit_terms") -> DataFrame | None:
+    """Posts with ``out``: the distinct terms equal to a phrase of the text,
+    computed in the row.  None when the list is too large to ride in a row
+    (use the join-based ``phrase_hits`` then)."""
+    terms = term_list(terms) if "list_no" in terms.columns else terms
+    lengths = small_list_token_counts(terms)
+    if lengths is None:
+        return None
+    ph = phrases_of_lengths(tokens(text), lengths, MAX_PHRASE_TOKENS, True)
+    return posts.withColumn("_terms", term_array(terms)).withColumn(
+        out, F.array_intersect(F.array_distinct(ph), F.col("_terms"))
+    ).drop("_terms")
+
+
 def phrase_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """(line_id, term) for every term equal to a phrase of the text."""
     terms = term_list(terms) if "list_no" in terms.columns else terms
-    lengths = small_list_token_counts(terms)
-    if lengths is not None:
-        ph = phrases_of_lengths(tokens(text), lengths, MAX_PHRASE_TOKENS, True)
-        with_terms = posts.withColumn("_terms", term_array(terms))
-        return with_terms.select(
-            "line_id", F.explode(F.array_intersect(F.array_distinct(ph), F.col("_terms"))).alias("term")
-        )
+    in_row = phrase_hit_terms(posts, terms, text)
+    if in_row is not None:
+        return in_row.select("line_id", F.explode("hit_terms").alias("term"))
     return phrase_hits_by_join(posts, terms, text)
 
 

@@ -23,6 +23,7 @@ from placestats.operators.terms import (
     list_hits,
     phrase_flag,
     phrase_list_hits,
+    phrase_hit_terms,
     phrase_hits,
     post_phrases,
     substring_flag,
@@ -257,6 +258,27 @@ def zone_term_hits_by_term(spark: SparkSession, folder: str) -> DataFrame:
     return placed.join(hits, "line_id").groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def zone_phrase_hits_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed posts per (zone, term) with a word or word run equal to the
+    term, each post in its highest-id containing zone (the phrase rule of
+    zone_phrase_rate, split by term).  A list that fits in a row is matched
+    in the row and its hit terms ride through the zone pick, so the posts are
+    read once and no join is needed; a larger list is matched by a join."""
+    pts = usable_points(_lines(spark, folder), "text")
+    terms = term_list(_terms(spark, folder))
+    in_row = phrase_hit_terms(pts, terms)
+    if in_row is not None:
+        flagged = in_row.where(F.size("hit_terms") > 0).select("line_id", "x", "y", "hit_terms")
+        placed = placed_posts(flagged, _zones(spark, folder), "last")
+        return placed.select("zone_id", F.explode("hit_terms").alias("term")).groupBy("zone_id", "term").agg(
+            F.count(F.lit(1)).alias("posts")
+        )
+    hits = phrase_hits(pts.select("line_id", "text"), terms)
+    hit_pts = pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id")
+    placed = placed_posts(hit_pts, _zones(spark, folder), "last").select("line_id", "zone_id")
+    return placed.join(hits, "line_id").groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def zone_daily_term_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Term-matching posts per zone and posting day (UTC)."""
     posts = term_posts(_lines(spark, folder), _terms(spark, folder))

@@ -249,6 +249,12 @@ SELECT f.zone_id, t.term, count(*) AS posts
 FROM first_zone f JOIN pts p ON f.line_id = p.line_id JOIN terms t ON contains(p.text, t.term)
 GROUP BY f.zone_id, t.term"""
 
+ZONE_PHRASE_HITS_BY_TERM_SQL = f"""WITH {posts_cte()}, {TERMS}, {ZONE_EDGES}, {contained_cte()},
+ph AS (SELECT p.line_id, {_phrases('p.text')} AS phrases FROM pts p)
+SELECT l.zone_id, t.term, count(*) AS posts
+FROM last_zone l JOIN ph ON l.line_id = ph.line_id JOIN terms t ON list_contains(ph.phrases, t.term)
+GROUP BY l.zone_id, t.term"""
+
 ZONE_DAILY_TERM_POSTS_SQL = f"""WITH {posts_cte()}, {TERMS}, {ZONE_EDGES},
 hit_pts AS (SELECT * FROM pts p WHERE {_HIT}), {contained_cte('hit_pts')}
 SELECT f.zone_id, CAST(TRY_STRPTIME(p.posted, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, count(*) AS posts

@@ -84,6 +84,7 @@ CASES = [
     (zones, zones_sql, "zone_phrase_rate"),
     (zones, zones_sql, "zone_term_rate_by_list"),
     (zones, zones_sql, "zone_phrase_rate_by_list"),
+    (zones, zones_sql, "zone_phrase_hits_by_term"),
     (words, words_sql, "top_rare_words"),
 ]
 

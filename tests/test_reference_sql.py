@@ -29,6 +29,7 @@ CASES = [
         "zone_term_rate", "zone_term_rate_last_zone", "zone_phrase_rate",
         "zone_phrase_rate_short_ngrams", "zone_post_rate_all", "zone_term_counts",
         "zone_term_rate_by_list", "zone_phrase_rate_by_list", "zone_term_share", "zone_term_hits_by_term",
+        "zone_phrase_hits_by_term",
         "zone_daily_term_posts",
     )
 ] + [

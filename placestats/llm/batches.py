@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 
 from placestats.operators.common import new_shared_path
 
+BATCH_BYTES = 1 << 24
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -24,6 +27,17 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(quoted(c)) for c in df.columns if c.lower() not in taken])
 
 
+def slices(batches: Iterator[pa.RecordBatch], text: int | str = -1) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about BATCH_BYTES of text, or one
+    longer text, which bounds a task's memory whatever the texts' lengths."""
+    for b in batches:
+        column = b.columns[text] if isinstance(text, int) else b.column(text)
+        part = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]
+        for start, stop in pairwise(cuts):
+            yield b.slice(start, stop - start)
+
+
 def add_columns(df: DataFrame, text: str, fields: str, fn: Callable[[pa.Array], list]) -> DataFrame:
     """``df`` with the columns that ``fn`` makes from each batch of ``text``.
 
@@ -36,7 +50,7 @@ def add_columns(df: DataFrame, text: str, fields: str, fn: Callable[[pa.Array],
     names = kept.columns + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], *fn(b.columns[-1])], names=names)
 
     return source.mapInArrow(run, T.StructType(kept.schema.fields + new.fields))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placestats.llm.batches import encode, quoted, split_words, store, sums
+from placestats.llm.batches import encode, quoted, slices, split_words, store, sums
 
 CLASSES = 512
 #: Word counts sent to every executor; 16 bytes each.
@@ -75,7 +75,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): the tokens of every word, by its hash, of texts to learn from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches, "text"):
             _, codes, hashes = tokens(b.column("text"))
             n = np.bincount(codes, minlength=len(hashes))
             yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 0]), pa.array(n[n > 0])], names=["word", "n"])
@@ -113,7 +113,7 @@ def count_pairs(docs: DataFrame, classes: np.ndarray) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * size * size, np.int64)
-        for b in batches:
+        for b in slices(batches, "text"):
             offsets, codes, hashes = tokens(b.column("text"))
             kind = position(classes, hashes, size - 1)[codes]
             held = np.repeat(b.column("fold").to_numpy() == 1, np.diff(offsets))
@@ -179,7 +179,7 @@ def partial_scores(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
         counts, model = sent.value
         rare = len(model.classes)
         end = position(model.classes, np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64), rare)[0]
-        for b in batches:
+        for b in slices(batches, "text"):
             offsets, codes, hashes = tokens(b.column("text"))
             at = position(counts.hashes, hashes, -1)
             n = np.where(at < 0, 0, counts.n[at] if len(counts.n) else 0)

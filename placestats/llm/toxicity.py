@@ -126,6 +126,15 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, list
     return offsets, words, folded.indices.to_numpy()[raw.indices.to_numpy()], folded.dictionary.to_pylist()
 
 
+def candidates(word: str) -> Iterator[tuple[str, bool]]:
+    """The word and its stems, as (text, is a stem)."""
+    if word.isalpha():
+        yield word, False
+        for n in STEM_LENGTHS:
+            if n <= len(word):
+                yield word[:n], True
+
+
 def learn(texts: pa.Array, toxic: np.ndarray, share: float = 0.03, purity: float = 0.995, depth: int = 3) -> Lexicon:
     """Choose terms by covering the toxic texts, then weigh them.
 
@@ -145,17 +154,18 @@ def learn(texts: pa.Array, toxic: np.ndarray, share: float = 0.03, purity: float
     doc, word = pairs // width, pairs % width
     in_toxic = np.bincount(word[toxic[doc]], minlength=len(distinct))
     in_clean = np.bincount(word[~toxic[doc]], minlength=len(distinct))
-    totals: dict[tuple[str, bool], list[int]] = defaultdict(lambda: [0, 0])
-    keys_of = [
-        [(w, False), *((w[:n], True) for n in STEM_LENGTHS if n <= len(w))] if w.isalpha() else [] for w in distinct
-    ]
-    for own, t, c in zip(keys_of, in_toxic.tolist(), in_clean.tolist(), strict=True):
-        for k in own:
-            totals[k][0] += t
-            totals[k][1] += c
-    # A stem's totals count a text once for each of its words, so they only rule stems out.
-    apart = {k for k, (t, c) in totals.items() if t >= least and c <= t}
-    of_word = [[k for k in own if k in apart] for own in keys_of]
+    # Summed over words, counts may count a text twice, so they only rule terms out.
+    found, against = Counter(), Counter()
+    for w in np.flatnonzero(in_toxic):
+        for k in candidates(distinct[w]):
+            found[k] += int(in_toxic[w])
+    apart = {k for k, n in found.items() if n >= least}
+    for w in np.flatnonzero(in_clean):
+        for k in candidates(distinct[w]):
+            if k in apart:
+                against[k] += int(in_clean[w])
+    apart = {k for k in apart if against[k] <= found[k]}
+    of_word = [[k for k in candidates(w) if k in apart] for w in distinct]
     useful = np.array([bool(x) for x in of_word] or [False])[word]
     docs_of: dict[tuple[str, bool], set[int]] = defaultdict(set)
     for d, w in zip(doc[useful].tolist(), word[useful].tolist(), strict=True):

@@ -47,7 +47,8 @@ _NEVER = "\u0001"
 def file_name() -> F.Column:
     """Name of the source file a row came from: the file's own name, or the
     value of a Hive-style ``source_file=<name>`` parent folder."""
-    path = F.col("_metadata.file_path")
+    # Paths are URL-encoded, but a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     folder = F.regexp_extract(path, r"source_file=([^/]+)/[^/]+$", 1)
     return F.coalesce(F.nullif(folder, F.lit("")), F.regexp_extract(path, r"([^/]+)$", 1))
 
@@ -170,15 +171,6 @@ def read_geojson_zones(
     return f.select("zone_id", "population", "geom_type", geometry.alias("geometry"))
 
 
-def tuple_line(*cols) -> F.Column:
-    """Python-tuple-style rendering: strings quoted, numbers plain."""
-    parts = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        parts.append(col)
-    return F.concat(F.lit("("), F.concat_ws(", ", *parts), F.lit(")"))
-
-
 def write_text_lines(df: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row, in the frame's order.
 

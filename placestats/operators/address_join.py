@@ -11,9 +11,10 @@ bucket it spans.  Since ``low <= key <= high`` implies
 function, the extra equi-key drops no match, and the range check is a
 residual on a handful of rows.
 
-Intervals that span more than ``max_span`` buckets (rare, very long ranges)
-are not exploded; they are matched by a second join on the equality keys
-only, so no interval is capped or lost.
+Buckets come in levels, each eight times as wide as the one before.  An
+interval lies on the narrowest level where it spans few buckets, and an
+address is looked up once on every level that some interval uses, which is
+nearly always one.  So very long ranges are neither capped nor matched apart.
 
 The join is a plain DataFrame join: Catalyst picks broadcast or sort-merge by
 size, and adaptive execution splits skewed keys at run time.
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 # House numbers per bucket: one city block.
 BLOCK_WIDTH = 100
-# Intervals spanning more buckets than this take the equality-key path.
-MAX_SPAN = 64
+# An interval is listed in at most one bucket more than this.
+MAX_SPAN = 8
 # Decimal keys beyond this are clamped before bucketing (monotone, so exact).
 _DECIMAL_CLAMP = 1.0e17
 
@@ -38,13 +39,7 @@ def _bucket(key: Column, kind: str, width: int) -> Column:
     return F.floor(F.least(key, F.lit(_DECIMAL_CLAMP)) / F.lit(float(width))).cast("bigint")
 
 
-def range_join(
-    probe: DataFrame,
-    intervals: DataFrame,
-    key_kind: str = "array",
-    width: int = BLOCK_WIDTH,
-    max_span: int = MAX_SPAN,
-) -> DataFrame:
+def range_join(probe: DataFrame, intervals: DataFrame, key_kind: str = "array", width: int = BLOCK_WIDTH) -> DataFrame:
     """Inner join of ``probe`` rows (borough, street, side, house_key, ...)
     with ``intervals`` (borough, name, side, low, high, ...).
 
@@ -59,41 +54,39 @@ def range_join(
         & (F.col("low") <= F.col("high"))
     )
     iv_cols = [c for c in intervals.columns if c not in ("borough", "name", "side")]
-    renamed = usable.select(
+    first, last = (_bucket(F.col(c), key_kind, width) for c in ("low", "high"))
+    span = last - first + 1
+    level = F.when(span <= MAX_SPAN, 0).otherwise(F.ceil(F.log2(span / MAX_SPAN) / 3)).cast("int")
+    leveled = usable.select(
         F.col("borough").alias("_i_borough"),
         F.col("name").alias("_i_name"),
         F.col("side").alias("_i_side"),
         *iv_cols,
-        _bucket(F.col("low"), key_kind, width).alias("_b0"),
-        _bucket(F.col("high"), key_kind, width).alias("_b1"),
+        level.alias("_i_level"),
+        first.alias("_first"),
+        last.alias("_last"),
     )
-    narrow = renamed.where(F.col("_b1") - F.col("_b0") < max_span).select(
-        "*", F.explode(F.sequence("_b0", "_b1")).alias("_i_bucket")
+    iv = leveled.select(
+        "*", F.explode(F.sequence(_wider("_first", "_i_level"), _wider("_last", "_i_level"))).alias("_i_bucket")
+    ).drop("_first", "_last")
+    levels = leveled.select(F.collect_set("_i_level")).scalar()
+    at = probe.withColumn("_bucket", _bucket(F.col("house_key"), key_kind, width)).withColumn("_level", F.explode(levels))
+    p = at.withColumn("_bucket", _wider("_bucket", "_level"))
+    fits = (
+        (p["borough"] == iv["_i_borough"])
+        & (p["street"] == iv["_i_name"])
+        & (p["side"] == iv["_i_side"])
+        & (p["_level"] == iv["_i_level"])
+        & (p["_bucket"] == iv["_i_bucket"])
+        & (p["house_key"] >= iv["low"])
+        & (p["house_key"] <= iv["high"])
     )
-    wide = renamed.where(F.col("_b1") - F.col("_b0") >= max_span)
-
-    p = probe.withColumn("_p_bucket", _bucket(F.col("house_key"), key_kind, width))
-
-    def cond(iv: DataFrame, with_bucket: bool):
-        c = (
-            (p["borough"] == iv["_i_borough"])
-            & (p["street"] == iv["_i_name"])
-            & (p["side"] == iv["_i_side"])
-            & (p["house_key"] >= iv["low"])
-            & (p["house_key"] <= iv["high"])
-        )
-        if with_bucket:
-            c = c & (p["_p_bucket"] == iv["_i_bucket"])
-        return c
-
-    out_cols = list(probe.columns) + iv_cols
-    m1 = p.join(narrow, cond(narrow, True), "inner").select(*out_cols)
-    # The interval side is small, so checking it for wide intervals is cheap;
-    # without any, the probe is scanned and joined only once.
-    if wide.limit(1).count() == 0:
-        return m1
-    m2 = p.join(wide, cond(wide, False), "inner").select(*out_cols)
-    return m1.unionByName(m2)
+    return p.join(iv, fits, "inner").select(*probe.columns, *iv_cols)
+
+
+def _wider(bucket: str, level: str) -> Column:
+    """The bucket of the level that holds a bucket of level 0."""
+    return F.expr(f"shiftright({bucket}, 3 * {level})")
 
 
 def address_counts(cleaned: DataFrame, *group: str) -> DataFrame:

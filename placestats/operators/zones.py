@@ -32,6 +32,9 @@ from placestats.functions.geo import part_edges, with_part_boxes, zone_contains
 from placestats.operators import common
 
 CELLS_PER_SIDE = 8
+# The zone-cell table is broadcast up to this size; a zone counts once per cell.
+MAX_BROADCAST_BYTES = 64 << 20
+BYTES_PER_ZONE, BYTES_PER_EDGE = 100, 40
 
 
 def prepare_zones(zones: DataFrame, projected: bool = True) -> DataFrame:
@@ -65,9 +68,9 @@ def zone_bounds(zones: DataFrame) -> DataFrame:
     )
 
 
-def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, int]:
-    """Base cell size, the levels in use, the zone-cell table and its exact
-    row count (taken from the boxes arithmetically, with no explode)."""
+def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, bool]:
+    """Base cell size, the levels in use, the zone-cell table and whether it is
+    small enough to broadcast; its size follows from the boxes and edges."""
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     base = boxed.select(F.percentile_approx(extent, 0.5)).first()[0]
     if base is None or not base > 0 or not math.isfinite(base):
@@ -85,15 +88,20 @@ def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, int]:
         .withColumn("_y1", F.floor(F.col("maxy") / F.col("cell")))
     )
     per_zone = (F.col("_x1") - F.col("_x0") + 1) * (F.col("_y1") - F.col("_y0") + 1)
-    stats = leveled.agg(F.array_sort(F.collect_set("level")).alias("levels"), F.sum(per_zone).alias("n")).first()
+    edges = F.aggregate("parts", F.lit(0), lambda n, p: n + F.size(p["edges"])) if "parts" in boxed.columns else F.lit(0)
+    stats = leveled.agg(
+        F.array_sort(F.collect_set("level")).alias("levels"),
+        F.sum(per_zone).alias("n"),
+        F.sum(per_zone * (BYTES_PER_ZONE + BYTES_PER_EDGE * edges)).alias("bytes"),
+    ).first()
     levels = list(stats["levels"] or [])
-    n_cells = int(stats["n"] or 0)
+    small = (stats["n"] or 0) <= common.MAX_BROADCAST_ROWS and (stats["bytes"] or 0) <= MAX_BROADCAST_BYTES
     cells = (
         leveled.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
         .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
         .drop("cell", "_x0", "_x1", "_y0", "_y1")
     )
-    return base, levels, cells, n_cells
+    return base, levels, cells, small
 
 
 def _point_cells(x: Column, y: Column, base: float, levels: list[int]) -> Column:
@@ -117,7 +125,7 @@ def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "
     ``boxed`` needs zone_id, minx, miny, maxx, maxy (plus any payload);
     the result keeps all point columns and all zone columns.
     """
-    base, levels, cells, n_cells = _grid(boxed)
+    base, levels, cells, small = _grid(boxed)
     zone_cols = [c for c in cells.columns if c not in ("level", "cx", "cy")]
     pc = points.select("*", _point_cells(F.col(x), F.col(y), base, levels).alias("_pc")).select(
         *points.columns,
@@ -125,7 +133,7 @@ def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "
         F.col("_pc.cx").alias("_cx"),
         F.col("_pc.cy").alias("_cy"),
     )
-    zc = F.broadcast(cells) if n_cells <= common.MAX_BROADCAST_ROWS else cells
+    zc = F.broadcast(cells) if small else cells
     joined = pc.join(
         zc,
         (pc["_level"] == zc["level"]) & (pc["_cx"] == zc["cx"]) & (pc["_cy"] == zc["cy"]),
@@ -147,25 +155,33 @@ def containing_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str =
     return cand.where(zone_contains(F.col("parts"), F.col(x), F.col(y))).select(*points.columns, "zone_id")
 
 
-def pick_zone(
-    points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y", key: str = "line_id"
-) -> DataFrame:
+def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y") -> DataFrame:
     """Each point with one containing zone: the lowest zone_id (``first``) or
     the highest (``last``) in string order.  Points in no zone are dropped.
 
-    Returns ``key``, ``zone_id`` and the point's other columns except x and
-    y.  Only the pairs that pass the exact test are shuffled, grouped by the
-    point key alone; the other columns ride along in the min/max struct (they
-    are the same on every candidate row of a point).
+    The zones of a cell are one array, looked up once on every grid level, and
+    the choice is made inside the row.  So points are shuffled only when the
+    zone layer is too large to broadcast.  Returns the points' columns except
+    x and y, and ``zone_id``.
     """
-    hits = containing_zones(points, zones, x, y)
-    payload = [c for c in points.columns if c not in (key, x, y)]
-    agg = F.min if pick == "first" else F.max
-    return (
-        hits.groupBy(key)
-        .agg(agg(F.struct("zone_id", *payload)).alias("_z"))
-        .select(key, *[F.col(f"_z.{c}") for c in ["zone_id", *payload]])
-    )
+    base, levels, cells, small = _grid(zones.select("zone_id", "parts", "minx", "miny", "maxx", "maxy"))
+    out = points.withColumn("zone_id", F.lit(None).cast("string"))
+    smallest = pick == "first"
+    for level in levels:
+        zone = F.struct("zone_id", "parts", "minx", "miny", "maxx", "maxy")
+        here = cells.where(F.col("level") == level).groupBy("cx", "cy").agg(F.collect_list(zone).alias("_zones"))
+        size = F.lit(base * 2.0**level)
+        out = out.withColumn("cx", F.floor(F.col(x) / size)).withColumn("cy", F.floor(F.col(y) / size))
+        out = out.join(F.broadcast(here) if small else here, ["cx", "cy"], "left")
+
+        def holds(z: Column) -> Column:
+            in_box = F.col(x).between(z["minx"], z["maxx"]) & F.col(y).between(z["miny"], z["maxy"])
+            return F.when(in_box, zone_contains(z["parts"], F.col(x), F.col(y))).otherwise(F.lit(False))
+
+        ids = F.transform(F.filter("_zones", holds), lambda z: z["zone_id"])
+        best = F.least("zone_id", F.array_min(ids)) if smallest else F.greatest("zone_id", F.array_max(ids))
+        out = out.withColumn("zone_id", best).drop("_zones", "cx", "cy")
+    return out.where(F.col("zone_id").isNotNull()).drop(x, y)
 
 
 def rate_per_zone(counts: DataFrame, zones: DataFrame, n: str = "posts") -> DataFrame:

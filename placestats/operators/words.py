@@ -76,38 +76,28 @@ def heavy_word_counts(
     occurrences, by a count-min sketch built with Spark aggregations.
 
     The sketch has d = ceil(ln(1/failure)) rows of w = ceil(e/share) counters.
-    Pass 1 counts occurrences per (row, hash(word, row) mod w) -- at most d*w
-    groups, however large the vocabulary.  Pass 2 looks every occurrence up
-    in the d rows (broadcast joins against the small sketch); the minimum
-    never undercounts and overcounts by at most share*N with probability
-    1 - failure.  Only words whose estimate reaches share*N reach the final
-    (partially aggregated) distinct, so the full word-count table is never
-    built.
+    Pass 1 counts occurrences per (row, hash(word, row) mod w) and gathers
+    the counters into one array, whose size the parameters fix.  Pass 2 looks
+    every occurrence up in it; the minimum never undercounts and overcounts
+    by at most share*N with probability 1 - failure.  Only words whose
+    estimate reaches share*N reach the final (partially aggregated) distinct,
+    so the full word-count table is never built.
     """
     width = int(math.ceil(math.e / share))
     depth = int(math.ceil(math.log(1.0 / failure)))
     words = matching.where(F.length(text) >= 3).select(F.explode(tokens(text, ",")).alias("word"))
 
-    def bucket(i: int):
-        return F.pmod(F.hash(F.col("word"), F.lit(i)), F.lit(width))
-
-    sketch = (
-        words.select(F.explode(F.array(*[F.struct(F.lit(i).alias("r"), bucket(i).alias("b")) for i in range(depth)])).alias("s"))
-        .groupBy(F.col("s.r").alias("r"), F.col("s.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    total = sketch.where(F.col("r") == 0).select(F.sum("c")).scalar()
-    est = words
-    for i in range(depth):
-        # The sketch has at most depth * width rows, a bound fixed by the
-        # parameters, so broadcasting it is safe at any input size.
-        row_i = F.broadcast(
-            sketch.where(F.col("r") == i).select(F.col("b").alias(f"_b{i}"), F.col("c").alias(f"_c{i}"))
-        )
-        est = est.withColumn(f"_b{i}", bucket(i)).join(row_i, f"_b{i}", "left").drop(f"_b{i}")
-    est = est.withColumn("freq", F.least(*[F.col(f"_c{i}") for i in range(depth)]))
+    places = [i * width + F.pmod(F.hash(F.col("word"), F.lit(i)), F.lit(width)) for i in range(depth)]
+    counted = words.select(F.explode(F.array(*places)).alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("c"))
+    every = matching.sparkSession.range(depth * width).join(counted, F.col("id") == F.col("place"), "left")
+    rows = F.sort_array(F.collect_list(F.struct("id", F.coalesce("c", F.lit(0)).alias("c"))))
+    sketch = every.agg(F.transform(rows, lambda x: x["c"]).alias("sketch"))
+    total = F.aggregate(F.slice("sketch", 1, width), F.lit(0).cast("bigint"), lambda a, c: a + c)
+    found = sketch.select(F.struct("sketch", total.alias("total"))).scalar()
+    freq = F.least(*[F.get(found["sketch"], i) for i in places])
     return (
-        est.where(F.col("freq") >= F.lit(share) * total)
+        words.select("word", freq.alias("freq"))
+        .where(F.col("freq") >= F.lit(share) * found["total"])
         .groupBy("word")
         .agg(F.max("freq").alias("freq"))
     )

@@ -40,6 +40,7 @@ from placestats.sources.files import (
     write_text_lines,
 )
 from placestats.operators.terms import substring_flag, term_list
+from placestats.sources.versions import read_current, versions, write_version
 
 
 def _quoted(c: str) -> F.Column:
@@ -113,26 +114,6 @@ def write_post_rejects(lines: DataFrame, out: str) -> None:
     write_table(post_rejects(lines), out)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_tickets(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest complete version of an upsert table, or None."""
-    v = _versions(spark, table)
-    return spark.read.parquet(f"{table}/v={v[-1]:08d}") if v else None
-
-
 def merge_tickets(spark: SparkSession, batch: DataFrame, table: str) -> str:
     """Upsert ``batch`` into the ticket table at ``table``.
 
@@ -143,10 +124,6 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, table: str) -> str:
     (``v=<n>``) and a version counts once its write has completed, so a
     failed merge leaves the current version in place.
     """
-    versions = _versions(spark, table)
-    current = current_tickets(spark, table)
+    found, current = versions(spark, table), read_current(spark, table)
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{table}/v={nxt:08d}"
-    latest_tickets(rows).write.mode("overwrite").parquet(path)
-    return path
+    return write_version(latest_tickets(rows), table, found[-1] + 1 if found else 1)

@@ -1,14 +1,16 @@
 """Streaming versions of the trend, zone-rate and word-frequency jobs.
 
 Each job reads new files of a folder as a stream, keeps its progress in a
-checkpoint folder, and rewrites its result table after every micro-batch.
-
-* ``segment_trend_stream`` and ``word_frequency_stream`` use Spark's own
-  stateful streaming aggregation: the state store holds the running counts
-  and the checkpoint makes a restart resume exactly where it stopped.
-* ``zone_term_rate_stream`` needs a per-post zone pick before counting, two
-  aggregations in a row, so every micro-batch writes running per-zone totals
-  under its batch id (a re-run batch overwrites its own, never adds twice).
+checkpoint folder, and writes a new version of its result after every
+micro-batch (``sources.versions``), so readers always find a whole table.
+
+* ``segment_trend_stream`` uses Spark's own stateful streaming aggregation:
+  the state store holds the running counts and the checkpoint makes a restart
+  resume exactly where it stopped.
+* ``zone_term_rate_stream`` and ``word_frequency_stream`` match terms, whose
+  plan depends on the size of the list, so each micro-batch is an ordinary
+  job that adds its counts to the totals of the batch before.  A batch that
+  runs again replaces its own totals, and missing ones stop the stream.
 * ``daily_ticket_counts_watermarked`` closes each issue day once the event
   time watermark passes it and drops rows that arrive later.
 
@@ -31,6 +33,7 @@ from placestats.operators.tickets import clean_tickets, ticket_days
 from placestats.operators.trend import pivot_trend
 from placestats.operators.words import word_frequency
 from placestats.operators.zones import pick_zone, prepare_zones, rate_per_zone
+from placestats.sources.versions import version_path, write_version
 
 
 def read_stream(
@@ -76,8 +79,7 @@ def segment_trend_stream(
     ids = segments.select("segment_id")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = pivot_trend(batch, ids, TREND_YEARS)
-        report.write.mode("overwrite").parquet(output)
+        write_version(pivot_trend(batch, ids, TREND_YEARS), output, batch_id)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
 
@@ -94,14 +96,23 @@ def word_frequency_stream(
 ):
     """Running word occurrence counts over term-matching posts."""
     stream = read_stream(spark, lines_folder, lines_schema, files_per_batch)
-    posts = parse_posts(stream, repair=False).select("line_id", "text")
-    matching = substring_flag(posts, term_list(terms)).where("hit").drop("hit")
-    freq = word_frequency(matching)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        posts = parse_posts(batch, repair=False).select("line_id", "text")
+        matching = substring_flag(posts, term_list(terms)).where("hit").drop("hit")
+        write_version(add_totals(word_frequency(matching), output, batch_id), output, batch_id)
 
-    return _start(freq.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
+    return _start(stream.writeStream.foreachBatch(publish), checkpoint, until_done)
+
+
+def add_totals(counts: DataFrame, totals: str, batch_id: int) -> DataFrame:
+    """``counts`` (key, number) added to the totals of the batch before, which
+    must exist."""
+    key, number = counts.columns
+    if batch_id > 0:
+        earlier = counts.sparkSession.read.schema(counts.schema).parquet(version_path(totals, batch_id - 1))
+        counts = earlier.unionByName(counts)
+    return counts.groupBy(key).agg(F.sum(number).cast("bigint").alias(number))
 
 
 def zone_term_rate_stream(
@@ -118,11 +129,8 @@ def zone_term_rate_stream(
     """Keep the zone term rate table at ``output`` current.
 
     A post line arrives in exactly one batch, so its zone pick is complete
-    within the batch.  Batch ``i`` writes the running per-zone totals to
-    ``<checkpoint>/totals/batch=<i>`` as the totals of batch ``i - 1`` plus its
-    own counts; a batch that runs again after a failure reads the same
-    earlier totals and overwrites its own, so nothing is counted twice, and
-    each batch costs one small per-zone table, not a re-read of history.
+    within the batch.  The totals are one small per-zone table for each batch,
+    kept under the checkpoint folder.
     """
     stream = read_stream(spark, lines_folder, lines_schema, files_per_batch)
     totals = f"{checkpoint.rstrip('/')}/totals"
@@ -132,23 +140,12 @@ def zone_term_rate_stream(
         pts = with_point(parse_posts(batch)).select("line_id", "x", "y", "text")
         hits = substring_flag(pts, term_list(terms)).where("hit").select("line_id", "x", "y")
         counts = pick_zone(hits, prepared, "first").groupBy("zone_id").agg(F.count(F.lit(1)).alias("posts"))
-        if batch_id > 0 and _exists(spark, f"{totals}/batch={batch_id - 1}"):
-            counts = spark.read.parquet(f"{totals}/batch={batch_id - 1}").unionByName(counts)
-        running = counts.groupBy("zone_id").agg(F.sum("posts").cast("bigint").alias("posts"))
-        running.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
-        current = spark.read.parquet(f"{totals}/batch={batch_id}")
-        rate_per_zone(current, zones).select("zone_id", "rate").write.mode("overwrite").parquet(output)
+        current = spark.read.parquet(write_version(add_totals(counts, totals, batch_id), totals, batch_id))
+        write_version(rate_per_zone(current, zones).select("zone_id", "rate"), output, batch_id)
 
     return _start(stream.writeStream.foreachBatch(publish), f"{checkpoint.rstrip('/')}/offsets", until_done)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 def daily_ticket_counts_watermarked(
     spark: SparkSession,
     tickets_folder: str,
@@ -165,17 +162,19 @@ def daily_ticket_counts_watermarked(
     The event time is the issue day; the watermark trails the latest issue
     day seen by ``delay``.  A day's count is appended once the watermark
     passes the day's end, and rows for days already closed are dropped.
-    Days still open when the stream stops are not yet written.
+    Days still open when the stream stops are not yet written.  Issue days
+    after the day of receipt are typing errors; they are left out, since one
+    of them would close every day before it.
     """
     stream = read_stream(spark, tickets_folder, tickets_schema, files_per_batch)
-    days = ticket_days(clean_tickets(stream, counties)).withColumn(
-        "issue_ts", F.col("issue_day").cast("timestamp")
-    )
+    days = ticket_days(clean_tickets(stream, counties)).where(F.col("issue_day") <= F.to_date("received_at"))
+    days = days.withColumn("issue_ts", F.col("issue_day").cast("timestamp"))
     counts = (
         days.withWatermark("issue_ts", delay)
         .groupBy(F.window("issue_ts", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("w.start")).alias("issue_day"), "n")
+        # Windows start at midnight UTC; their last moment lies in the issue day in every time zone.
+        .select(F.to_date(F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("issue_day"), "n")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, until_done)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placestats.plans import files, segments, words, zones
 from placestats.sources.files import TICKET_FIELDS, SEGMENT_FIELDS
 from placestats.sources.tables import read_table
+from placestats.sources.versions import read_current
 from tests.oracle import rows_of_spark
 
 
@@ -70,7 +71,7 @@ def test_merge_tickets_is_idempotent_and_order_free(spark, sf01, scratch):
     table = f"{scratch}/current"
     files.merge_tickets(spark, a, table)
     files.merge_tickets(spark, b, table)
-    once = rows_of_spark(files.current_tickets(spark, table))[1]
+    once = rows_of_spark(read_current(spark, table))[1]
     files.merge_tickets(spark, b, table)
-    assert rows_of_spark(files.current_tickets(spark, table))[1] == once
+    assert rows_of_spark(read_current(spark, table))[1] == once
     assert once == rows_of_spark(segments.ticket_upsert(spark, sf01))[1]

@@ -6,12 +6,16 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from placestats.operators import terms
 from placestats.operators.tickets import clean_tickets, ticket_days
 from placestats.plans import segments, words, zones
 from placestats.sources.tables import read_table
+from placestats.sources.versions import read_current
 from placestats.streaming import jobs
 from tests.oracle import rows_of_spark
 
@@ -32,40 +36,53 @@ def test_segment_trend_stream_resumes(spark, sf01, scratch):
     _stage(first, "received_at", f"{scratch}/in", 2)
     args = (f"{scratch}/in/*", tickets.schema, segs, counties, f"{scratch}/ck", f"{scratch}/out")
     jobs.segment_trend_stream(spark, *args, files_per_batch=1).awaitTermination()
-    part = rows_of_spark(spark.read.parquet(f"{scratch}/out"))[1]
+    part = rows_of_spark(read_current(spark, f"{scratch}/out"))[1]
     assert part == rows_of_spark(segments.trend_report(first, segs, counties))[1]
+    # A segment with a very long range, made up for the test, appears before the restart.
+    wide = segs.limit(1).selectExpr("'9999999' AS segment_id", "* EXCEPT (segment_id, left_low, left_high)", "'1' AS left_low", "'99999999' AS left_high")
+    segs = segs.unionByName(wide)
+    args = (*args[:2], segs, *args[3:])
     _stage(second, "received_at", f"{scratch}/in2", 2)
     for i in (1, 2):
         spark.read.parquet(f"{scratch}/in2/chunk={i:03d}").coalesce(1).write.parquet(f"{scratch}/in/chunk={i + 2:03d}")
     jobs.segment_trend_stream(spark, *args, files_per_batch=1).awaitTermination()
     jobs.segment_trend_stream(spark, *args, files_per_batch=1).awaitTermination()
-    final = rows_of_spark(spark.read.parquet(f"{scratch}/out"))[1]
+    final = rows_of_spark(read_current(spark, f"{scratch}/out").where("segment_id != '9999999'"))[1]
     assert final == rows_of_spark(segments.segment_trend(spark, sf01))[1]
 
 
-def test_zone_term_rate_stream_resumes(spark, sf01, scratch):
-    lines = read_table(spark, sf01, "post_lines")
-    z = read_table(spark, sf01, "zones")
-    t = read_table(spark, sf01, "watch_terms")
-    _stage(lines, "line_id", f"{scratch}/in", 3)
-    args = (f"{scratch}/in/*", lines.schema, z, t, f"{scratch}/ck", f"{scratch}/out")
-    jobs.zone_term_rate_stream(spark, *args, files_per_batch=1).awaitTermination()
-    jobs.zone_term_rate_stream(spark, *args, files_per_batch=1).awaitTermination()
-    got = rows_of_spark(spark.read.parquet(f"{scratch}/out"))[1]
+def _in_two_runs(spark, lines, scratch, job):
+    """Run ``job`` on half of the lines, then again on the rest."""
+    for part in lines.randomSplit([0.5, 0.5], seed=5):
+        part.write.mode("append").parquet(f"{scratch}/in")
+        job(f"{scratch}/in", lines.schema, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    return rows_of_spark(read_current(spark, f"{scratch}/out"))[1]
+
+
+def test_zone_term_rate_stream_carries_totals_over_a_restart(spark, sf01, scratch):
+    z, t = read_table(spark, sf01, "zones"), read_table(spark, sf01, "watch_terms")
+    got = _in_two_runs(
+        spark, read_table(spark, sf01, "post_lines"), scratch, lambda i, s, *to: jobs.zone_term_rate_stream(spark, i, s, z, t, *to)
+    )
     assert got == rows_of_spark(zones.zone_term_rate(spark, sf01))[1]
 
 
-def test_word_frequency_stream(spark, sf01, scratch):
-    lines = read_table(spark, sf01, "post_lines")
+@pytest.mark.parametrize("most", [10_000, 0], ids=["list in the row", "list joined"])
+def test_word_frequency_stream_carries_totals_over_a_restart(spark, sf01, scratch, monkeypatch, most):
+    monkeypatch.setattr(terms, "MAX_ARRAY_TERMS", most)
     t = read_table(spark, sf01, "watch_terms")
-    _stage(lines, "line_id", f"{scratch}/in", 3)
-    jobs.word_frequency_stream(
-        spark, f"{scratch}/in/*", lines.schema, t, f"{scratch}/ck", f"{scratch}/out", files_per_batch=1
-    ).awaitTermination()
-    got = rows_of_spark(spark.read.parquet(f"{scratch}/out"))[1]
+    got = _in_two_runs(
+        spark, read_table(spark, sf01, "post_lines"), scratch, lambda i, s, *to: jobs.word_frequency_stream(spark, i, s, t, *to)
+    )
     assert got == rows_of_spark(words.word_frequency(spark, sf01))[1]
 
 
+def test_missing_totals_are_an_error(spark, scratch):
+    counts = spark.createDataFrame([("a", 1)], "word string, freq long")
+    with pytest.raises(AnalysisException):
+        jobs.add_totals(counts, f"{scratch}/none", 3).collect()
+
+
 def test_watermarked_days_drop_only_late_rows(spark, sf01, scratch):
     tickets = read_table(spark, sf01, "tickets")
     counties = read_table(spark, sf01, "county_codes")
@@ -113,7 +130,16 @@ def _replay_watermark(batches, delay_days):
     return written
 
 
-def test_watermarked_days_equal_brute_force_replay(spark, sf01, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_watermarked_days_equal_brute_force_replay(spark, sf01, scratch, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _compare_with_replay(spark, sf01, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _compare_with_replay(spark, sf01, scratch):
     tickets = read_table(spark, sf01, "tickets")
     counties = read_table(spark, sf01, "county_codes")
     _stage(tickets, "received_at", f"{scratch}/in", 4)
@@ -122,7 +148,7 @@ def test_watermarked_days_equal_brute_force_replay(spark, sf01, scratch):
     ).awaitTermination()
     streamed = {r.issue_day: r.n for r in spark.read.parquet(f"{scratch}/out").collect()}
     batches = [
-        [r.issue_day for r in ticket_days(clean_tickets(spark.read.parquet(f"{scratch}/in/chunk={i:03d}"), counties)).collect()]
+        [r.issue_day for r in ticket_days(clean_tickets(spark.read.parquet(f"{scratch}/in/chunk={i:03d}"), counties)).where("issue_day <= to_date(received_at)").collect()]
         for i in range(1, 5)
     ]
     assert streamed == _replay_watermark(batches, 30)

@@ -106,11 +106,3 @@ def linear_slope(counts: list[Column], years: tuple[int, ...]) -> Column:
         term = n * F.lit(w)
         num = term if num is None else num + term
     return (num / F.lit(denom)).cast("double")
-
-
-def county_map(aliases: dict[str, int]) -> Column:
-    """A literal map from county alias to borough code."""
-    items = []
-    for alias, borough in aliases.items():
-        items += [F.lit(alias), F.lit(int(borough))]
-    return F.create_map(*items)

@@ -104,8 +104,3 @@ def phrase_structs(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: boo
         )
 
     return bind(toks, build)
-
-
-def phrases(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: bool = True) -> Column:
-    """array<string> of every phrase (see ``phrase_structs``)."""
-    return F.transform(phrase_structs(toks, max_n, whole_text), lambda p: p["phrase"])

@@ -62,15 +62,14 @@ def with_point(posts: DataFrame) -> DataFrame:
     )
 
 
-def post_points(posts: DataFrame, digits: int = 4) -> DataFrame:
-    """line_id, lon, lat (degrees) and x, y in US feet rounded to ``digits``
-    decimals (a ten-thousandth of a foot is far below survey accuracy)."""
+def post_points(posts: DataFrame) -> DataFrame:
+    """line_id, lon, lat (degrees) and x, y in US feet."""
     return with_point(posts).select(
         "line_id",
         F.col("lon_d").alias("lon"),
         F.col("lat_d").alias("lat"),
-        F.round("x", digits).alias("x"),
-        F.round("y", digits).alias("y"),
+        "x",
+        "y",
     )
 
 
@@ -95,9 +94,8 @@ def post_rejects(lines: DataFrame, sep: str = "|") -> DataFrame:
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id (exact text), the line with the smallest line_id.
 
-    A ``min`` over a struct led by line_id is a hash aggregate with map-side
-    partial aggregation, so a post id repeated many times is reduced in every
-    task before the shuffle.
+    A ``min`` over a struct led by line_id is aggregated partially, so a post
+    id repeated many times is reduced in every task before the shuffle.
     """
     return (
         posts.groupBy("post_id")

@@ -116,8 +116,8 @@ def latest_tickets(tickets: DataFrame) -> DataFrame:
 
     Ties on received_at go to the largest violation_code, then the smallest
     source_file, then the smallest remaining columns in table order.  The
-    choice is a ``min_by`` over one ordering struct, a hash aggregate with
-    map-side partial aggregation, so a summons number repeated on a large
+    choice is a ``min_by`` over one ordering struct, aggregated partially in
+    every task before the shuffle, so a summons number repeated on a large
     share of the rows never gathers its rows in one task.
     """
     cols = [c for c in TICKET_COLUMNS if c in tickets.columns]

@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of the text."""
     vocabulary = subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return subwords.encode(docs, vocabulary).drop("text")
+    return subwords.encode(docs, vocabulary).drop("text", "round_trip")
 
 
 STAGES = [

@@ -97,9 +97,7 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     vocabulary = subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = subwords.decode(subwords.encode(docs, vocabulary), vocabulary)
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), subwords.MARK, " ")
-    return decoded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), same.alias("round_trip"))
+    return subwords.encode(docs, vocabulary).select("doc_id", "tokens", F.size("tokens").alias("n_tokens"), "round_trip")
 
 
 def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ the same two pieces.
 from __future__ import annotations
 
 import re
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +33,8 @@ from placestats.llm.batches import add_columns, quoted, without
 MARK = "▁"
 #: Marked words: marks and what follows them, or a line break, which no piece has.
 WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-CHARS_AT_ONCE = 1 << 21
-MOST_KEPT = 300_000
+BYTES_AT_ONCE = 1 << 21
+MOST_KEPT = 200_000
 
 
 class Vocabulary(NamedTuple):
@@ -128,34 +130,43 @@ class Encoder:
                 end = starts[end]
             self.known[word] = out[::-1]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         words = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn(set(chain.from_iterable(words)))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, w)), np.int32) for w in words]
+        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
+    """A function from token ids to their text."""
+    parts = [p.replace(MARK, " ").encode() if ok else b"" for p, ok in zip(vocabulary.pieces, vocabulary.normal, strict=True)]
+    for b, i in enumerate(vocabulary.bytes):
+        parts[i] = bytes([b])
+    return lambda ids: b"".join(map(parts.__getitem__, ids))[1:].decode(errors="replace")
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``tokens``, the ids of the text's pieces; none for null and empty texts.
+    """Add ``tokens``, the ids of the text's pieces, and ``round_trip``,
+    whether they decode to the text.  Null and empty texts have no tokens.
 
-    An existing column of that name is replaced; others pass through.
+    Existing columns of those names are replaced; others pass through.
     """
-    held: list[Encoder] = []
+    held: list[tuple[Encoder, Callable]] = []
 
     def run(texts: pa.Array) -> list:
         if not held:
-            held.append(Encoder(vocabulary))
-        out, some, size = [], [], 0
-        for t in texts:
-            some.append(t.as_py() or "")
-            size += len(some[-1])
-            if size > CHARS_AT_ONCE:
-                out += held[0].encode(some)
-                some, size = [], 0
-        out += held[0].encode(some)
+            held.append((Encoder(vocabulary), decoder(vocabulary)))
+        (encoder, text_of), out, same = held[0], [], []
+        size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
+        for start, stop in pairwise(cuts):
+            some = [t or "" for t in texts.slice(start, stop - start).to_pylist()]
+            for t, ids in zip(some, encoder.encode(some), strict=True):
+                same.append(text_of(ids) == t.replace(MARK, " "))
+                out.append(np.array(ids, np.int32))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int32)])))]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int32)]))), pa.array(same, pa.bool_())]
 
-    return add_columns(df, text, "tokens array<int>", run)
+    return add_columns(df, text, "tokens array<int>, round_trip boolean", run)
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens") -> DataFrame:
@@ -165,16 +176,15 @@ def decode(df: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens") -> Dat
     character itself comes back as a space.
     """
     kept = without(df, ["decoded"])
-    parts = [p.replace(MARK, " ").encode() if ok else b"" for p, ok in zip(vocabulary.pieces, vocabulary.normal, strict=True)]
-    for b, i in enumerate(vocabulary.bytes):
-        parts[i] = bytes([b])
     names = [*kept.columns, "decoded"]
 
-    def run(batches):
+    text_of = decoder(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             ids = b.columns[-1]
             flat, at = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-            texts = [b"".join(map(parts.__getitem__, flat[i:j].tolist()))[1:].decode(errors="replace") for i, j in zip(at, at[1:], strict=False)]
+            texts = [text_of(flat[i:j].tolist()) for i, j in zip(at, at[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], names=names)
 
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())])

@@ -22,7 +22,7 @@ def test_same_ids_as_the_library(path):
     texts += ["", " ", "a", "hello world, hello worlds", "x" * 300, "=" * 50]
     want = sentencepiece.SentencePieceProcessor(model_file=path).encode(texts, num_threads=1)
     got = subwords.Encoder(subwords.load(path)).encode(texts)
-    assert [x.tolist() for x in got] == want
+    assert got == want
 
 
 def test_round_trip_of_odd_rows(spark, path):
@@ -31,5 +31,6 @@ def test_round_trip_of_odd_rows(spark, path):
     vocabulary = subwords.load(path)
     got = subwords.decode(subwords.encode(df, vocabulary), vocabulary).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == [t or "" for t in texts]
+    assert all(r.round_trip for r in got)
     assert got[0].tokens == got[1].tokens == []
     assert subwords.encode(df.limit(0), vocabulary).collect() == []

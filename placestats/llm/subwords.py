@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -34,16 +35,16 @@ MARK = "▁"
 #: Marked words: marks and what follows them, or a line break, which no piece has.
 WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 BYTES_AT_ONCE = 1 << 21
-MOST_KEPT = 200_000
+MOST_KEPT = 300_000
 
 
 class Vocabulary(NamedTuple):
     """Pieces with their merge scores; ids of the 256 single bytes."""
 
-    pieces: list[str]
-    scores: list[float]
-    normal: list[bool]
-    bytes: list[int]
+    pieces: tuple[str, ...]
+    scores: tuple[float, ...]
+    normal: tuple[bool, ...]
+    bytes: tuple[int, ...]
 
 
 def load(path: str) -> Vocabulary:
@@ -57,8 +58,9 @@ def load(path: str) -> Vocabulary:
     pieces = [model.id_to_piece(i) for i in ids]
     if any(MARK in p.lstrip(MARK) or "\n" in p for p in pieces):
         raise ValueError("pieces run over the ends of words")
-    normal = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) for i in ids]
-    return Vocabulary(pieces, [model.get_score(i) for i in ids], normal, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    normal = tuple(not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) for i in ids)
+    scores = tuple(model.get_score(i) for i in ids)
+    return Vocabulary(tuple(pieces), scores, normal, tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256)))
 
 
 class Encoder:
@@ -144,18 +146,21 @@ def decoder(vocabulary: Vocabulary) -> Callable[[list[int]], str]:
     return lambda ids: b"".join(map(parts.__getitem__, ids))[1:].decode(errors="replace")
 
 
+@lru_cache(maxsize=1)
+def tools(vocabulary: Vocabulary) -> tuple[Encoder, Callable[[list[int]], str]]:
+    """Encoder and decoder, which a worker keeps from task to task."""
+    return Encoder(vocabulary), decoder(vocabulary)
+
+
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``tokens``, the ids of the text's pieces, and ``round_trip``,
     whether they decode to the text.  Null and empty texts have no tokens.
 
     Existing columns of those names are replaced; others pass through.
     """
-    held: list[tuple[Encoder, Callable]] = []
 
     def run(texts: pa.Array) -> list:
-        if not held:
-            held.append((Encoder(vocabulary), decoder(vocabulary)))
-        (encoder, text_of), out, same = held[0], [], []
+        (encoder, text_of), out, same = tools(vocabulary), [], []
         size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
         for start, stop in pairwise(cuts):

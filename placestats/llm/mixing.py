@@ -26,7 +26,7 @@ from placestats.llm.batches import quoted, without
 #: The schedule's size grows with the square of the sources, so it is bounded.
 MOST_SOURCES = 500
 CYCLE = 1000
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 4_000
 
 
 class Placement(NamedTuple):

@@ -127,7 +127,7 @@ PARSE_POST_LINES_SQL = f"""WITH {posts_cte()}
 SELECT line_id, post_id, lat, lon, text FROM posts"""
 
 POST_POINTS_SQL = f"""WITH {posts_cte()}
-SELECT line_id, lon_d AS lon, lat_d AS lat, round(x, 4) AS x, round(y, 4) AS y FROM pts"""
+SELECT line_id, lon_d AS lon, lat_d AS lat, x, y FROM pts"""
 
 POST_REJECTS_SQL = f"""WITH {posts_cte()},
 reasons AS (

@@ -50,3 +50,9 @@ def test_trend_plan_uses_equi_joins(spark, sf001):
     df.collect()
     text = plan_text(df)
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
+
+
+def test_posts_are_not_shuffled_to_choose_a_zone(spark, sf001):
+    text = plan_text(zones.zone_post_rate_all(spark, sf001))
+    assert "hashpartitioning(zone_id" in text
+    assert "hashpartitioning(line_id" not in text

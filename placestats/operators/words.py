@@ -101,3 +101,20 @@ def heavy_word_counts(
         .groupBy("word")
         .agg(F.max("freq").alias("freq"))
     )
+
+
+def overused_words(posts: DataFrame, text: str = "text", flag: str = "hit") -> DataFrame:
+    """(word, matching, other, score): words that make up a larger share of the
+    words of flagged posts than of all others.
+
+    ``score`` is the log-likelihood ratio of the two counts against one common
+    share.  Commas are deleted and empty words left out.
+    """
+    words = posts.select(F.explode(tokens(text, ",")).alias("word"), flag).where("word != ''")
+    counts = words.groupBy("word").agg(F.count_if(F.col(flag)).alias("matching"), F.count_if(~F.col(flag)).alias("other"))
+    every = counts.agg(F.sum("matching").alias("a"), F.sum("other").alias("b")).select(F.struct("*")).scalar()
+    a, b, m, o = F.col("_all.a"), F.col("_all.b"), F.col("matching"), F.col("other")
+    share = (m + o) / (a + b)
+    score = 2 * (m * F.log(m / (a * share)) + F.when(o > 0, o * F.log(o / (b * share))).otherwise(0.0))
+    more = F.try_divide(m, a) > F.try_divide(o, b)
+    return counts.withColumn("_all", every).where(more).select("word", "matching", "other", score.alias("score"))

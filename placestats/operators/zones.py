@@ -190,3 +190,38 @@ def rate_per_zone(counts: DataFrame, zones: DataFrame, n: str = "posts") -> Data
     return counts.join(pop, "zone_id", "left").withColumn(
         "rate", F.try_divide(F.col(n).cast("double"), F.col("population").cast("double"))
     )
+
+
+def zone_neighbours(zones: DataFrame) -> DataFrame:
+    """(zone_id, neighbour): zones that share a vertex with exactly equal
+    coordinates, each zone with itself too."""
+    corner = F.explode(F.array_distinct(F.flatten(F.flatten("geometry"))))
+    at = zones.select("zone_id", corner.alias("v")).select("zone_id", F.get("v", 0).alias("lon"), F.get("v", 1).alias("lat"))
+    met = at.join(at.withColumnRenamed("zone_id", "neighbour"), ["lon", "lat"]).where("zone_id != neighbour")
+    own = zones.select("zone_id", F.col("zone_id").alias("neighbour"))
+    return met.select("zone_id", "neighbour").distinct().union(own)
+
+
+def hotspots(rates: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """(zone_id, rate, neighbours, score) from (zone_id, rate) and pairs as
+    made by ``zone_neighbours``.
+
+    ``score`` is the Getis-Ord Gi* statistic with equal weights: how far the
+    rates of a zone and its neighbours lie above what zones drawn at random
+    would have, in standard deviations.  It is NULL where that is undefined.
+    """
+    of_all = rates.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rate").alias("mean"),
+        F.when(F.min("rate") < F.max("rate"), F.stddev_pop("rate")).alias("sd"),
+    )
+    every = of_all.select(F.struct("*")).scalar()
+    near = neighbours.join(rates.withColumnRenamed("zone_id", "neighbour"), "neighbour")
+    own = F.max(F.when(F.col("zone_id") == F.col("neighbour"), F.col("rate")))
+    sums = near.groupBy("zone_id").agg(own.alias("rate"), F.count(F.lit(1)).alias("k"), F.sum("rate").alias("total"))
+    sums = sums.withColumn("_all", every)
+    n, k = F.col("_all.n"), F.col("k")
+    width = F.col("_all.sd") * F.sqrt(F.try_divide((n * k - k * k).cast("double"), (n - 1).cast("double")))
+    return sums.select(
+        "zone_id", "rate", (k - 1).alias("neighbours"), F.try_divide(F.col("total") - k * F.col("_all.mean"), width).alias("score")
+    )

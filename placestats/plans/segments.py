@@ -20,6 +20,7 @@ from placestats.operators.segments import (
     segment_sides,
     excluded_condition,
 )
+from placestats.operators.spelling import nearest_names
 from placestats.operators.tickets import (
     clean_tickets as _clean_tickets,
     latest_tickets,
@@ -367,3 +368,25 @@ def street_trend(spark: SparkSession, folder: str, years=TREND_YEARS) -> DataFra
     ]
     wide = cleaned.groupBy("borough", "street").agg(*year_cols)
     return wide.withColumn("slope", linear_slope([F.col(f"n_{y}") for y in years], tuple(years)))
+
+
+def street_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """For ticket streets unknown in their borough, the nearest known names,
+    the tickets with that street, and how many of them would then fit an
+    interval.
+
+    Tickets are counted per address first, so the search sees distinct street
+    names and the range join distinct addresses.
+    """
+    t, s, c = _inputs(spark, folder)
+    addresses = address_counts(_clean_tickets(t, c))
+    intervals = _segment_intervals(s)
+    names = nearest_names(addresses, intervals, "borough")
+    typed = addresses.join(names, ["borough", "street"]).withColumnRenamed("street", "typed").withColumnRenamed("name", "street")
+    keys = ["borough", "typed", "street", "distance", "side", "house_key"]
+    fitting = range_join(typed, intervals.drop("segment_id").distinct()).groupBy(*keys).agg(F.max("n").alias("recovered"))
+    return (
+        typed.join(fitting, keys, "left")
+        .groupBy("borough", F.col("typed").alias("street"), F.col("street").alias("name"), "distance")
+        .agg(F.sum("n").alias("tickets"), F.coalesce(F.sum("recovered"), F.lit(0)).alias("recovered"))
+    )

@@ -14,6 +14,7 @@ from placestats.operators.posts import parse_posts, with_point
 from placestats.operators.terms import substring_flag, term_list
 from placestats.operators.words import (
     heavy_word_counts,
+    overused_words,
     rarest_words,
     top_words,
     top_words_per_group,
@@ -21,7 +22,8 @@ from placestats.operators.words import (
     word_votes as _word_votes,
 )
 from placestats.operators.zones import pick_zone, prepare_zones
-from placestats.operators.common import spread
+from placestats.functions.text import tokens
+from placestats.operators.common import broadcast_if_small, spread
 from placestats.sources.tables import read_table
 
 
@@ -80,3 +82,14 @@ def rare_words_by_zone(spark: SparkSession, folder: str, k: int = 10) -> DataFra
         .agg(F.count(F.lit(1)).alias("votes"))
     )
     return top_words_per_group(votes, "zone_id", k)
+
+
+def watch_term_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Words used more in posts that contain a watch term than in all others,
+    without those that contain a term or belong to one."""
+    terms = term_list(read_table(spark, folder, "watch_terms"))
+    posts = parse_posts(spread(read_table(spark, folder, "post_lines"))).select("line_id", "text")
+    found = overused_words(substring_flag(posts, terms))
+    term_words = terms.select(F.explode(tokens("term", ",")).alias("word")).distinct()
+    new = found.join(broadcast_if_small(term_words), "word", "left_anti").withColumn("line_id", F.col("word"))
+    return substring_flag(new, terms, text="word").where("NOT hit").select("word", "matching", "other", "score")

@@ -52,3 +52,16 @@ zranked AS (
   FROM zvotes
 )
 SELECT zone_id, CAST(rank AS INTEGER) AS rank, word, votes FROM zranked WHERE rank <= 10"""
+
+WATCH_TERM_CANDIDATES_SQL = f"""WITH {posts_cte()}, {TERMS},
+flagged AS (SELECT p.text, EXISTS (SELECT 1 FROM terms WHERE contains(p.text, terms.term)) AS hit FROM posts p),
+used AS (SELECT unnest(string_split(replace(text, ',', ''), ' ')) AS word, hit FROM flagged),
+counts AS (SELECT word, count(*) FILTER (hit) AS matching, count(*) FILTER (NOT hit) AS other FROM used WHERE word <> '' GROUP BY word),
+every AS (SELECT sum(matching)::DOUBLE AS a, sum(other)::DOUBLE AS b FROM counts),
+shares AS (SELECT *, (matching + other) / (a + b) AS p FROM counts CROSS JOIN every WHERE a > 0 AND b > 0)
+SELECT word, matching, other,
+       2 * (matching * ln(matching / (a * p)) + CASE WHEN other > 0 THEN other * ln(other / (b * p)) ELSE 0 END) AS score
+FROM shares
+WHERE matching / a > other / b
+  AND NOT EXISTS (SELECT 1 FROM terms WHERE contains(shares.word, terms.term))
+  AND word NOT IN (SELECT unnest(string_split(replace(term, ',', ''), ' ')) FROM terms)"""

@@ -8,7 +8,7 @@ through the join and the zone pick.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placestats.operators.posts import (
@@ -33,10 +33,12 @@ from placestats.operators.terms import (
 )
 from placestats.operators.zones import (
     box_candidates,
+    hotspots,
     pick_zone,
     prepare_zones,
     rate_per_zone,
     zone_bounds as _zone_bounds,
+    zone_neighbours,
 )
 from placestats.operators.common import spread
 from placestats.sources.tables import read_table
@@ -285,3 +287,26 @@ def zone_daily_term_posts(spark: SparkSession, folder: str) -> DataFrame:
     dated = posts.withColumn("day", post_day("posted")).where(F.col("day").isNotNull())
     placed = placed_posts(dated.select("line_id", "x", "y", "day"), _zones(spark, folder), "first")
     return placed.groupBy("zone_id", "day").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def borough_term_surges(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    """Days on which a borough had more term-matching posts than the ``days``
+    before suggest, from the first day that has so many days before it."""
+    boroughs = _zones(spark, folder).select("zone_id", "borough")
+    daily = zone_daily_term_posts(spark, folder).join(boroughs, "zone_id").groupBy("borough", "day").agg(F.sum("posts").alias("posts"))
+    past = Window.partitionBy("borough").orderBy(F.unix_date("day"))
+    before = F.coalesce(F.sum("posts").over(past.rangeBetween(-days, -1)), F.lit(0))
+    rows = daily.select("borough", "day", "posts", (before / days).alias("expected"), F.min("day").over(past).alias("_first"))
+    return rows.where(F.datediff("day", "_first") >= days).select(
+        "borough", "day", "posts", "expected", F.try_divide(F.col("posts") - F.col("expected"), F.sqrt("expected")).alias("score")
+    )
+
+
+def zone_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the rates of term-matching posts in each zone and its
+    neighbours lie jointly above or below those of all zones."""
+    lived_in = _zones(spark, folder).where("population > 0")
+    counts = zone_term_counts(spark, folder).select("zone_id", "posts")
+    rate = F.coalesce("posts", F.lit(0)) / F.col("population")
+    rates = lived_in.select("zone_id", "population").join(counts, "zone_id", "left").select("zone_id", rate.alias("rate"))
+    return hotspots(rates, zone_neighbours(lived_in))

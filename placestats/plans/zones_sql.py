@@ -261,3 +261,28 @@ SELECT f.zone_id, CAST(TRY_STRPTIME(p.posted, '%Y-%m-%d %H:%M:%S') AS DATE) AS d
 FROM first_zone f JOIN pts p ON f.line_id = p.line_id
 WHERE TRY_STRPTIME(p.posted, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY f.zone_id, day"""
+
+BOROUGH_TERM_SURGES_SQL = f"""WITH zone_days AS ({ZONE_DAILY_TERM_POSTS_SQL}),
+days AS (SELECT z.borough, d.day, CAST(sum(d.posts) AS BIGINT) AS posts
+         FROM zone_days d JOIN zones z ON d.zone_id = z.zone_id GROUP BY z.borough, d.day),
+past AS (
+  SELECT d.borough, d.day, d.posts,
+         coalesce((SELECT sum(e.posts) FROM days e WHERE e.borough = d.borough AND e.day BETWEEN d.day - 28 AND d.day - 1), 0)
+           / 28.0::DOUBLE AS expected
+  FROM days d WHERE (SELECT min(e.day) FROM days e WHERE e.borough = d.borough) <= d.day - 28
+)
+SELECT borough, day, posts, expected, CASE WHEN expected > 0 THEN (posts - expected) / sqrt(expected) END AS score FROM past"""
+
+ZONE_HOTSPOTS_SQL = f"""WITH term_posts AS ({ZONE_TERM_COUNTS_SQL}),
+rates AS (SELECT z.zone_id, z.geometry, coalesce(t.posts, 0)::DOUBLE / z.population AS rate
+          FROM zones z LEFT JOIN term_posts t ON z.zone_id = t.zone_id WHERE z.population > 0),
+corners AS (SELECT DISTINCT zone_id, rate, v[1] AS lon, v[2] AS lat
+            FROM (SELECT zone_id, rate, unnest(flatten(flatten(geometry))) AS v FROM rates)),
+near AS (SELECT DISTINCT a.zone_id, b.zone_id AS other, b.rate FROM corners a JOIN corners b ON a.lon = b.lon AND a.lat = b.lat
+         WHERE a.zone_id <> b.zone_id
+         UNION ALL SELECT zone_id, zone_id, rate FROM rates),
+sums AS (SELECT zone_id, count(*) AS k, sum(rate) AS r FROM near GROUP BY zone_id),
+every AS (SELECT count(*) AS n, avg(rate) AS m, CASE WHEN min(rate) < max(rate) THEN stddev_pop(rate) END AS s FROM rates)
+SELECT z.zone_id, z.rate, k - 1 AS neighbours,
+       CASE WHEN n > k THEN (r - k * m) / (s * sqrt((n * k - k * k) / (n - 1)::DOUBLE)) END AS score
+FROM rates z JOIN sums ON z.zone_id = sums.zone_id CROSS JOIN every"""

@@ -30,11 +30,11 @@ CASES = [
         "zone_phrase_rate_short_ngrams", "zone_post_rate_all", "zone_term_counts",
         "zone_term_rate_by_list", "zone_phrase_rate_by_list", "zone_term_share", "zone_term_hits_by_term",
         "zone_phrase_hits_by_term",
-        "zone_daily_term_posts",
+        "zone_daily_term_posts", "borough_term_surges", "zone_hotspots",
     )
 ] + [
     (words, words_sql, n)
-    for n in ("word_frequency", "rarest_words_per_post", "word_votes", "top_rare_words", "rare_words_by_zone")
+    for n in ("word_frequency", "rarest_words_per_post", "word_votes", "top_rare_words", "rare_words_by_zone", "watch_term_candidates")
 ]
 
 

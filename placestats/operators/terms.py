@@ -72,49 +72,42 @@ def substring_flag(posts: DataFrame, terms: DataFrame, text: str = "text", out:
 def substring_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """(line_id, term) for every term the text contains."""
     terms = term_list(terms) if "list_no" in terms.columns else terms
-    if fits_in_row(terms):
-        with_terms = posts.withColumn("_terms", term_array(terms))
-        found = bind(F.col(text), lambda txt: F.filter("_terms", lambda t: txt.contains(t)))
-        return with_terms.select("line_id", F.explode(found).alias("term"))
+    in_row = substring_hit_terms(posts, terms, text)
+    if in_row is not None:
+        return in_row.select("line_id", F.explode("hit_terms").alias("term"))
     return substring_hits_by_join(posts, terms, text)
 
 
+def substring_hit_terms(posts: DataFrame, terms: DataFrame, text: str = "text", out: str = "hit_terms") -> DataFrame | None:
+    """Posts with ``out``: the terms that the text contains.  None when the
+    list is too large to ride in a row."""
+    if not fits_in_row(terms):
+        return None
+    found = bind(F.col(text), lambda txt: F.filter("_terms", lambda t: txt.contains(t)))
+    return posts.withColumn("_terms", term_array(terms)).withColumn(out, found).drop("_terms")
+
+
 def substring_hits_by_join(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """Join-based substring match for term lists of any size.
 
-    Every term is anchored by its first ``a = min(len, ANCHOR_CHARS)``
-    characters.  For each anchor length present, each text is cut into all
-    grams of that length with their positions; grams are equi-joined to the
-    anchors, and each candidate is verified by comparing the text at that
-    position with the whole term.  Exact: a term occurs in a text only where
+    Every term is anchored by its first ANCHOR_CHARS characters, or all of a
+    shorter one.  The distinct runs of those lengths in each text are
+    equi-joined to the anchors, without the text.  Each candidate then fetches
+    its text once and is verified.  Exact: a term occurs in a text only where
     its anchor does.
     """
-    t = terms.select(
-        "term",
-        F.least(F.length("term"), F.lit(ANCHOR_CHARS)).alias("a"),
-    ).withColumn("anchor", F.substring("term", 1, ANCHOR_CHARS))
-    t = t.withColumn("anchor", F.expr("substring(anchor, 1, a)"))
-    lengths = sorted(r[0] for r in t.select("a").distinct().collect())
-    grams = posts.select(
-        "line_id",
-        F.col(text).alias("_text"),
-        F.explode(F.array(*[F.lit(a) for a in lengths])).alias("a"),
-    ).select(
-        "line_id",
-        "_text",
-        "a",
-        F.explode(
-            F.when(F.length("_text") >= F.col("a"), F.sequence(F.lit(1), F.length("_text") - F.col("a") + 1))
-            .otherwise(F.array().cast("array<int>"))
-        ).alias("pos"),
-    )
-    grams = grams.withColumn("gram", F.expr("substring(_text, pos, a)"))
-    cand = grams.join(t, (grams["a"] == t["a"]) & (grams["gram"] == t["anchor"]))
-    return (
-        cand.where(F.expr("substring(_text, pos, length(term)) = term"))
-        .select("line_id", "term")
-        .distinct()
-    )
+    t = terms.select("term", F.substring("term", 1, ANCHOR_CHARS).alias("gram"))
+    lengths = sorted(r[0] for r in t.select(F.length("gram")).distinct().collect())
+
+    def runs(txt: Column, n: int) -> Column:
+        places = F.when(F.length(txt) >= n, F.sequence(F.lit(1), F.length(txt) - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.substring(txt, at, F.lit(n)))
+
+    def grams(txt: Column) -> Column:
+        return F.array_distinct(F.concat(F.array().cast("array<string>"), *[runs(txt, n) for n in lengths]))
+
+    cand = posts.select("line_id", F.explode(bind(F.col(text), grams)).alias("gram")).join(t, "gram").select("line_id", "term")
+    return posts.select("line_id", text).join(cand, "line_id").where(F.col(text).contains(F.col("term"))).select("line_id", "term").distinct()
 
 
 def small_list_token_counts(terms: DataFrame, max_n: int = MAX_PHRASE_TOKENS) -> list[int] | None:
@@ -227,26 +220,18 @@ def phrase_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataF
     return phrase_hits_by_join(posts, terms, text)
 
 
-def list_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
-    """(line_id, list_no) for every list with a term the text contains."""
-    pairs = terms_by_list(terms)
-    if fits_in_row(pairs):
-        arr = pairs.select(F.array_sort(F.collect_set(F.struct("list_no", "term")))).scalar()
-        hit_lists = bind(
-            F.col(text),
-            lambda txt: F.array_distinct(
-                F.transform(F.filter("_terms", lambda e: txt.contains(e["term"])), lambda e: e["list_no"])
-            ),
-        )
-        return posts.withColumn("_terms", arr).select("line_id", F.explode(hit_lists).alias("list_no"))
-    hits = substring_hits_by_join(posts, pairs.select("term").distinct(), text)
-    return hits.join(pairs, "term").select("line_id", "list_no").distinct()
-
-
-def phrase_list_hits(posts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
-    """(line_id, list_no) for every list with a term equal to a phrase of the
-    text.  The phrase hits are found once against the combined list and then
-    looked up per list, so a term in both lists counts for each."""
-    pairs = terms_by_list(terms)
-    hits = phrase_hits(posts, pairs.select("term").distinct(), text)
-    return hits.join(broadcast_if_small(pairs), "term").select("line_id", "list_no").distinct()
+def with_hit_terms(posts: DataFrame, terms: DataFrame, phrases: bool, text: str = "text") -> DataFrame:
+    """Posts with at least one hit, and ``hit_terms``: the distinct terms that
+    the text contains or, with ``phrases``, that equal one of its phrases."""
+    terms = term_list(terms)
+    found = phrase_hit_terms(posts, terms, text) if phrases else substring_hit_terms(posts, terms, text)
+    if found is not None:
+        return found.where(F.size("hit_terms") > 0)
+    hits = phrase_hits_by_join(posts, terms, text) if phrases else substring_hits_by_join(posts, terms, text)
+    return posts.join(hits.groupBy("line_id").agg(F.collect_list("term").alias("hit_terms")), "line_id")
+
+
+def per_list(hits: DataFrame, terms: DataFrame) -> DataFrame:
+    """``hits`` with ``list_no`` in place of ``term``: one row for each list
+    that the hits belong to, so a term in both lists counts for each."""
+    return hits.join(broadcast_if_small(terms_by_list(terms)), "term").drop("term").distinct()

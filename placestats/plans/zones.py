@@ -20,16 +20,15 @@ from placestats.operators.posts import (
     with_point,
 )
 from placestats.operators.terms import (
-    list_hits,
+    per_list,
     phrase_flag,
-    phrase_list_hits,
-    phrase_hit_terms,
     phrase_hits,
     post_phrases,
     substring_flag,
     substring_hits,
     term_list,
     term_list_first_field,
+    with_hit_terms,
 )
 from placestats.operators.zones import (
     box_candidates,
@@ -87,6 +86,20 @@ def phrase_posts(lines: DataFrame, terms: DataFrame, whole_text: bool = True) ->
     return phrase_flag(pts, term_list(terms), whole_text=whole_text).where("hit").drop("hit")
 
 
+def placed_hits(lines: DataFrame, terms: DataFrame, zones: DataFrame, phrases: bool, pick: str) -> DataFrame:
+    """(line_id, zone_id, term) for every term of every placed post.  The terms
+    ride along while the zone is chosen, so posts are read once."""
+    hits = with_hit_terms(usable_points(lines, "text"), terms, phrases).select("line_id", "x", "y", "hit_terms")
+    return placed_posts(hits, zones, pick).select("line_id", "zone_id", F.explode("hit_terms").alias("term"))
+
+
+def rate_by_list(lines: DataFrame, terms: DataFrame, zones: DataFrame, phrases: bool, pick: str) -> DataFrame:
+    """(list_no, zone_id, posts, rate); a post counts for each list it hits."""
+    hits = per_list(placed_hits(lines, terms, zones, phrases, pick), terms)
+    counts = hits.groupBy("list_no", "zone_id").agg(F.count(F.lit(1)).alias("posts"))
+    return rate_per_zone(counts, zones).select("list_no", "zone_id", "posts", "rate")
+
+
 # ---------------------------------------------------------------- folder jobs
 
 
@@ -210,34 +223,12 @@ def zone_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_term_rate_by_list(spark: SparkSession, folder: str) -> DataFrame:
     """zone_term_rate computed for each term list separately."""
-    zones = _zones(spark, folder)
-    pts = usable_points(_lines(spark, folder), "text")
-    hits = list_hits(pts, _terms(spark, folder))
-    placed = placed_posts(pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id"), zones, "first")
-    counts = (
-        placed.select("line_id", "zone_id")
-        .join(hits, "line_id")
-        .groupBy("list_no", "zone_id")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
-    return rate_per_zone(counts, zones).select("list_no", "zone_id", "posts", "rate")
+    return rate_by_list(_lines(spark, folder), _terms(spark, folder), _zones(spark, folder), phrases=False, pick="first")
 
 
 def zone_phrase_rate_by_list(spark: SparkSession, folder: str) -> DataFrame:
-    """zone_phrase_rate computed for each term list separately: a post counts
-    for a list when one of its phrases equals a term of that list, and it is
-    placed in the highest-id containing zone."""
-    zones = _zones(spark, folder)
-    pts = usable_points(_lines(spark, folder), "text")
-    hits = phrase_list_hits(pts.select("line_id", "text"), _terms(spark, folder))
-    placed = placed_posts(pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id"), zones, "last")
-    counts = (
-        placed.select("line_id", "zone_id")
-        .join(hits, "line_id")
-        .groupBy("list_no", "zone_id")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
-    return rate_per_zone(counts, zones).select("list_no", "zone_id", "posts", "rate")
+    """zone_phrase_rate computed for each term list separately."""
+    return rate_by_list(_lines(spark, folder), _terms(spark, folder), _zones(spark, folder), phrases=True, pick="last")
 
 
 def zone_term_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,32 +244,15 @@ def zone_term_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_term_hits_by_term(spark: SparkSession, folder: str) -> DataFrame:
     """Placed posts per (zone, term) containing the term."""
-    pts = usable_points(_lines(spark, folder), "text")
-    hits = substring_hits(pts.select("line_id", "text"), term_list(_terms(spark, folder)))
-    hit_pts = pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id")
-    placed = placed_posts(hit_pts, _zones(spark, folder), "first").select("line_id", "zone_id")
-    return placed.join(hits, "line_id").groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
+    hits = placed_hits(_lines(spark, folder), _terms(spark, folder), _zones(spark, folder), phrases=False, pick="first")
+    return hits.groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def zone_phrase_hits_by_term(spark: SparkSession, folder: str) -> DataFrame:
     """Placed posts per (zone, term) with a word or word run equal to the
-    term, each post in its highest-id containing zone (the phrase rule of
-    zone_phrase_rate, split by term).  A list that fits in a row is matched
-    in the row and its hit terms ride through the zone pick, so the posts are
-    read once and no join is needed; a larger list is matched by a join."""
-    pts = usable_points(_lines(spark, folder), "text")
-    terms = term_list(_terms(spark, folder))
-    in_row = phrase_hit_terms(pts, terms)
-    if in_row is not None:
-        flagged = in_row.where(F.size("hit_terms") > 0).select("line_id", "x", "y", "hit_terms")
-        placed = placed_posts(flagged, _zones(spark, folder), "last")
-        return placed.select("zone_id", F.explode("hit_terms").alias("term")).groupBy("zone_id", "term").agg(
-            F.count(F.lit(1)).alias("posts")
-        )
-    hits = phrase_hits(pts.select("line_id", "text"), terms)
-    hit_pts = pts.select("line_id", "x", "y").join(hits.select("line_id").distinct(), "line_id")
-    placed = placed_posts(hit_pts, _zones(spark, folder), "last").select("line_id", "zone_id")
-    return placed.join(hits, "line_id").groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
+    term, each post in its highest-id containing zone."""
+    hits = placed_hits(_lines(spark, folder), _terms(spark, folder), _zones(spark, folder), phrases=True, pick="last")
+    return hits.groupBy("zone_id", "term").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def zone_daily_term_posts(spark: SparkSession, folder: str) -> DataFrame:

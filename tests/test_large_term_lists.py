@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from placestats.operators import terms as terms_module
-from placestats.operators.terms import list_hits, phrase_hits, phrase_list_hits, substring_hits
+from placestats.operators.terms import per_list, phrase_hits, substring_hits, with_hit_terms
 from placestats.plans import words, words_sql, zones, zones_sql
 from tests import oracle
 
@@ -50,14 +52,19 @@ def _pairs(df, a, b):
     return {(r[a], r[b]) for r in df.collect()}
 
 
+def _lists(posts, terms, phrases):
+    hits = with_hit_terms(posts, terms, phrases).select("line_id", F.explode("hit_terms").alias("term"))
+    return _pairs(per_list(hits, terms), "line_id", "list_no")
+
+
 def test_phrase_list_hits_in_row(small):
     posts, terms = small
-    assert _pairs(phrase_list_hits(posts, terms), "line_id", "list_no") == PHRASE_LIST_HITS
+    assert _lists(posts, terms, phrases=True) == PHRASE_LIST_HITS
 
 
 def test_phrase_list_hits_by_join(small, join_path):
     posts, terms = small
-    assert _pairs(phrase_list_hits(posts, terms), "line_id", "list_no") == PHRASE_LIST_HITS
+    assert _lists(posts, terms, phrases=True) == PHRASE_LIST_HITS
 
 
 def test_join_path_equals_in_row_path(small, monkeypatch):
@@ -65,13 +72,13 @@ def test_join_path_equals_in_row_path(small, monkeypatch):
     in_row = {
         "substring": _pairs(substring_hits(posts, terms), "line_id", "term"),
         "phrase": _pairs(phrase_hits(posts, terms), "line_id", "term"),
-        "lists": _pairs(list_hits(posts, terms), "line_id", "list_no"),
+        "lists": _lists(posts, terms, phrases=False),
     }
     monkeypatch.setattr(terms_module, "MAX_ARRAY_TERMS", 0)
     by_join = {
         "substring": _pairs(substring_hits(posts, terms), "line_id", "term"),
         "phrase": _pairs(phrase_hits(posts, terms), "line_id", "term"),
-        "lists": _pairs(list_hits(posts, terms), "line_id", "list_no"),
+        "lists": _lists(posts, terms, phrases=False),
     }
     assert by_join == in_row
     assert (2, "red") not in in_row["phrase"] and (2, "red") in in_row["substring"]
@@ -85,6 +92,8 @@ CASES = [
     (zones, zones_sql, "zone_term_rate_by_list"),
     (zones, zones_sql, "zone_phrase_rate_by_list"),
     (zones, zones_sql, "zone_phrase_hits_by_term"),
+    (zones, zones_sql, "zone_term_hits_by_term"),
+    (words, words_sql, "watch_term_candidates"),
     (words, words_sql, "top_rare_words"),
 ]
 

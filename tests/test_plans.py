@@ -56,3 +56,10 @@ def test_posts_are_not_shuffled_to_choose_a_zone(spark, sf001):
     text = plan_text(zones.zone_post_rate_all(spark, sf001))
     assert "hashpartitioning(zone_id" in text
     assert "hashpartitioning(line_id" not in text
+
+
+@pytest.mark.parametrize("name", ["zone_term_rate_by_list", "zone_phrase_rate_by_list", "zone_term_hits_by_term", "zone_phrase_hits_by_term"])
+def test_posts_are_read_once(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(zones, "spread", lambda df: df)
+    text = plan_text(getattr(zones, name)(spark, sf001))
+    assert len([ln for ln in text.splitlines() if "FileScan parquet" in ln and "post_lines" in ln]) == 1

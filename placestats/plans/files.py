@@ -12,6 +12,8 @@
   and of rejected lines with their reason.
 * ``merge_tickets``: upsert a batch into a versioned table keyed by
   summons_number.
+* ``store_*``: jobs over the tables of a folder that write their result to a
+  new place under the shared folder and return what they stored.
 
 Ordered outputs are written from a globally sorted DataFrame, so the part
 files, read in name order, hold the lines in order.
@@ -22,11 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placestats.operators.common import spread
+from placestats.operators.common import new_shared_path, spread
 from placestats.operators.posts import distinct_posts, parse_posts, post_rejects
 from placestats.operators.tickets import latest_tickets
 from placestats.operators.trend import trend_lines
 from placestats.operators.words import rarest_words, top_words, word_frequency, word_votes
+from placestats.plans import words, zones as zone_jobs
 from placestats.plans.segments import trend_report
 from placestats.plans.zones import phrase_posts, term_posts, zone_rate
 from placestats.sources.files import (
@@ -47,6 +50,19 @@ def _quoted(c: str) -> F.Column:
     return F.concat(F.lit("'"), F.col(c), F.lit("'"))
 
 
+def rate_lines(rates: DataFrame) -> DataFrame:
+    """``line`` such as ``('10', 0.5)``, by zone_id."""
+    rate = F.coalesce(F.col("rate").cast("string"), F.lit("None"))
+    line = F.concat(F.lit("("), _quoted("zone_id"), F.lit(", "), rate, F.lit(")"))
+    return rates.select("zone_id", line.alias("line")).orderBy("zone_id")
+
+
+def word_lines(top: DataFrame) -> DataFrame:
+    """``line`` such as ``('word', 7)``, by votes and then word."""
+    line = F.concat(F.lit("("), _quoted("word"), F.lit(", "), F.col("votes").cast("string"), F.lit(")"))
+    return top.select(line.alias("line"), "votes", "word").orderBy(F.desc("votes"), "word")
+
+
 def segment_trend_files(
     spark: SparkSession, segments_csv: str, tickets_csv: str, counties: DataFrame, out: str
 ) -> DataFrame:
@@ -76,10 +92,7 @@ def zone_term_rate_files(
     spark: SparkSession, posts_path: str, zones_geojson: str, term_paths: list[str], out: str
 ) -> DataFrame:
     rates = zone_term_rate_from_files(spark, posts_path, zones_geojson, term_paths)
-    rate_text = F.coalesce(F.col("rate").cast("string"), F.lit("None"))
-    lines = rates.select(
-        "zone_id", F.concat(F.lit("("), _quoted("zone_id"), F.lit(", "), rate_text, F.lit(")")).alias("line")
-    ).orderBy("zone_id")
+    lines = rate_lines(rates)
     write_text_lines(lines, out)
     return lines.select("line")
 
@@ -97,11 +110,7 @@ def top_rare_words_files(spark: SparkSession, posts_path: str, term_paths: list[
     posts = parse_posts(read_post_files(spark, posts_path), repair=False).select("line_id", "text")
     matching = substring_flag(posts, term_list(read_term_files(spark, term_paths))).where("hit").drop("hit")
     top = top_words(word_votes(rarest_words(matching, word_frequency(matching))), k)
-    lines = top.select(
-        F.concat(F.lit("("), _quoted("word"), F.lit(", "), F.col("votes").cast("string"), F.lit(")")).alias("line"),
-        "votes",
-        "word",
-    ).orderBy(F.desc("votes"), "word")
+    lines = word_lines(top)
     write_text_lines(lines, out)
     return lines.select("line")
 
@@ -127,3 +136,42 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, table: str) -> str:
     found, current = versions(spark, table), read_current(spark, table)
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     return write_version(latest_tickets(rows), table, found[-1] + 1 if found else 1)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """A table with one row per post id, the earliest line."""
+    return _stored(zone_jobs.post_dedup(spark, folder), new_shared_path(spark, "distinct-posts"))
+
+
+def store_post_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarantine table of the post lines that the zone jobs cannot use."""
+    return _stored(zone_jobs.post_rejects(spark, folder), new_shared_path(spark, "post-rejects"))
+
+
+def store_zone_term_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The term rate per zone as a table, and from it one text line per zone."""
+    path = new_shared_path(spark, "zone-term-rate")
+    rates = _stored(zone_jobs.zone_term_rate(spark, folder), f"{path}/table")
+    write_text_lines(rate_lines(rates), f"{path}/lines")
+    return rates.orderBy("zone_id")
+
+
+def store_zone_phrase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrase rate per zone as headerless CSV rows, by zone_id."""
+    path = new_shared_path(spark, "zone-phrase-rate")
+    rates = zone_jobs.zone_phrase_rate(spark, folder)
+    write_csv(rates, path)
+    return spark.read.schema(rates.schema).option("escape", '"').csv(path).orderBy("zone_id")
+
+
+def store_top_rare_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The most picked rare words as a table, and from it one text line per word."""
+    path = new_shared_path(spark, "top-rare-words")
+    top = _stored(words.top_rare_words(spark, folder), f"{path}/table")
+    write_text_lines(word_lines(top), f"{path}/lines")
+    return top.orderBy(F.desc("votes"), "word")

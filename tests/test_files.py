@@ -3,14 +3,18 @@ test tables in fresh temporary folders."""
 
 from __future__ import annotations
 
+import ast
+import glob
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from placestats.plans import files, segments, words, zones
+from placestats.plans import files, segments, words, words_sql, zones, zones_sql
 from placestats.sources.files import TICKET_FIELDS, SEGMENT_FIELDS
 from placestats.sources.tables import read_table
 from placestats.sources.versions import read_current
+from tests import oracle
 from tests.oracle import rows_of_spark
 
 
@@ -59,7 +63,7 @@ def test_zone_and_word_files(spark, sf01, scratch):
         json.dump({"type": "FeatureCollection", "features": feats}, fh)
     got = [r.line for r in files.zone_term_rate_files(spark, f"{scratch}/posts", f"{scratch}/zones.geojson", paths, f"{scratch}/zr").collect()]
     want = zones.zone_term_rate(spark, sf01).collect()
-    assert len(got) == len(want) and got[0].startswith(f"('{want[0].zone_id}', ")
+    assert [ast.literal_eval(line) for line in got] == [(r.zone_id, r.rate) for r in want]
     top = [r.line for r in files.top_rare_words_files(spark, f"{scratch}/posts", paths, f"{scratch}/tw").collect()]
     exp = [f"('{r.word}', {r.votes})" for r in words.top_rare_words(spark, sf01).collect()]
     assert top == exp
@@ -75,3 +79,27 @@ def test_merge_tickets_is_idempotent_and_order_free(spark, sf01, scratch):
     files.merge_tickets(spark, b, table)
     assert rows_of_spark(read_current(spark, table))[1] == once
     assert once == rows_of_spark(segments.ticket_upsert(spark, sf01))[1]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (files.store_distinct_posts, zones_sql.POST_DEDUP_SQL),
+        (files.store_post_rejects, zones_sql.POST_REJECTS_SQL),
+        (files.store_zone_term_rate, zones_sql.ZONE_TERM_RATE_SQL),
+        (files.store_zone_phrase_rate, zones_sql.ZONE_PHRASE_RATE_SQL),
+        (files.store_top_rare_words, words_sql.TOP_RARE_WORDS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_stored_results_match_reference_sql(spark, sf01, duck01, job, sql):
+    ok, msg = oracle.compare(job(spark, sf01), duck01, sql)
+    assert ok, msg
+
+
+def test_stored_lines_hold_every_value_in_order(spark, sf01, scratch, monkeypatch):
+    monkeypatch.setattr(files, "new_shared_path", lambda spark, name: f"{scratch}/{name}")
+    for job, name in ((files.store_zone_term_rate, "zone-term-rate"), (files.store_top_rare_words, "top-rare-words")):
+        rows = [tuple(r) for r in job(spark, sf01).collect()]
+        parts = sorted(glob.glob(f"{scratch}/{name}/lines/part-*"))
+        assert [ast.literal_eval(line) for p in parts for line in open(p, encoding="utf-8")] == rows

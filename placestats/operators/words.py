@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from placestats.functions.text import tokens
 
 PICKS_PER_POST = 3
+#: Words with more than this share of all occurrences are looked up without a
+#: shuffle; there are fewer than 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
 
 
 def word_frequency(matching: DataFrame, text: str = "text") -> DataFrame:
@@ -36,12 +39,22 @@ def rarest_words(matching: DataFrame, freq: DataFrame, k: int = PICKS_PER_POST,
     """(line_id, rank, word, freq): up to ``k`` distinct comma-free tokens of
     lowest frequency per post with at least 3 tokens.
 
+    Frequent words get their frequency from a broadcast, and their rows are
+    spread in the join that looks up all others, so no task gathers the posts
+    that hold one of them.
+
     The per-post ranking is a ``row_number`` window with a ``rank <= k``
     filter, which Spark turns into a group limit applied before the shuffle.
     """
     voters = matching.where(F.size(tokens(text)) >= 3)
     cand = voters.select("line_id", F.explode(F.array_distinct(tokens(text, ","))).alias("word"))
-    ranked = cand.join(freq, "word", "inner").withColumn(
+    every = freq.agg(F.sum("freq")).scalar()
+    hot = freq.where(F.col("freq") > every * HOT_SHARE).select("word", F.col("freq").alias("_hot"))
+    # No word holds a space, so the spread rows of frequent words meet nothing.
+    key = F.when(F.col("_hot").isNull(), F.col("word")).otherwise(F.concat_ws(" ", "word", "line_id"))
+    cand = cand.join(F.broadcast(hot), "word", "left").withColumn("_key", key)
+    known = cand.join(freq.withColumnRenamed("word", "_key"), "_key", "left").withColumn("freq", F.coalesce("_hot", "freq"))
+    ranked = known.where("freq IS NOT NULL").withColumn(
         "rank", F.row_number().over(Window.partitionBy("line_id").orderBy("freq", "word"))
     )
     return ranked.where(F.col("rank") <= k).select(

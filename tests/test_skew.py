@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from placestats.plans import segments, segments_sql, zones, zones_sql
+from placestats.plans import segments, segments_sql, words, words_sql, zones, zones_sql
 from tests import oracle
 
 COPIED = ("street_segments", "county_codes", "zones", "watch_terms")
@@ -52,3 +52,21 @@ def test_hot_point(spark, skewed, name):
     df = getattr(zones, name)(spark, skewed)
     ok, msg = oracle.compare(df, oracle.duck(skewed), getattr(zones_sql, name.upper() + "_SQL"))
     assert ok, msg
+
+
+def test_word_in_every_post(spark, sf01, tmp_path):
+    """No task of the frequency join gathers the posts that share a word."""
+    lines = spark.read.parquet(f"{sf01}/post_lines.parquet")
+    lines.withColumn("line", F.regexp_replace("line", r"^((?:[^|]*\|){6})(?=[a-z])", "$1hot ")).write.parquet(f"{tmp_path}/post_lines.parquet")
+    for t in ("tickets", *COPIED):
+        spark.read.parquet(f"{sf01}/{t}.parquet").limit(1000).write.parquet(f"{tmp_path}/{t}.parquet")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = words.rarest_words_per_post(spark, str(tmp_path))
+        ok, msg = oracle.compare(df, oracle.duck(str(tmp_path)), words_sql.RAREST_WORDS_PER_POST_SQL)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert ok, msg
+    hot = words.word_frequency(spark, str(tmp_path)).where("word = 'hot'").first()
+    assert hot.freq > 100

@@ -1,15 +1,14 @@
 """Language-model scores by deleted interpolation.
 
-The most frequent words are classes of their own; all others share one class.
-The probability of the next class mixes three maximum-likelihood estimates:
-by the class before, by frequency alone, and uniform.  The weights depend on
-how often the context was seen, and expectation-maximisation learns them on
-counts kept out of the estimates.  A rare word then has its share of its
-class, part of which is set aside for words never seen.
-
-Word counts come from the whole corpus and are stored.  The frequent ones,
-of a bounded number, are sent to the executors; tokens whose words are not
-among them meet their counts in a join.
+The probability of a word after another mixes three maximum-likelihood
+estimates: how often it followed that word, how often it occurs at all, and
+uniform.  The weights depend on how often the word before was seen, and
+expectation-maximisation learns them on counts kept out of the estimates.
+
+All words and pairs are counted, and no table of them is ever sent whole to
+one place.  The corpus is cut into pieces, and each asks for the counts of its
+distinct words and pairs, in the order of their hashes.  Every range of
+hashes is added up by one task, which answers each piece in the same order.
 """
 
 from __future__ import annotations
@@ -20,212 +19,215 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placestats.llm.batches import encode, quoted, slices, split_words, store, sums
 
-CLASSES = 512
-#: Word counts sent to every executor; 16 bytes each.
-MOST_SENT = 1_000_000
+#: Tokens of the corpus for each range of hashes; bounds what a task adds up.
+TOKENS_A_RANGE = 1 << 21
 #: The end of a text is counted as the word '', which no text holds.
 END = ""
+#: What a piece is for: scores alone, learning the weights, the estimates.
+SCORED, HELD, KEPT = range(3)
+#: Contexts are grouped by their count, in steps of four times as many.
+BUCKETS = 32
+#: Steps of an estimate's logarithm when evidence on the weights is gathered.
+STEPS, MOST_STEPS = 4, 1000
 
 
-class Counts(NamedTuple):
-    """Frequent words' hashes in order and their counts; totals over all words."""
-
-    hashes: np.ndarray
-    n: np.ndarray
+class Totals(NamedTuple):
     tokens: int
     words: int
 
 
-class Model(NamedTuple):
-    """``classes``: hashes of the words with a class, in order; ``log_next``:
-    log10 P(class | class before); class len(classes) is that of rare words,
-    of which ``rare_tokens`` were seen and a share ``unseen`` is set aside."""
-
-    classes: np.ndarray
-    log_next: np.ndarray
-    rare_tokens: int
-    unseen: float
-
-
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets, codes and the distinct words' hashes, with A-Z lower-cased and
-    an end after every text."""
+    """Tokens per text, their codes and the distinct words' hashes, with A-Z
+    lower-cased and an end, which has the last code, after every text."""
     offsets, words = split_words(texts, lower=True)
     codes, distinct = encode(words)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*distinct, END]), np.uint64, len(distinct) + 1).view(np.int64)
-    ended = np.insert(codes.astype(np.int64), offsets[1:], len(distinct))
-    return offsets + np.arange(len(offsets)), ended, hashes
-
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*distinct, END]), np.uint64, len(distinct) + 1)
+    return np.diff(offsets) + 1, np.insert(codes.astype(np.int64), offsets[1:], len(distinct)), hashes
 
-def position(table: np.ndarray, hashes: np.ndarray, missing: int) -> np.ndarray:
-    """Places of the hashes in a sorted table, else ``missing``."""
-    if not len(table):
-        return np.full(len(hashes), missing)
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return np.where(table[at] == hashes, at, missing)
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): the tokens of every word, by its hash, of texts to learn from."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
-            _, codes, hashes = tokens(b.column("text"))
-            n = np.bincount(codes, minlength=len(hashes))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[n > 0]), pa.array(n[n > 0])], names=["word", "n"])
 
-    rows = docs.where("fold != 0").select("text").mapInArrow(run, "word long, n long")
-    return rows.groupBy("word").agg(F.sum("n").alias("n"))
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all lowest bytes first, which compresses well."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def frequent(words: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    got = words.where(F.col("n") >= least).select("word", "n").toArrow()
-    order = np.argsort(got["word"].to_numpy())
-    return got["word"].to_numpy()[order], got["n"].to_numpy()[order]
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
-def summarise(words: DataFrame) -> tuple[Counts, int]:
-    """Counts of as many frequent words as may be sent, all words that occur
-    at least the returned number of times."""
-    step = F.floor(4 * F.log2("n"))  # a few hundred steps at most
-    sizes = words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least")).collect()
-    least, sent = 1 << 62, 0
-    for r in sorted(sizes, key=lambda r: -r["step"]):
-        if (sent := sent + r["words"]) > MOST_SENT:
-            break
-        least = r["least"]
-    return Counts(*frequent(words, least), sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes)), least
-
-
-def count_pairs(docs: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each class follows each other one: [held out or not, before, next].
-
-    Every tenth of the texts to learn from is held out to learn the weights.
-    """
-    size = len(classes) + 1
-    end = position(classes, np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64), size - 1)[0]
+def cut(docs: DataFrame) -> DataFrame:
+    """One row per piece: texts of one role as packed token codes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * size * size, np.int64)
         for b in slices(batches, "text"):
-            offsets, codes, hashes = tokens(b.column("text"))
-            kind = position(classes, hashes, size - 1)[codes]
-            held = np.repeat(b.column("fold").to_numpy() == 1, np.diff(offsets))
-            total += np.bincount((held * size + before(kind, offsets, end)) * size + kind, minlength=len(total))
-        cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "n"])
-
-    rows = docs.where("fold != 0").select("text", "fold").mapInArrow(run, "cell long, n long")
-    got = rows.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # 2 * size ** 2 rows at most
-    out = np.zeros(2 * size * size, np.int64)
-    out[got["cell"].to_numpy()] = got["n"].to_numpy()
-    return out.reshape(2, size, size)
-
-
-def before(kind: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text starts after an end."""
-    out = np.concatenate([[end], kind[:-1]])[: len(kind)]
-    out[offsets[:-1]] = end
-    return out
-
-
-def interpolate(pairs: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """P(next class | class before) from kept and held-out pair counts."""
-    kept, held = pairs[0].astype(float), pairs[1].astype(float)
-    bucket = np.floor(np.log2(pairs[0].sum(axis=1) + 1)).astype(int) // 2
-
-    def estimates(n: np.ndarray) -> np.ndarray:
-        """The three estimates, each [before, next]; a context never seen has frequency alone."""
-        alone = n.sum(axis=0) / max(n.sum(), 1)
-        seen = n.sum(axis=1, keepdims=True)
-        return np.stack([np.where(seen > 0, n / np.maximum(seen, 1), alone), np.broadcast_to(alone, n.shape), np.full(n.shape, 1 / len(n))])
-
-    parts = estimates(kept)
-    weight = np.full((bucket.max() + 1, 3), 1 / 3)
-    for _ in range(rounds):
-        share = weight[bucket].T[:, :, None] * parts
-        share *= held / share.sum(axis=0)
-        found = np.zeros_like(weight)
-        np.add.at(found, bucket, share.sum(axis=2).T)
-        # A bucket without held-out pairs keeps equal weights; the small count keeps all three above 0.
-        weight = (found + 0.01) / (found + 0.01).sum(axis=1, keepdims=True)
-    return (weight[bucket].T[:, :, None] * estimates(kept + held)).sum(axis=0)
-
-
-def train(docs: DataFrame, words: DataFrame, counts: Counts) -> Model:
-    top = np.sort(np.argsort(-counts.n, kind="stable")[: CLASSES - 1])
-    top = top[counts.n[top] > 1]
-    classes = counts.hashes[top]
-    once = words.where("n = 1").count()
-    rare = counts.tokens - int(counts.n[top].sum())
-    # Leaving out one token at a time, those of words seen once are unseen.
-    unseen = min(0.5, (once + 0.5) / (rare + 1))
-    return Model(classes, np.log10(interpolate(count_pairs(docs, classes))), rare, unseen)
-
-
-def partial_scores(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
-    """For each text the sums over tokens whose counts were sent, the classes'
-    log-probabilities, and in ``rest`` the hashes of all other tokens."""
-    sent = docs.sparkSession.sparkContext.broadcast((counts, model))
-    fields = "doc_id long, fold int, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+            for role in (SCORED, HELD, KEPT):
+                part = b.filter(pc.equal(b.column("role"), role))
+                if part.num_rows:
+                    sizes, codes, hashes = tokens(part.column("text"))
+                    row = {"role": role, "ids": part.column("doc_id").to_pylist(), "n_tokens": len(codes)}
+                    row |= {"sizes": pack(sizes), "codes": pack(codes), "words": hashes.tobytes()}
+                    yield pa.RecordBatch.from_pylist([row], schema)
+
+    schema = pa.schema({"role": pa.int32(), "ids": pa.list_(pa.int64()), "n_tokens": pa.int64()} | dict.fromkeys(["sizes", "codes", "words"], pa.binary()))
+    fields = "role int, ids array<long>, n_tokens long, sizes binary, codes binary, words binary"
+    return docs.mapInArrow(run, fields).withColumn("piece", F.monotonically_increasing_id())
+
+
+class Piece:
+    """Tokens of a piece and its distinct hashes in order: those of words are
+    odd and those of pairs even.  ``word`` (by code) and ``pair`` (by token)
+    are places among them; ``before`` is the code before each token."""
+
+    def __init__(self, row: dict):
+        self.codes, words = unpack(row["codes"]), np.frombuffer(row["words"], np.uint64)
+        self.offsets = np.concatenate([[0], np.cumsum(unpack(row["sizes"]))])
+        self.before = np.concatenate([[0], self.codes[:-1]])
+        self.before[self.offsets[:-1]] = len(words) - 1  # a text starts after an end
+        pairs = words[self.before] * np.uint64(0x9E3779B97F4A7C15) + words[self.codes]
+        both = np.concatenate([words | np.uint64(1), pairs & ~np.uint64(1)])
+        self.hashes, at = np.unique(both, return_inverse=True)
+        self.word, self.pair = at[: len(words)], at[len(words) :]
+
+
+def ask(pieces: DataFrame, bits: int) -> DataFrame:
+    """The distinct hashes of every piece, one row per range, and how often
+    each occurs in the piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, model = sent.value
-        rare = len(model.classes)
-        end = position(model.classes, np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64), rare)[0]
-        for b in slices(batches, "text"):
-            offsets, codes, hashes = tokens(b.column("text"))
-            at = position(counts.hashes, hashes, -1)
-            n = np.where(at < 0, 0, counts.n[at] if len(counts.n) else 0)
-            kind = position(model.classes, hashes, rare)
-            base = np.where(at < 0, 0.0, np.log10((n + 0.1) / (counts.tokens + 0.1 * (counts.words + 1))))
-            own = np.where((at < 0) | (kind < rare), 0.0, np.log10(np.maximum(n, 1) * (1 - model.unseen) / max(model.rare_tokens, 1)))
-            kinds, rest = kind[codes], (at < 0)[codes]
-            score = model.log_next[before(kinds, offsets, end), kinds] + own[codes]
-            left = np.concatenate([[0], np.cumsum(rest)])[offsets].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    b.column("doc_id"), b.column("fold"), pa.array(np.diff(offsets)), pa.array(sums((~rest).astype(np.int64), offsets)),
-                    pa.array(sums(base[codes], offsets)), pa.array(sums(score, offsets)),
-                    pa.ListArray.from_arrays(pa.array(left), pa.array(hashes[codes[rest]])),
-                ],
-                names=[f.split()[0] for f in fields.split(", ")],
-            )
-
-    return docs.mapInArrow(run, fields)
+        for b in batches:
+            for i in range(b.num_rows):
+                row = b.slice(i, 1).to_pylist()[0]
+                p = Piece(row)
+                n = np.bincount(p.word[p.codes], minlength=len(p.hashes)) + np.bincount(p.pair, minlength=len(p.hashes))
+                part = (p.hashes >> np.uint64(63 - bits)) >> np.uint64(1)
+                starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
+                asked = [
+                    {"part": int(part[s]), "piece": row["piece"], "role": row["role"], "hashes": pack(np.diff(h, prepend=np.uint64(0)).view(np.int64)), "n": pack(k)}
+                    for s, h, k in zip(starts, np.split(p.hashes, starts[1:]), np.split(n, starts[1:]), strict=True)
+                ]
+                yield pa.RecordBatch.from_pylist(asked, schema)
+
+    schema = pa.schema({"part": pa.int64(), "piece": pa.int64(), "role": pa.int32(), "hashes": pa.binary(), "n": pa.binary()})
+    return pieces.select("piece", "role", "sizes", "codes", "words").mapInArrow(run, "part long, piece long, role int, hashes binary, n binary")
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Counts over all texts to learn from for each piece that asked, and
+    for those held out also the counts without them.  ``words`` is the number
+    of distinct words of the range, given once."""
+    rows = asked.to_pylist()
+    hashes = [np.cumsum(unpack(r["hashes"]).view(np.uint64), dtype=np.uint64) for r in rows]
+    ends = np.cumsum([len(h) for h in hashes])
+    distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    kept, seen = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
+    places = np.split(at, ends[:-1])
+    for r, place in zip(rows, places, strict=True):  # a piece asks once for each hash
+        if r["role"] != SCORED:
+            seen[place] += (n := unpack(r["n"]))
+            kept[place] += n * (r["role"] == KEPT)
+    words = int(((seen > 0) & (distinct % 2 == 1)).sum())
+    out = [
+        {"part": r["part"], "piece": r["piece"], "role": r["role"], "words": 0 if i else words, "seen": pack(seen[p]), "kept": pack(kept[p]) if r["role"] == HELD else None}
+        for i, (r, p) in enumerate(zip(rows, places, strict=True))
+    ]
+    return pa.Table.from_pylist(out, pa.schema({"part": pa.int64(), "piece": pa.int64(), "role": pa.int32(), "words": pa.int64(), "seen": pa.binary(), "kept": pa.binary()}))
+
+
+def estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, totals: Totals) -> np.ndarray:
+    """The three estimates for each token from the counts of its pair, the word
+    before and itself.  After a word never seen, frequency alone counts."""
+    alone = word / max(totals.tokens, 1)
+    after = np.where(context > 0, pair / np.maximum(context, 1), alone)
+    return np.stack([after, alone, np.full(len(word), 1 / (totals.words + 1))])
+
+
+def bucket(context: np.ndarray) -> np.ndarray:
+    return np.log2(context + 1).astype(np.int64) // 2
+
+
+def counted(answers: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([unpack(a) for a in answers.sort_by("part")[column].to_pylist()])
+
+
+def learn_weights(pieces: DataFrame, answers: DataFrame, kept: Totals, rounds: int = 30) -> np.ndarray:
+    """Weights of the three estimates for each bucket of contexts.
+
+    Held-out tokens are counted by bucket and by the rounded logarithms of
+    their estimates, so the evidence is small however large the corpus is.
+    """
+
+    def run(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        p, n = Piece(piece.to_pylist()[0]), counted(answers, "kept")
+        word = n[p.word]
+        context = word[p.before]
+        after, alone, uniform = estimates(n[p.pair], context, word[p.codes], kept)
+        with np.errstate(divide="ignore"):
+            a, b = (np.maximum(np.rint(STEPS * np.log2(x / uniform)) + MOST_STEPS // 2, 0).astype(np.int64) for x in (after, alone))
+        cell, n = np.unique((bucket(context) * MOST_STEPS + a) * MOST_STEPS + b, return_counts=True)
+        return pa.table({"cell": cell, "n": n})
+
+    held = [df.where(F.col("role") == HELD).groupBy("piece") for df in (pieces, answers)]
+    got = held[0].cogroup(held[1]).applyInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cell, n = got["cell"].to_numpy(), got["n"].to_numpy()
+    at, a, b = cell // MOST_STEPS**2, cell // MOST_STEPS % MOST_STEPS, cell % MOST_STEPS
+    parts = np.stack([*(np.where(x > 0, 2.0 ** ((x - MOST_STEPS // 2) / STEPS), 0) for x in (a, b)), np.ones(len(n))])
+    weights = np.full((BUCKETS, 3), 1 / 3)
+    for _ in range(rounds):
+        share = weights[at].T * parts
+        share *= n / share.sum(axis=0)
+        found = np.stack([np.bincount(at, s, BUCKETS) for s in share], axis=1)
+        # A bucket without held-out tokens keeps equal weights; the small count keeps all three above 0.
+        weights = (found + 0.01) / (found + 0.01).sum(axis=1, keepdims=True)
+    return weights
+
+
+def score_pieces(pieces: DataFrame, answers: DataFrame, totals: Totals, weights: np.ndarray) -> DataFrame:
+    def run(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        row = piece.to_pylist()[0]
+        p, n = Piece(row), counted(answers, "seen")
+        word = n[p.word]
+        context = word[p.before]
+        mixed = (weights[bucket(context)].T * estimates(n[p.pair], context, word[p.codes], totals)).sum(axis=0)
+        base = np.log10((word + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
+        return pa.table(
+            {
+                "doc_id": pa.array(row["ids"], pa.int64()),
+                "held_out": np.full(len(row["ids"]), row["role"] == SCORED),
+                "n_tokens": np.diff(p.offsets),
+                "n_known": sums((word > 0).astype(np.int64)[p.codes], p.offsets),
+                "train_tokens": np.full(len(row["ids"]), totals.tokens),
+                "base_score": sums(base[p.codes], p.offsets),
+                "score": sums(np.log10(mixed), p.offsets),
+            }
+        )
+
+    fields = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return pieces.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(run, fields)
 
 
 def score_texts(df: DataFrame, fold: Column, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text, learning from those whose ``fold`` is not 0.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score
-    (additive smoothing) and score, both log10 probabilities of the text with
-    its end.  Null texts are empty, rows are kept as often as they occur, and
-    a null fold counts as held out.  With nothing to learn from, every word
-    is unseen.  Words are told apart by 64-bit hashes.
+    Texts of fold 1 are held out to learn the weights and then join the
+    estimates.  Returns doc_id, held_out, n_tokens, n_known, train_tokens,
+    base_score (additive smoothing) and score, both log10 probabilities of the
+    text with its end.  Null texts are empty, rows are kept as often as they
+    occur, and a null fold counts as held out.  With nothing to learn from,
+    every word is unseen.  Words and pairs are told apart by 63-bit hashes.
     """
-    docs = df.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), F.col(quoted(text)).cast("string").alias("text"), F.coalesce(fold.cast("int"), F.lit(0)).alias("fold"))
-    words = store(count_words(docs), "words")
-    counts, least = summarise(words)
-    model = train(docs, words, counts)
-    parts = store(partial_scores(docs, counts, model).withColumn("row", F.monotonically_increasing_id()), "scores")
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 0.1) / F.lit(counts.tokens + 0.1 * (counts.words + 1)))
-    seen = F.log10(n * (1 - model.unseen) / max(model.rare_tokens, 1))
-    rest = (
-        parts.select("row", F.explode("rest").alias("word"))
-        .join(words.where(F.col("n") < least), "word", "left")
-        .select("row", n.alias("n"), base.alias("base"), F.when(n > 0, seen).otherwise(math.log10(model.unseen)).alias("own"))
-        .groupBy("row")
-        .agg(F.sum((F.col("n") > 0).cast("long")).alias("known"), F.sum("base").alias("base"), F.sum("own").alias("own"))
-    )
-    whole = [(F.col(a) + F.coalesce(b, F.lit(0))).alias(a) for a, b in (("n_known", "known"), ("base_score", "base"), ("score", "own"))]
-    return parts.join(rest, "row", "left").select(
-        "doc_id", (F.col("fold") == 0).alias("held_out"), "n_tokens", F.lit(counts.tokens).cast("long").alias("train_tokens"), *whole
-    )
+    role = F.when(fold == 1, HELD).when(fold != 0, KEPT).otherwise(SCORED)
+    docs = df.select(F.col(quoted(id_col)).cast("long").alias("doc_id"), F.col(quoted(text)).cast("string").alias("text"), role.alias("role"))
+    pieces = store(cut(docs), "pieces")
+    sizes = {r["role"]: r["n"] for r in pieces.groupBy("role").agg(F.sum("n_tokens").alias("n")).collect()}
+    bits = max(0, math.ceil(math.log2(max(1, sum(sizes.values())) / TOKENS_A_RANGE)))
+    fields = "part long, piece long, role int, words long, seen binary, kept binary"
+    answers = store(ask(pieces, bits).groupBy("part").applyInArrow(answer, fields), "counts")
+    words = answers.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
+    weights = learn_weights(pieces, answers, Totals(sizes.get(KEPT, 0), words))
+    return score_pieces(pieces, answers, Totals(sizes.get(HELD, 0) + sizes.get(KEPT, 0), words), weights)

@@ -53,12 +53,18 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers with all lowest bytes first, which compresses well."""
-    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers without their empty high bytes: first how many bytes each
+    has, then all lowest bytes, all second ones and so on, to compress well."""
+    numbers = numbers.astype(np.int64).view(np.uint64)
+    used = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([used]) + numbers.view(np.uint8).reshape(-1, 8)[:, :used].T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    low = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((low.shape[1], 8), np.uint8)
+    out[:, : data[0]] = low.T
+    return out.view(np.int64).ravel()
 
 
 def cut(docs: DataFrame) -> DataFrame:

@@ -71,5 +71,5 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_packed_numbers_come_back():
-    n = np.array([0, 1, 255, 256, 1 << 40, -1])
-    assert (lm.unpack(lm.pack(n)) == n).all()
+    for n in ([], [0], [1, 255], [7, 256, 1 << 40], [3, -1]):
+        assert lm.unpack(lm.pack(np.array(n, np.int64))).tolist() == n

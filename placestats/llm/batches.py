@@ -27,12 +27,12 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[F.col(quoted(c)) for c in df.columns if c.lower() not in taken])
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int | str = -1) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about BATCH_BYTES of text, or one
+def slices(batches: Iterator[pa.RecordBatch], text: int | str = -1, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds about ``size`` bytes of text, or one
     longer text, which bounds a task's memory whatever the texts' lengths."""
     for b in batches:
         column = b.columns[text] if isinstance(text, int) else b.column(text)
-        part = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)) // BATCH_BYTES
+        part = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]
         for start, stop in pairwise(cuts):
             yield b.slice(start, stop - start)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from placestats.llm.batches import encode, quoted, slices, split_words, store, sums
 
+#: Text in a piece; smaller ones take less memory but repeat more pairs.
+PIECE_BYTES = 1 << 23
 #: Tokens of the corpus for each range of hashes; bounds what a task adds up.
 TOKENS_A_RANGE = 1 << 21
 #: The end of a text is counted as the word '', which no text holds.
@@ -69,9 +71,10 @@ def unpack(data: bytes) -> np.ndarray:
 
 def cut(docs: DataFrame) -> DataFrame:
     """One row per piece: texts of one role as packed token codes."""
+    piece_bytes = PIECE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
+        for b in slices(batches, "text", piece_bytes):
             for role in (SCORED, HELD, KEPT):
                 part = b.filter(pc.equal(b.column("role"), role))
                 if part.num_rows:
@@ -145,12 +148,12 @@ def answer(asked: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(out, pa.schema({"part": pa.int64(), "piece": pa.int64(), "role": pa.int32(), "words": pa.int64(), "seen": pa.binary(), "kept": pa.binary()}))
 
 
-def estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, totals: Totals) -> np.ndarray:
+def estimates(pair: np.ndarray, context: np.ndarray, word: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray, float]:
     """The three estimates for each token from the counts of its pair, the word
     before and itself.  After a word never seen, frequency alone counts."""
     alone = word / max(totals.tokens, 1)
     after = np.where(context > 0, pair / np.maximum(context, 1), alone)
-    return np.stack([after, alone, np.full(len(word), 1 / (totals.words + 1))])
+    return after, alone, 1 / (totals.words + 1)
 
 
 def bucket(context: np.ndarray) -> np.ndarray:
@@ -199,7 +202,8 @@ def score_pieces(pieces: DataFrame, answers: DataFrame, totals: Totals, weights:
         p, n = Piece(row), counted(answers, "seen")
         word = n[p.word]
         context = word[p.before]
-        mixed = (weights[bucket(context)].T * estimates(n[p.pair], context, word[p.codes], totals)).sum(axis=0)
+        at = bucket(context)
+        mixed = sum(weights[at, i] * part for i, part in enumerate(estimates(n[p.pair], context, word[p.codes], totals)))
         base = np.log10((word + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
         return pa.table(
             {

@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from placestats.llm import batches
 from placestats.llm import language_model as lm
 from pyspark.sql import functions as F
 
@@ -44,7 +43,7 @@ def test_scores_equal_plain_counts(spark, rows, monkeypatch):
     weights = np.random.default_rng(1).dirichlet([1, 1, 1], lm.BUCKETS)
     monkeypatch.setattr(lm, "learn_weights", lambda *_: weights)
     monkeypatch.setattr(lm, "TOKENS_A_RANGE", 1000)
-    monkeypatch.setattr(batches, "BATCH_BYTES", 500)
+    monkeypatch.setattr(lm, "PIECE_BYTES", 500)
     learnt = [t for i, t in rows if i is not None and i % 10]
     c, after = Counter(w for t in learnt for w in toks(t)), Counter(p for t in learnt for p in pairs(t))
     n, v = sum(c.values()), len(c)

@@ -38,6 +38,7 @@ from placestats.sources.files import (
     read_segment_csv,
     read_term_files,
     read_ticket_csv,
+    store_table,
     write_csv,
     write_table,
     write_text_lines,
@@ -138,25 +139,20 @@ def merge_tickets(spark: SparkSession, batch: DataFrame, table: str) -> str:
     return write_version(latest_tickets(rows), table, found[-1] + 1 if found else 1)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def store_distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
     """A table with one row per post id, the earliest line."""
-    return _stored(zone_jobs.post_dedup(spark, folder), new_shared_path(spark, "distinct-posts"))
+    return store_table(zone_jobs.post_dedup(spark, folder), new_shared_path(spark, "distinct-posts"))
 
 
 def store_post_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """A quarantine table of the post lines that the zone jobs cannot use."""
-    return _stored(zone_jobs.post_rejects(spark, folder), new_shared_path(spark, "post-rejects"))
+    return store_table(zone_jobs.post_rejects(spark, folder), new_shared_path(spark, "post-rejects"))
 
 
 def store_zone_term_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The term rate per zone as a table, and from it one text line per zone."""
     path = new_shared_path(spark, "zone-term-rate")
-    rates = _stored(zone_jobs.zone_term_rate(spark, folder), f"{path}/table")
+    rates = store_table(zone_jobs.zone_term_rate(spark, folder), f"{path}/table")
     write_text_lines(rate_lines(rates), f"{path}/lines")
     return rates.orderBy("zone_id")
 
@@ -172,6 +168,6 @@ def store_zone_phrase_rate(spark: SparkSession, folder: str) -> DataFrame:
 def store_top_rare_words(spark: SparkSession, folder: str) -> DataFrame:
     """The most picked rare words as a table, and from it one text line per word."""
     path = new_shared_path(spark, "top-rare-words")
-    top = _stored(words.top_rare_words(spark, folder), f"{path}/table")
+    top = store_table(words.top_rare_words(spark, folder), f"{path}/table")
     write_text_lines(word_lines(top), f"{path}/lines")
     return top.orderBy(F.desc("votes"), "word")

@@ -34,10 +34,14 @@ from placestats.operators.trend import (
     top_by_slope,
     trend_lines,
 )
-from placestats.operators.common import spread
+from placestats.operators.common import broadcast_if_small, new_shared_path, spread
+from placestats.sources.files import store_table
 from placestats.sources.tables import read_table
 
 ADDRESS = ("borough", "street", "side", "house_key")
+#: Addresses with a larger share of the tickets get their segment from a
+#: broadcast; there are fewer than 1 / HOT_SHARE of them.
+HOT_SHARE = 0.001
 TREND_COLUMNS = ["segment_id", *[f"n_{y}" for y in TREND_YEARS], "slope"]
 
 
@@ -196,15 +200,27 @@ def segment_trend_first_match(spark: SparkSession, folder: str) -> DataFrame:
 def address_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned ticket row with the first fitting segment row.
 
-    The pick depends only on the address, so it is computed once per distinct
-    address and equi-joined back to the ticket rows.
+    The pick depends only on the address, so it is found once per distinct
+    address, stored, and joined back to the ticket rows.  Addresses with many
+    tickets get it from a broadcast, and their rows are spread in the join
+    that looks up all others, so no task gathers the tickets of one address.
     """
     t, s, c = _inputs(spark, folder)
-    cleaned = _clean_tickets(t, c)
-    picks = first_match_picks(cleaned.select(*ADDRESS).distinct(), s)
-    return cleaned.join(picks, list(ADDRESS), "inner").select(
-        "summons_number", "year", "pick.segment_id", "pick.row_no"
-    )
+    cleaned = _clean_tickets(t, c).select("summons_number", "year", *ADDRESS)
+    counts = address_counts(cleaned)
+    picked = counts.join(first_match_picks(counts, s).drop("n"), list(ADDRESS), "left")
+    addresses = store_table(picked, new_shared_path(spark, "first-match-addresses"))
+    picks = addresses.where("pick IS NOT NULL").drop("n")
+    every = addresses.agg(F.sum("n")).scalar()
+    hot = addresses.where(F.col("n") > every * HOT_SHARE).select(*ADDRESS, F.col("pick").alias("_hot"), F.lit(True).alias("_is_hot"))
+    found = ("summons_number", "year", "pick.segment_id", "pick.row_no")
+    if hot.isEmpty():
+        return cleaned.join(picks, list(ADDRESS)).select(*found)
+    # A side is 0 or 1, so the spread rows of frequent addresses meet nothing.
+    side = F.when(F.col("_is_hot").isNull(), F.col("side")).otherwise(F.monotonically_increasing_id() + 2)
+    rows = cleaned.join(broadcast_if_small(hot), list(ADDRESS), "left").withColumn("side", side)
+    known = rows.join(picks, list(ADDRESS), "left")
+    return known.withColumn("pick", F.coalesce("_hot", "pick")).where("pick IS NOT NULL").select(*found)
 
 
 def segment_year_counts(spark: SparkSession, folder: str) -> DataFrame:

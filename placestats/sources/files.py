@@ -200,3 +200,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that later steps do not
+    compute it again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

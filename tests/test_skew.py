@@ -47,6 +47,24 @@ def test_hot_address(spark, skewed, name):
     assert ok, msg
 
 
+def test_tickets_of_one_address_are_not_gathered(spark, skewed):
+    """With adaptive execution and Spark's own broadcasts off, the join on
+    addresses still spreads its rows evenly."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = segments.address_first_match(spark, skewed)
+        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        ok, msg = oracle.compare(df, oracle.duck(skewed), segments_sql.ADDRESS_FIRST_MATCH_SQL)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert ok, msg
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
 @pytest.mark.parametrize("name", ["zone_term_rate", "point_zone_first", "post_dedup"])
 def test_hot_point(spark, skewed, name):
     df = getattr(zones, name)(spark, skewed)

@@ -8,6 +8,10 @@ the first letter that no term within the allowed edits can have.
 
 A term counts less inside quotation marks or near a word that reports
 speech, since a text that quotes abuse is not itself abusive.
+
+Some terms are abusive wherever they stand, others only where a text keeps
+using them.  So each has two weights: for a text that has it now and then, and
+for one that repeats it.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from placestats.llm.batches import add_columns, split_words, sums
+from placestats.llm.batches import add_columns, split_words
 
 #: Marks taken off both ends of a word before it is looked up.
 MARKS = ".,;:!?()[]{}<>*_~#&%$|/\\-\"'`«»“”„‘’…"
@@ -36,13 +40,21 @@ QUOTED_SHARE = 0.1
 #: Terms at least this long also match with one letter added, dropped or changed.
 FUZZY_LENGTH = 5
 STEM_LENGTHS = range(4, 9)
+#: A text repeats a term that it has twice and, if long, once in so many words.
+REPEAT_SPAN = 300
+#: Log-likelihood that a term's tie to toxic texts must gain over chance; of
+#: a million candidates, fewer than one gets there by luck.
+EVIDENCE = 15.0
 
 
 class Term(NamedTuple):
+    """A misspelling counts as the share ``misspelt`` of an occurrence."""
+
     text: str
     stem: bool
-    exact: float
-    fuzzy: float
+    once: float
+    repeated: float
+    misspelt: float = 0.5
 
 
 class Lexicon(NamedTuple):
@@ -135,48 +147,72 @@ def candidates(word: str) -> Iterator[tuple[str, bool]]:
                 yield word[:n], True
 
 
-def learn(texts: pa.Array, toxic: np.ndarray, share: float = 0.03, purity: float = 0.995, depth: int = 3) -> Lexicon:
-    """Choose terms by covering the toxic texts, then weigh them.
+def repeats(n: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether ``n`` occurrences in a text of so many words are a habit."""
+    return n >= np.maximum(2, words / REPEAT_SPAN)
+
+
+def weigh(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, least: float) -> np.ndarray:
+    """Log of how much more often toxic texts have something than clean ones,
+    given how many do; 0 where that is below ``least`` or may be chance."""
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
+    share = (toxic + clean) / (n_toxic + n_clean)
+    gain = sum(n * np.log(np.maximum(n, 1) / np.maximum(share * total, 1e-9)) for n, total in ((toxic, n_toxic), (clean, n_clean)))
+    return np.where((ratio >= least) & (gain >= EVIDENCE), ratio, 0.0)
+
+
+def term_counts(doc: np.ndarray, word: np.ndarray, n: np.ndarray, of_word: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(term, text, occurrences) from the occurrences of each word in each text."""
+    size = np.array([len(x) for x in of_word], np.int64)
+    terms = np.fromiter((k for x in of_word for k in x), np.int64, int(size.sum()))
+    row = np.repeat(np.arange(len(word)), size[word])
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(size[word]) - size[word], size[word])
+    key = terms[(np.cumsum(size) - size)[word[row]] + nth] * (np.int64(doc.max(initial=0)) + 1) + doc[row]
+    order = np.argsort(key, kind="stable")
+    key, n = key[order], n[row[order]]
+    at = np.flatnonzero(np.diff(key, prepend=-1))
+    return *np.divmod(key[at], np.int64(doc.max(initial=0)) + 1), np.add.reduceat(n, at) if len(at) else n
+
+
+def learn(texts: pa.Array, toxic: np.ndarray, least: int = 5, weight: float = 3.0, depth: int = 3) -> Lexicon:
+    """Weigh words and stems, then choose terms by covering the toxic texts.
 
     The next term is always the word or stem found in most toxic texts that
-    fewer than ``depth`` chosen terms explain; it must stand in at least
-    ``share`` of the toxic texts and, by rate, be toxic with ``purity``.  Words that
-    only a group of copied texts shares are thus passed over once real terms
-    explain the group.
+    fewer than ``depth`` chosen terms explain; it must explain ``least`` of
+    them, with at least ``weight``.  Both are absolute, so a language with few
+    toxic texts gets its terms however many others there are.  Words that only
+    a group of copied texts shares are passed over once real terms explain
+    the group.
     """
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic:
         return Lexicon([], -5.0)
-    least = max(3, math.ceil(share * n_toxic))
     offsets, _, codes, distinct = plain_words(texts)
     width = np.int64(len(distinct) + 1)
-    pairs = np.unique(np.repeat(np.arange(len(toxic)), np.diff(offsets)) * width + codes)
+    pairs, n = np.unique(np.repeat(np.arange(len(toxic)), np.diff(offsets)) * width + codes, return_counts=True)
     doc, word = pairs // width, pairs % width
     in_toxic = np.bincount(word[toxic[doc]], minlength=len(distinct))
     in_clean = np.bincount(word[~toxic[doc]], minlength=len(distinct))
     # Summed over words, counts may count a text twice, so they only rule terms out.
-    found, against = Counter(), Counter()
+    found: Counter = Counter()
     for w in np.flatnonzero(in_toxic):
         for k in candidates(distinct[w]):
             found[k] += int(in_toxic[w])
-    apart = {k for k, n in found.items() if n >= least}
-    for w in np.flatnonzero(in_clean):
-        for k in candidates(distinct[w]):
-            if k in apart:
-                against[k] += int(in_clean[w])
-    apart = {k for k in apart if against[k] <= found[k]}
-    of_word = [[k for k in candidates(w) if k in apart] for w in distinct]
-    useful = np.array([bool(x) for x in of_word] or [False])[word]
-    docs_of: dict[tuple[str, bool], set[int]] = defaultdict(set)
-    for d, w in zip(doc[useful].tolist(), word[useful].tolist(), strict=True):
-        for k in of_word[w]:
-            docs_of[k].add(d)
-    is_toxic = set(np.flatnonzero(toxic).tolist())
-    clean_of = {k: len(d - is_toxic) for k, d in docs_of.items()}
-    left = {k: d & is_toxic for k, d in docs_of.items()}
-    rate = {k: (len(d) / n_toxic, clean_of[k] / max(n_clean, 1)) for k, d in left.items()}
-    left = {k: d for k, d in left.items() if len(d) >= least and rate[k][0] >= purity * sum(rate[k])}
-    need = dict.fromkeys(is_toxic, depth)
+    names = [k for k, total in found.items() if total >= least]
+    number = {k: i for i, k in enumerate(names)}
+    term, doc, n = term_counts(doc, word, n, [[number[k] for k in candidates(w) if k in number] for w in distinct])
+    often = repeats(n, np.diff(offsets)[doc])
+    once, repeated = (
+        weigh(*(np.bincount(term[level & side], minlength=len(names)) for side in (toxic[doc], ~toxic[doc])), n_toxic, n_clean, weight)
+        for level in (~often, often)
+    )
+    repeated = np.maximum(once, repeated)
+    explains = toxic[doc] & (np.where(often, repeated[term], once[term]) >= weight)
+    docs_of: dict[int, set[int]] = defaultdict(set)
+    for k, d in zip(term[explains].tolist(), doc[explains].tolist(), strict=True):
+        docs_of[k].add(d)
+    left = {names[k]: d for k, d in docs_of.items() if len(d) >= least}
+    need = dict.fromkeys(np.flatnonzero(toxic).tolist(), depth)
     terms = []
     while left:
         best = max(left, key=lambda k: (len(left[k]), not k[1], len(k[0]), k[0]))
@@ -185,18 +221,17 @@ def learn(texts: pa.Array, toxic: np.ndarray, share: float = 0.03, purity: float
             best = max(alike, key=lambda k: (len(k[0]), len(left[k]), k[0]))
         for d in left[best]:
             need[d] -= 1
-        weight = math.log(rate[best][0]) - math.log((clean_of[best] + 0.5) / (n_clean + 1))
-        terms.append(Term(*best, weight, weight / 2))
+        terms.append(Term(*best, float(once[number[best]]), float(repeated[number[best]])))
         done = {d for d, n in need.items() if n <= 0}
         apart = {k for k in left if not k[0].startswith(best[0]) and not best[0].startswith(k[0])}
         left = {k: rest for k in apart if len(rest := left[k] - done) >= least}
-    # Misspellings weigh half of the term, less if clean texts have them.
+    # Misspellings count half, less if clean texts have them.
     matcher = Matcher(terms)
     misread: Counter = Counter()
     for w in np.flatnonzero(in_clean):
         if (hit := matcher.match(distinct[w])) and hit[1]:
             misread[hit[0]] += int(in_clean[w])
-    terms = [t._replace(fuzzy=max(0.0, t.fuzzy - math.log1p(2 * misread[i]))) for i, t in enumerate(terms)]
+    terms = [t._replace(misspelt=max(0.0, t.misspelt - math.log1p(2 * misread[i]) / t.repeated)) for i, t in enumerate(terms)]
     return Lexicon(terms, math.log((n_toxic + 1) / (n_clean + 1)))
 
 
@@ -213,7 +248,7 @@ def train(sample: DataFrame) -> Lexicon:
                 [{"bias": lexicon.bias, **t._asdict()} for t in lexicon.terms or [Term("", False, 0.0, 0.0)]]
             ).select(["bias", *Term._fields])
 
-    got = sample.coalesce(1).mapInArrow(run, "bias double, text string, stem boolean, exact double, fuzzy double").collect()
+    got = sample.coalesce(1).mapInArrow(run, "bias double, text string, stem boolean, once double, repeated double, misspelt double").collect()
     return Lexicon([Term(*r[1:]) for r in got if r["text"]], got[0]["bias"] if got else -5.0)
 
 
@@ -225,6 +260,25 @@ def quoted_at(words: list[str], i: int) -> bool:
     return in_marks or any(w.lower().strip(MARKS) in REPORTING for w in before + after)
 
 
+def scores(texts: pa.Array, lexicon: Lexicon, matcher: Matcher) -> np.ndarray:
+    offsets, words, codes, distinct = plain_words(texts)
+    hits = [matcher.match(w) for w in distinct]
+    term = np.array([-1 if h is None else h[0] for h in hits], np.int64)[codes]
+    share = np.array([0.0 if h is None else lexicon.terms[h[0]].misspelt if h[1] else 1.0 for h in hits])[codes]
+    found = np.flatnonzero(share)
+    text_no = np.searchsorted(offsets, found, side="right") - 1
+    for at, i in zip(found.tolist(), text_no.tolist(), strict=True):
+        lo, hi = max(offsets[i], at - WINDOW), min(offsets[i + 1], at + WINDOW + 1)
+        if quoted_at(words[lo:hi].to_pylist(), at - lo):
+            share[at] *= QUOTED_SHARE
+    kinds = max(1, len(lexicon.terms))
+    key, which = np.unique(text_no * kinds + term[found], return_inverse=True)
+    n = np.bincount(which, share[found], len(key))
+    once, repeated = np.array([(t.once, t.repeated) for t in lexicon.terms] or [(0.0, 0.0)])[key % kinds].T
+    weight = np.where(repeats(n, np.diff(offsets)[key // kinds]), repeated, once) * np.minimum(1.0, n)
+    return 1 / (1 + np.exp(-np.clip(lexicon.bias + np.bincount(key // kinds, weight, len(texts)), -60, 60)))
+
+
 def score(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1.
 
@@ -238,15 +292,6 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     def run(texts: pa.Array) -> list:
         if not held:
             held.append(Matcher(lexicon.terms))
-        offsets, words, codes, distinct = plain_words(texts)
-        hits = [held[0].match(w) for w in distinct]
-        weight = np.array([0.0 if h is None else lexicon.terms[h[0]].fuzzy if h[1] else lexicon.terms[h[0]].exact for h in hits] or [0.0])
-        found = weight[codes] if len(codes) else np.zeros(0)
-        for at in np.flatnonzero(found):
-            text_no = np.searchsorted(offsets, at, side="right") - 1
-            lo, hi = max(offsets[text_no], at - WINDOW), min(offsets[text_no + 1], at + WINDOW + 1)
-            if quoted_at(words[lo:hi].to_pylist(), at - lo):
-                found[at] *= QUOTED_SHARE
-        return [pa.array(1 / (1 + np.exp(-np.clip(lexicon.bias + sums(found, offsets), -60, 60))))]
+        return [pa.array(scores(texts, lexicon, held[0]))]
 
     return add_columns(df, text, "toxicity double", run)

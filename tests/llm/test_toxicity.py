@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from placestats.llm import toxicity
+from placestats.llm import queries, toxicity
+from pyspark.sql import functions as F
 
 
 def edits(a, b):
@@ -54,3 +55,13 @@ def test_learned_lexicon(spark):
     assert toxicity.score(df.limit(0), lexicon).collect() == []
     empty = toxicity.train(spark.createDataFrame([], "text string, label int"))
     assert not any(r.toxicity >= 0.3 for r in toxicity.score(df, empty).collect())
+
+
+def test_recall_in_each_language(spark, data_root):
+    """On labelled documents kept out of training."""
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    share = {(r.lang, r.toxic): r.share for r in scored.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert {lang for lang, _ in share} == {"de", "en", "es", "fr"}
+    assert all(x >= 0.9 if toxic else x <= 0.02 for (_, toxic), x in share.items()), share

@@ -37,8 +37,11 @@ REPORTING = frozenset(
 )
 WINDOW = 6
 QUOTED_SHARE = 0.1
-#: Terms at least this long also match with one letter added, dropped or changed.
+#: Terms at least this long also match with one letter added, dropped or
+#: changed, or with two neighbours swapped, which counts as two edits.
 FUZZY_LENGTH = 5
+#: In place of the number of edits: a stem has just been read with an edit.
+STEM_READ = 3
 STEM_LENGTHS = range(4, 9)
 #: A text repeats a term that it has twice and, if long, once in so many words.
 REPEAT_SPAN = 300
@@ -67,13 +70,17 @@ class Matcher:
 
     A state is the set of (trie node, edits so far) that the letters read so
     far can reach; each state keeps its transitions once they are known.
+    Halfway through a swap, the second number is minus the letter to come.
+
+    A word may have its edit within a stem, but must have the stem's last
+    letter: without it, any word that starts with a shorter stem would match.
     """
 
     def __init__(self, terms: list[Term]):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
         self.stems: dict[int, int] = {}
-        self.fuzzy = [len(t.text) >= FUZZY_LENGTH and not t.stem for t in terms]
+        self.fuzzy = [len(t.text) >= FUZZY_LENGTH for t in terms]
         self.reach: list[bool] = [False]  # nodes that lead to a term that allows an edit
         for i, t in enumerate(terms):
             node = 0
@@ -90,6 +97,7 @@ class Matcher:
         self.members: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
         self.found: list[tuple[int, int] | None] = []
+        self.near_stem: list[int | None] = []
         self.start = self.state({(0, 0)})
 
     def state(self, members: set[tuple[int, int]]) -> int:
@@ -99,24 +107,35 @@ class Matcher:
             self.states[key] = len(self.members)
             self.members.append(key)
             self.moves.append({})
-            hits = [(e, self.ends[n]) for n, e in key if n in self.ends and (e == 0 or self.fuzzy[self.ends[n]])]
+            hits = [(e, self.ends[n]) for n, e in key if n in self.ends and (e == 0 or 0 < e < STEM_READ and self.fuzzy[self.ends[n]])]
             self.found.append(min(hits)[::-1] if hits else None)
+            self.near_stem.append(min((self.stems[n] for n, e in key if e == STEM_READ), default=None))
         return self.states[key]
 
     def step(self, state: int, c: str) -> int:
         out = set()
         for n, e in self.members[state]:
-            if c in self.children[n]:
-                out.add((self.children[n][c], e))
+            if e == STEM_READ:
+                continue
+            if e < 0:  # n is where the swap ends
+                read = {(n, 2)} if c == chr(-e) else set()
+            else:
+                read = {(self.children[n][c], e)} if c in self.children[n] else set()
+            out |= read | {(kid, STEM_READ) for kid, edits in read if edits and kid in self.stems and self.fuzzy[self.stems[kid]]}
             if e == 0 and self.reach[n]:
                 out.add((n, 1))
-                out |= {(kid, 1) for kid in self.children[n].values() if self.reach[kid]}
+                for first, kid in self.children[n].items():
+                    if self.reach[kid]:
+                        out.add((kid, 1))
+                        if first != c and c in self.children[kid]:
+                            out.add((self.children[kid][c], -ord(first)))
         to = self.moves[state][c] = self.state(out) if out else -1
         return to
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """(term, edits) of the nearest term, a stem counting as exact."""
-        state, stem, node = self.start, None, 0
+        """(term, edits) of the nearest term.  A stem counts as exact, or as
+        one edit, whatever follows it."""
+        state, stem, near, node = self.start, None, None, 0
         for c in word:
             if node >= 0 and self.stems:
                 node = self.children[node].get(c, -1)
@@ -124,10 +143,14 @@ class Matcher:
             if state >= 0:
                 to = self.moves[state].get(c)
                 state = self.step(state, c) if to is None else to
+                if near is None and state >= 0:
+                    near = self.near_stem[state]
             elif node < 0:
                 break
         found = self.found[state] if state >= 0 else None
-        return found if found and found[1] == 0 or stem is None else (stem, 0)
+        if stem is not None and not (found and found[1] == 0):
+            return stem, 0
+        return found if found or near is None else (near, 1)
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, list[str]]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from placestats.llm import queries, toxicity
 from pyspark.sql import functions as F
 
@@ -32,6 +34,21 @@ def test_automaton_equals_edit_distance():
         assert hit is None or edits(w, terms[hit[0]]) == hit[1]
 
 
+def test_misspelled_stems():
+    """The words are made up for the test, after a term that also occurs inflected."""
+    rng = random.Random(2)
+    plain = ["harbour", "window", "the", "a", "green", "walked", "seven", "paper", "under", "music"]
+    toxic = [" ".join([*rng.choices(plain, k=20), f"idiot{end}"]) for end in ["", "", "s", "t"] * 25]
+    clean = [" ".join(rng.choices(plain, k=20)) for _ in range(900)]
+    lexicon = toxicity.learn(pa.array(toxic + clean), np.arange(1000) < 100)
+    assert [(t.text, t.stem) for t in lexicon.terms] == [("idiot", True)]
+    matcher = toxicity.Matcher(lexicon.terms)
+    words = ["idiots", "idjot", "idot", "idiiot", "idoit", "iidots", "idjots", "idito", "idiom", "idiosyncratic", "idio", "patriot"]
+    assert [w for w in words if matcher.match(w)] == words[:8]
+    wrong = toxicity.scores(pa.array(["what an idoit", "two idjots here", "an idiosyncratic window"]), lexicon, matcher)
+    assert (wrong >= queries.TOXIC_FROM).tolist() == [True, True, False]
+
+
 def test_learned_lexicon(spark):
     """The insults are made up for the test."""
     rng = random.Random(1)

@@ -1,98 +1,74 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-The rows of each source are cut into blocks.  A source that is to fill a
-share ``w`` of the mix may place its j-th block (from 0) no earlier than slot
-``j / w`` and must place it before slot ``(j + 1) / w``.  Filling each slot
-with the released block of the earliest deadline meets all of them, so after
-any number of slots every source is less than one block away from its share.
-
-Shares are whole numbers of slots in a fixed cycle, which repeats.  One cycle
-is scheduled; where any block goes then follows by arithmetic, so the rows
-are placed in parallel.  When a source runs out, the others go on with their
-weights scaled up, counted afresh from that slot.
+The rows of each source are cut into blocks, one for each slot of the mix.
+Ideally all sources would advance at once, each by its share of every slot,
+and when one runs out the others would go on with their shares scaled up.  A
+block may be placed no earlier than the slot in which that ideal begins it,
+and must be placed by the slot in which the ideal completes it.  Filling each
+slot with the released block of the earliest deadline meets all of them, so
+after any number of slots every source is less than one block away from its
+ideal.
+
+Times come from the exact weights, so nothing adds up over a long mix.  One
+task goes through the slots with a few numbers for each source; the rows
+themselves are placed in parallel.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate, islice
+from math import ceil, floor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placestats.llm.batches import quoted, without
 
-#: The schedule's size grows with the square of the sources, so it is bounded.
 MOST_SOURCES = 500
-CYCLE = 1000
 ROWS_PER_PART = 4_000
+SLOTS_AT_ONCE = 1 << 16
+#: Times this close to a whole slot are taken for it.
+ROUNDING = 1e-6
 
 
-class Placement(NamedTuple):
-    """Blocks ``start`` to ``stop`` of a source: block ``start + i`` goes to
-    slot ``first_slot + i // share * cycle + slots[i % share]``."""
-
-    source: str
-    start: int
-    stop: int
-    first_slot: int
-    share: int
-    cycle: int
-    slots: list[int]
-
-
-def cycle_shares(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Slots of each source in a cycle, at least one, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    out = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (out[s] - exact[s], s))
-    while (left := cycle - sum(out.values())) > 0:
-        for s in by_need[:left]:
-            out[s] += 1
-    while sum(out.values()) > cycle:
-        out[max(out, key=lambda s: (out[s] - exact[s] if out[s] > 1 else -math.inf, s))] -= 1
-    return out
-
-
-def one_cycle(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one cycle, earliest deadline first."""
-    cycle = sum(shares.values())
-    waiting = [(0, -(-cycle // n), s, 0) for s, n in sorted(shares.items())]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for t in range(cycle):
-        while waiting and waiting[0][0] <= t:
-            _, deadline, s, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, j))
-        _, s, j = heapq.heappop(ready)
-        slots[s].append(t)
-        if j + 1 < shares[s]:
-            heapq.heappush(waiting, ((j + 1) * cycle // shares[s], -(-(j + 2) * cycle // shares[s]), s, j + 1))
-    return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> list[Placement]:
-    """Placements of all blocks; each phase ends when a source runs out."""
-    out, placed, first = [], dict.fromkeys(blocks, 0), 0
-    left = {s: n for s, n in blocks.items() if n}
-    while left:
-        length = max(cycle, len(left))
-        shares = cycle_shares({s: weights[s] for s in left}, length)
-        slots = one_cycle(shares)
-        end = min(n // shares[s] * length + slots[s][n % shares[s]] for s, n in left.items())
-        for s in list(left):
-            n = end // length * shares[s] + sum(x < end % length for x in slots[s])
-            if n:
-                out.append(Placement(s, placed[s], placed[s] + n, first, shares[s], length, slots[s]))
-            placed[s] += n
-            left[s] -= n
-            if not left[s]:
-                del left[s]
-        first += end
-    return out
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) of every slot in turn; both count from 0.
+
+    Sources without a positive weight come after all others.
+    """
+    least = min((w for w in weights if w > 0), default=1.0)
+    weights = [w if w > 0 else least * 1e-12 for w in weights]
+    # In the ideal mix a source places ``weight`` blocks a round, whoever else is left.
+    order = sorted((n / w, n, w) for n, w in zip(blocks, weights, strict=True))
+    ends = [end for end, _, _ in order]
+    done = [0, *accumulate(n for _, n, _ in order)]
+    active = [*accumulate((w for _, _, w in reversed(order)), initial=0.0)][::-1]
+
+    def slot(rounds: float) -> float:
+        i = bisect_left(ends, rounds)
+        return done[i] + rounds * active[i]
+
+    waiting: list[tuple[int, int, int, int]] = []
+    ready: list[tuple[int, int, int]] = []
+
+    def release(now: int, source: int, block: int, begins: float) -> None:
+        completed = slot((block + 1) / weights[source])
+        heapq.heappush(waiting, (max(now, floor(begins + ROUNDING)), ceil(completed - ROUNDING), source, block))
+
+    for s, n in enumerate(blocks):
+        if n:
+            release(0, s, 0, 0.0)
+    for now in range(done[-1]):
+        while waiting and (waiting[0][0] <= now or not ready):
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        _, s, block = heapq.heappop(ready)
+        yield s, block
+        if block + 1 < blocks[s]:
+            release(now + 1, s, block + 1, slot((block + 1) / weights[s]))
 
 
 def mix(
@@ -114,33 +90,40 @@ def mix(
     """
     df = without(df, ["mix_slot", "mix_position"])
     name = F.coalesce(F.col(quoted(source)).cast("string"), F.lit(""))
-    counts = df.groupBy(name.alias("source")).agg(F.count("*").alias("n")).limit(MOST_SOURCES + 1).collect()
-    if len(counts) > MOST_SOURCES:
+    counts = df.groupBy(name.alias("source")).agg(F.count("*").alias("n"))
+    found = counts.limit(MOST_SOURCES + 1).collect()
+    if len(found) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources; group the small ones first")
-    weigh = {r["source"]: (r["n"] ** power if weights is None else weights[r["source"]]) for r in counts}
-    plan = schedule({r["source"]: -(-r["n"] // block) for r in counts}, weigh)
-    schema = "source string, start long, stop long, first_slot long, share long, cycle long, slots array<int>"
-    places = df.sparkSession.createDataFrame(plan, schema)
+    total = sum(r["n"] for r in found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["source"], r["n"]) for b in batches for r in b.to_pylist())
+        weigh = [n**power if weights is None else weights[s] for s, n in rows]
+        slots = enumerate(schedule([-(-n // block) for _, n in rows], weigh))
+        while part := list(islice(slots, SLOTS_AT_ONCE)):
+            yield pa.RecordBatch.from_pydict(
+                {"source": [rows[s][0] for _, (s, _) in part], "block": [b for _, (_, b) in part], "slot": [t for t, _ in part]}
+            )
+
+    slots = counts.repartition(1).mapInArrow(run, "source string, block long, slot long")
 
     # A source's rows are numbered in parts, since one source may hold most rows.
-    parts = max(1, -(-sum(r["n"] for r in counts) // ROWS_PER_PART))
+    parts = max(1, -(-total // ROWS_PER_PART))
     order = F.xxhash64(F.col(quoted(id_col)))
     rows = df.select(
         F.struct("*").alias("row"), name.alias("source"), F.pmod(order, F.lit(parts)).alias("part"), order.alias("order"), F.col(quoted(id_col)).alias("id")
     )
     before = F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")
-    starts = rows.groupBy("source", "part").agg(F.count("*").alias("n")).select("source", "part", before.alias("before"))
+    starts = rows.groupBy("source", "part").agg(F.count("*").alias("n")).select("source", "part", "n", before.alias("before"))
+    blocks = F.sequence(F.floor(F.col("before") / block), F.floor((F.col("before") + F.col("n") - 1) / block))
+    # A source's later blocks have later slots, so sorted slots are in the order of its blocks.
+    placed = starts.select("source", "part", "before", F.explode(blocks).alias("block")).join(slots, ["source", "block"])
+    placed = placed.groupBy("source", "part").agg(F.first("before").alias("before"), F.sort_array(F.collect_list("slot")).alias("slots"))
     within = F.row_number().over(Window.partitionBy("source", "part").orderBy("order", "id")) - 1
-    numbered = rows.withColumn("within", within).join(starts, ["source", "part"])
-    numbered = numbered.select("row", "source", (F.col("before") + F.col("within")).alias("n"))
-    numbered = numbered.withColumn("block", F.floor(F.col("n") / block))
-    i = F.col("block") - F.col("start")
-    slot = F.col("first_slot") + F.floor(i / F.col("share")) * F.col("cycle") + F.get("slots", (i % F.col("share")).cast("int"))
-    return (
-        numbered.join(F.broadcast(places), "source")
-        .where("block >= start AND block < stop")
-        .select("row.*", slot.alias("mix_slot"), (slot * block + F.col("n") % block).alias("mix_position"))
-    )
+    numbered = rows.withColumn("within", within).join(placed, ["source", "part"])
+    n = F.col("before") + F.col("within")
+    slot = F.get("slots", (F.floor(n / block) - F.floor(F.col("before") / block)).cast("int"))
+    return numbered.select("row.*", slot.alias("mix_slot"), (slot * block + n % block).alias("mix_position"))
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:

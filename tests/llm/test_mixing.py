@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
+import random
+
 from placestats.llm import mixing
 
 
+def furthest(blocks, weights):
+    """The largest distance of any source from its share, after any slot.
+
+    Shares follow the given weights among the sources that still have blocks.
+    """
+    placed, ideal, worst = [0] * len(blocks), [0.0] * len(blocks), 0.0
+    for s, block in mixing.schedule(blocks, weights):
+        assert block == placed[s]
+        placed[s] += 1
+        time = 1.0
+        while time > 1e-9:
+            left = [i for i, n in enumerate(blocks) if ideal[i] < n - 1e-9]
+            total = sum(weights[i] for i in left)
+            if not left:
+                break
+            step = min(time, *((blocks[i] - ideal[i]) * total / weights[i] for i in left))
+            for i in left:
+                ideal[i] += step * weights[i] / total
+            time -= step
+        worst = max(worst, *(abs(p - x) for p, x in zip(placed, ideal, strict=True)))
+    assert placed == blocks
+    return worst
+
+
 def test_schedule_fills_every_slot_and_keeps_to_the_weights():
-    blocks = {"a": 500, "b": 120, "c": 33, "d": 1}
-    weights = {"a": 5.0, "b": 3.0, "c": 1.0, "d": 1.0}
-    plan = mixing.schedule(blocks, weights, cycle=100)
-    slots = {}
-    for p in plan:
-        for j in range(p.start, p.stop):
-            i = j - p.start
-            slots[p.first_slot + i // p.share * p.cycle + p.slots[i % p.share]] = p.source
-    assert sorted(slots) == list(range(sum(blocks.values())))
-    starts = sorted({p.first_slot for p in plan}) + [len(slots)]
-    for first, end in zip(starts, starts[1:], strict=False):
-        shares = {p.source: p.share / p.cycle for p in plan if p.first_slot == first}
-        placed = dict.fromkeys(shares, 0)
-        for t in range(first, end):
-            placed[slots[t]] += 1
-            assert all(abs(placed[s] - w * (t + 1 - first)) < 1 for s, w in shares.items())
+    assert furthest([500, 120, 33, 1], [5.0, 3.0, 1.0, 1.0]) < 1
+    assert furthest([20_000] * 3, [1.0] * 3) < 1
+    assert furthest([30_000, 9, 4_000], [1.0, 0.0003, 0.1234567]) < 1
+    rng = random.Random(3)
+    for _ in range(30):
+        n = rng.randrange(1, 12)
+        assert furthest([rng.randrange(1, 150) for _ in range(n)], [rng.random() ** 3 + 1e-4 for _ in range(n)]) < 1
+    assert [s for s, _ in mixing.schedule([2, 3, 0], [0.0, 1.0, 1.0])] == [1, 1, 1, 0, 0]
 
 
 def test_mix_of_odd_rows(spark, monkeypatch):

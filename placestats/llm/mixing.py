@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from placestats.llm.batches import quoted, without
 
-MOST_SOURCES = 500
 ROWS_PER_PART = 4_000
 SLOTS_AT_ONCE = 1 << 16
 #: Times this close to a whole slot are taken for it.
@@ -91,10 +90,7 @@ def mix(
     df = without(df, ["mix_slot", "mix_position"])
     name = F.coalesce(F.col(quoted(source)).cast("string"), F.lit(""))
     counts = df.groupBy(name.alias("source")).agg(F.count("*").alias("n"))
-    found = counts.limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group the small ones first")
-    total = sum(r["n"] for r in found)
+    total = df.count()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r["source"], r["n"]) for b in batches for r in b.to_pylist())

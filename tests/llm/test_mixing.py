@@ -54,3 +54,12 @@ def test_mix_of_odd_rows(spark, monkeypatch):
     ordered = mixing.in_mix_order(mixed).collect()
     assert [r.doc_id for r in ordered] == [r.doc_id for r in sorted(got, key=lambda r: r.mix_position)]
     assert mixing.in_mix_order(mixing.mix(df.limit(0))).collect() == []
+
+
+def test_mix_of_many_sources(spark):
+    df = spark.range(4000).selectExpr("id AS doc_id", "IF(id < 1000, 'big', concat('host', id % 1500)) AS source")
+    got = mixing.mix(df, block=2).collect()
+    assert sorted(r.doc_id for r in got) == list(range(4000))
+    assert len({r.mix_position for r in got}) == 4000
+    assert len({r.source for r in got}) == 1501
+    assert {r.mix_slot for r in got} == set(range(500 + 1500))

@@ -27,9 +27,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group stays."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each group stays, of those with the smallest id.
+
+    Ids may repeat or be null; a row without one stays only if its whole group
+    has none.
+    """
+    text = F.col("text")
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(text), F.xxhash64(text, F.lit("again")))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, "_key", words=4, distance=4)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_rows"))
+    kept = keyed.join(first, "_key")
+    # Rows with the same id and text share a key; only they need to be gathered.
+    again = kept.where("_rows > 1").dropDuplicates(["_key"])
+    return kept.where("_rows = 1").unionByName(again).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

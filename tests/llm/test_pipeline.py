@@ -25,3 +25,12 @@ def test_stages_keep_columns_and_clean_documents(spark, sf01):
             assert now == kept
         kept = now
     assert 0 < len(kept) < docs.count()
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    """The texts are made up for the test."""
+    a, b, c, d = (" ".join(f"{word}{i * i % 97}" for i in range(60)) for word in ("harbour", "window", "paper", "music"))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, d), (10, None), (None, ""), (11, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (None, b), (7, c), (7, d), (10, None)])

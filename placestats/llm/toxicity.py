@@ -17,6 +17,7 @@ for one that repeats it.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -48,6 +49,8 @@ REPEAT_SPAN = 300
 #: Log-likelihood that a term's tie to toxic texts must gain over chance; of
 #: a million candidates, fewer than one gets there by luck.
 EVIDENCE = 15.0
+#: Words are weighed in so many pieces, which bounds the memory of learning.
+PIECES = 16
 
 
 class Term(NamedTuple):
@@ -216,25 +219,35 @@ def learn(texts: pa.Array, toxic: np.ndarray, least: int = 5, weight: float = 3.
     doc, word = pairs // width, pairs % width
     in_toxic = np.bincount(word[toxic[doc]], minlength=len(distinct))
     in_clean = np.bincount(word[~toxic[doc]], minlength=len(distinct))
-    # Summed over words, counts may count a text twice, so they only rule terms out.
-    found: Counter = Counter()
-    for w in np.flatnonzero(in_toxic):
-        for k in candidates(distinct[w]):
-            found[k] += int(in_toxic[w])
-    names = [k for k, total in found.items() if total >= least]
-    number = {k: i for i, k in enumerate(names)}
-    term, doc, n = term_counts(doc, word, n, [[number[k] for k in candidates(w) if k in number] for w in distinct])
-    often = repeats(n, np.diff(offsets)[doc])
-    once, repeated = (
-        weigh(*(np.bincount(term[level & side], minlength=len(names)) for side in (toxic[doc], ~toxic[doc])), n_toxic, n_clean, weight)
-        for level in (~often, often)
-    )
-    repeated = np.maximum(once, repeated)
-    explains = toxic[doc] & (np.where(often, repeated[term], once[term]) >= weight)
-    docs_of: dict[int, set[int]] = defaultdict(set)
-    for k, d in zip(term[explains].tolist(), doc[explains].tolist(), strict=True):
-        docs_of[k].add(d)
-    left = {names[k]: d for k, d in docs_of.items() if len(d) >= least}
+    # Words that share a stem begin alike, so they fall into one piece.
+    piece = np.array([zlib.crc32(w[: STEM_LENGTHS[0]].encode()) % PIECES for w in distinct], np.int64)
+    left: dict[tuple[str, bool], set[int]] = {}
+    weights: dict[tuple[str, bool], tuple[float, float]] = {}
+    for p in range(PIECES):
+        here = piece == p
+        # Summed over words, counts may count a text twice, so they only rule terms out.
+        found: Counter = Counter()
+        for w in np.flatnonzero(here & (in_toxic > 0)):
+            for k in candidates(distinct[w]):
+                found[k] += int(in_toxic[w])
+        number = {k: i for i, k in enumerate(k for k, total in found.items() if total >= least)}
+        names = list(number)
+        of_word = [[number[k] for k in candidates(distinct[w]) if k in number] for w in np.flatnonzero(here)]
+        rows = here[word]
+        term, of, times = term_counts(doc[rows], (np.cumsum(here) - 1)[word[rows]], n[rows], of_word)
+        often = repeats(times, np.diff(offsets)[of])
+        once, repeated = (
+            weigh(*(np.bincount(term[level & side], minlength=len(names)) for side in (toxic[of], ~toxic[of])), n_toxic, n_clean, weight)
+            for level in (~often, often)
+        )
+        repeated = np.maximum(once, repeated)
+        explains = toxic[of] & (np.where(often, repeated[term], once[term]) > 0)
+        docs_of: dict[int, set[int]] = defaultdict(set)
+        for k, d in zip(term[explains].tolist(), of[explains].tolist(), strict=True):
+            docs_of[k].add(d)
+        for k, d in docs_of.items():
+            if len(d) >= least:
+                left[names[k]], weights[names[k]] = d, (float(once[k]), float(repeated[k]))
     need = dict.fromkeys(np.flatnonzero(toxic).tolist(), depth)
     terms = []
     while left:
@@ -244,7 +257,7 @@ def learn(texts: pa.Array, toxic: np.ndarray, least: int = 5, weight: float = 3.
             best = max(alike, key=lambda k: (len(k[0]), len(left[k]), k[0]))
         for d in left[best]:
             need[d] -= 1
-        terms.append(Term(*best, float(once[number[best]]), float(repeated[number[best]])))
+        terms.append(Term(*best, *weights[best]))
         done = {d for d, n in need.items() if n <= 0}
         apart = {k for k in left if not k[0].startswith(best[0]) and not best[0].startswith(k[0])}
         left = {k: rest for k in apart if len(rest := left[k] - done) >= least}

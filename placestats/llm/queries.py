@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placestats.llm import language_model, mixing, quality, rules, simhash, subwords, topk, toxicity, url_reputation, warc
-from placestats.llm.batches import labelled_sample
+from placestats.llm import infill, language_model, merges, mixing, quality, rules, simhash, subwords, topk, toxicity, url_reputation, vector_codes, warc
+from placestats.llm.batches import add_columns, labelled_sample
 from placestats.operators.common import new_shared_path
 from placestats.sources.tables import read_table
 
@@ -114,3 +116,41 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"), words=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as eight 4-bit codes, and what that loses for it and its label."""
+    coded, books = vector_codes.compress(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    summed = vector_codes.error_by_label(coded.drop("embedding"), "label")
+    return summed.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def infill_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document rearranged for infilling and put back again."""
+    made = infill.transform(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    back = infill.restored(F.col("infill"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("infill", 256).alias("output_sha256"),
+        F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def digests(texts: pa.Array) -> list[pa.Array]:
+        tokens = merges.tokens_of(texts, path)
+        ids, at = tokens.flatten().to_numpy().astype("<u4"), tokens.offsets.to_numpy()
+        of_ids = [hashlib.sha256(ids[a:b].tobytes()).hexdigest() for a, b in zip(at, at[1:], strict=False)]
+        of_text = [hashlib.sha256(t).hexdigest() for t in merges.text_of(tokens, path).cast(pa.binary()).to_pylist()]
+        return [tokens.value_lengths().cast(pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
+
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return add_columns(docs, "text", "n_tokens long, ids_sha256 string, decoded_sha256 string", digests).drop("text")

@@ -113,3 +113,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limits: dict, id_col: st
     drawn = labels.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003)
     rows = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").alias("text"))
     return rows.join(F.broadcast(drawn.select("id", "label")), "id").select("text", "label")
+
+
+def in_one_task(sample: DataFrame) -> DataFrame:
+    """A bounded sample of (text, label) as one ordered partition.
+
+    The exchange keeps the scan and the drawing of the sample spread over the
+    cluster.  The order makes what is learned the same in every run.
+    """
+    return sample.repartition(1).sortWithinPartitions("label", F.xxhash64("text"), "text")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from placestats.llm.batches import add_columns, encode, split_words, sums
+from placestats.llm.batches import add_columns, encode, in_one_task, split_words, sums
 
 FEATURES = 1 << 16
 NEW_RUN, SEEN_RUN = 0, 1
@@ -111,7 +111,7 @@ def train(sample: DataFrame) -> OrdinalModel:
                 [pa.array([model.weights.tobytes()]), pa.array([model.thresholds.tolist()])], names=["weights", "thresholds"]
             )
 
-    got = sample.coalesce(1).mapInArrow(run, "weights binary, thresholds array<double>").collect()
+    got = in_one_task(sample).mapInArrow(run, "weights binary, thresholds array<double>").collect()
     if not got:
         return OrdinalModel(np.zeros(FEATURES, np.float32), np.array([-60.0]))
     return OrdinalModel(np.frombuffer(got[0]["weights"], np.float32), np.array(got[0]["thresholds"]))

@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from placestats.llm.batches import add_columns, split_words
+from placestats.llm.batches import add_columns, in_one_task, split_words
 
 #: Marks taken off both ends of a word before it is looked up.
 MARKS = ".,;:!?()[]{}<>*_~#&%$|/\\-\"'`«»“”„‘’…"
@@ -284,7 +284,7 @@ def train(sample: DataFrame) -> Lexicon:
                 [{"bias": lexicon.bias, **t._asdict()} for t in lexicon.terms or [Term("", False, 0.0, 0.0)]]
             ).select(["bias", *Term._fields])
 
-    got = sample.coalesce(1).mapInArrow(run, "bias double, text string, stem boolean, once double, repeated double, misspelt double").collect()
+    got = in_one_task(sample).mapInArrow(run, "bias double, text string, stem boolean, once double, repeated double, misspelt double").collect()
     return Lexicon([Term(*r[1:]) for r in got if r["text"]], got[0]["bias"] if got else -5.0)
 
 

@@ -13,6 +13,13 @@ Containment
     its rings says inside (so holes are outside whichever way rings wind), and
     the point lies on none of its edges.  The crossing test is written with a
     cross product, so nothing is divided and no tolerance is needed.
+
+Clipping
+    ``clipped`` cuts a zone's parts down to a rectangle.  Edges that a point in
+    the rectangle may lie near are kept as they are.  Of edges wholly to the
+    right only the heights matter at which the number of crossings turns from
+    even to odd, and where edges follow each other those cancel out.  So the
+    test of a point in the rectangle gives what the whole polygon gives.
 """
 
 from __future__ import annotations
@@ -22,6 +29,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placestats.functions.text import bind
+
 # EPSG:2263 parameters: standard parallels 41 deg 02 min and 40 deg 40 min N,
 # latitude of origin 40 deg 10 min N, central meridian 74 deg W, false easting
 # 300,000 m, false northing 0; GRS80 semi-major axis and inverse flattening;
@@ -184,3 +193,78 @@ def zone_contains(parts: Column, x: Column, y: Column) -> Column:
     # The point is bound once so its (projected) coordinates are not
     # recomputed for every edge.
     return F.get(F.transform(F.array(F.struct(x.alias("x"), y.alias("y"))), test), 0)
+
+
+def _left_of(e, x: Column, y: Column) -> Column:
+    """1 when the point is left of the edge's line, -1 when right, else 0."""
+    cross = (e["x2"] - e["x1"]) * (y - e["y1"]) - (x - e["x1"]) * (e["y2"] - e["y1"])
+    return F.signum(cross) * F.signum(e["y2"] - e["y1"])
+
+
+def _odd_times(values: Column) -> Column:
+    """The values that occur an odd number of times, in order."""
+    return F.aggregate(
+        F.array_sort(values),
+        F.array().cast("array<double>"),
+        lambda kept, v: F.when(F.get(kept, F.size(kept) - 1) == v, F.slice(kept, 1, F.size(kept) - 1)).otherwise(F.array_append(kept, v)),
+    )
+
+
+def clipped(parts: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+    """What of a zone's parts (made by ``with_part_boxes``) matters to points
+    well within a rectangle: array<struct<box, edges, odd, turns>>.
+
+    A part that covers the rectangle has no edges there, and one that is
+    elsewhere is left out.  ``odd`` tells whether edges to the right are
+    crossed an odd number of times from the rectangle's top, and ``turns`` are
+    the heights below which that changes.
+    """
+
+    def piece(p, r):
+        def place(e):
+            """1 for edges to the right of the rectangle, -1 for those that
+            no point in it can cross or touch, 0 for the others."""
+            corners = [_left_of(e, r[x], r[y]) for x in ("x0", "x1") for y in ("y0", "y1")]
+            return (
+                F.when((F.greatest(e["y1"], e["y2"]) < r["y0"]) | (F.least(e["y1"], e["y2"]) > r["y1"]), -1)
+                .when(F.greatest(e["x1"], e["x2"]) < r["x0"], -1)
+                .when(F.least(e["x1"], e["x2"]) > r["x1"], 1)
+                .when(F.least(*corners) == 1, 1)
+                .when(F.greatest(*corners) == -1, -1)
+                .otherwise(0)
+            )
+
+        def made(placed):
+            at_right = F.filter(placed, lambda q: q["place"] == 1)
+            heights = F.flatten(F.transform(at_right, lambda q: F.array(q["e"]["y1"], q["e"]["y2"])))
+            edges = F.transform(F.filter(placed, lambda q: q["place"] == 0), lambda q: q["e"])
+            return F.struct(
+                F.when(F.size(edges) > 0, F.struct(p["minx"], p["miny"], p["maxx"], p["maxy"])).alias("box"),
+                edges.alias("edges"),
+                bind(heights, lambda h: F.size(F.filter(h, lambda v: v > r["y1"])) % 2 == 1).alias("odd"),
+                _odd_times(F.filter(heights, lambda v: v.between(r["y0"], r["y1"]))).alias("turns"),
+            )
+
+        return bind(F.transform(p["edges"], lambda e: F.struct(e.alias("e"), place(e).alias("place"))), made)
+
+    rectangle = F.struct(x0.alias("x0"), y0.alias("y0"), x1.alias("x1"), y1.alias("y1"))
+    pieces = bind(rectangle, lambda r: F.transform(parts, lambda p: piece(p, r)))
+    return F.filter(pieces, lambda c: c["odd"] | (F.size(c["edges"]) > 0) | (F.size(c["turns"]) > 0))
+
+
+def clipped_contains(pieces: Column, x: Column, y: Column) -> Column:
+    """``zone_contains`` for a point in the rectangle that ``pieces`` were cut to."""
+
+    def test(pt):
+        px, py = pt["x"], pt["y"]
+
+        def inside(c):
+            box = c["box"]
+            in_box = box.isNull() | (px.between(box["minx"], box["maxx"]) & py.between(box["miny"], box["maxy"]))
+            on_edge = F.exists(c["edges"], lambda e: _on_edge(e, px, py))
+            crossings = F.size(F.filter(c["edges"], lambda e: _crosses(e, px, py))) + F.size(F.filter(c["turns"], lambda v: v > py))
+            return in_box & ~on_edge & ((crossings % 2 == 1) != c["odd"])
+
+        return F.exists(pieces, inside)
+
+    return bind(F.struct(x.alias("x"), y.alias("y")), test)

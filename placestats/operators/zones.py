@@ -6,10 +6,14 @@ exact test:
 1. every zone gets a bounding box and a *level*: the coarsest grid on which
    its box spans at most ``CELLS_PER_SIDE`` cells per axis, the finest grid
    having cells the size of the median zone;
-2. each zone is listed once per grid cell its box touches, at its level;
+2. each zone is listed once per grid cell it touches, at its level, with its
+   polygon clipped to the cell: a cell wholly inside needs only the zone's
+   id, another one the edges that pass through it;
 3. each point computes its one cell on every level in use, and is
    equi-joined with the zone cells on (level, cell);
-4. candidates pass the box test, then the exact even-odd containment test.
+4. candidates pass the exact even-odd containment test.
+
+``box_candidates`` uses the same grid for the cheap box test alone.
 
 A point lies in exactly one cell per level and a zone sits on exactly one
 level, so no (point, zone) pair appears twice, and no zone is capped: a huge
@@ -28,13 +32,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placestats.functions.geo import part_edges, with_part_boxes, zone_contains
+from placestats.functions.geo import clipped, clipped_contains, part_edges, with_part_boxes
 from placestats.operators import common
 
 CELLS_PER_SIDE = 8
-# The zone-cell table is broadcast up to this size; a zone counts once per cell.
+# The zone-cell table is broadcast up to this size.
 MAX_BROADCAST_BYTES = 64 << 20
-BYTES_PER_ZONE, BYTES_PER_EDGE = 100, 40
+BYTES_PER_ZONE, BYTES_PER_EDGE = 100, 50
+# How far beyond a cell its clipped polygons are exact, as a share of the cell
+# and of the coordinates, so that rounding never matters.
+MARGIN, ROUNDING = 1e-6, 1e-12
 
 
 def prepare_zones(zones: DataFrame, projected: bool = True) -> DataFrame:
@@ -68,9 +75,9 @@ def zone_bounds(zones: DataFrame) -> DataFrame:
     )
 
 
-def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, bool]:
-    """Base cell size, the levels in use, the zone-cell table and whether it is
-    small enough to broadcast; its size follows from the boxes and edges."""
+def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, int, int]:
+    """Base cell size, the levels in use, the zone-cell table, its number of
+    rows, and the edges that it has as long as every cell holds whole polygons."""
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     base = boxed.select(F.percentile_approx(extent, 0.5)).first()[0]
     if base is None or not base > 0 or not math.isfinite(base):
@@ -90,18 +97,43 @@ def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, bool]:
     per_zone = (F.col("_x1") - F.col("_x0") + 1) * (F.col("_y1") - F.col("_y0") + 1)
     edges = F.aggregate("parts", F.lit(0), lambda n, p: n + F.size(p["edges"])) if "parts" in boxed.columns else F.lit(0)
     stats = leveled.agg(
-        F.array_sort(F.collect_set("level")).alias("levels"),
-        F.sum(per_zone).alias("n"),
-        F.sum(per_zone * (BYTES_PER_ZONE + BYTES_PER_EDGE * edges)).alias("bytes"),
+        F.array_sort(F.collect_set("level")).alias("levels"), F.sum(per_zone).alias("n"), F.sum(per_zone * edges).alias("edges")
     ).first()
-    levels = list(stats["levels"] or [])
-    small = (stats["n"] or 0) <= common.MAX_BROADCAST_ROWS and (stats["bytes"] or 0) <= MAX_BROADCAST_BYTES
     cells = (
         leveled.withColumn("cx", F.explode(F.sequence("_x0", "_x1")))
         .withColumn("cy", F.explode(F.sequence("_y0", "_y1")))
-        .drop("cell", "_x0", "_x1", "_y0", "_y1")
+        .drop("_x0", "_x1", "_y0", "_y1")
     )
-    return base, levels, cells, small
+    return base, list(stats["levels"] or []), cells, stats["n"] or 0, stats["edges"] or 0
+
+
+def clip_to_cells(cells: DataFrame) -> DataFrame:
+    """(level, cx, cy, zone_id, pieces) from a zone-cell table whose zones
+    carry their parts; cells that a zone's box touches but not the zone
+    itself are left out."""
+    size = F.col("cell")
+    far = F.abs("minx") + F.abs("maxx") + F.abs("miny") + F.abs("maxy")
+    margin = size * MARGIN + far * ROUNDING
+    corners = [F.col("cx") * size - margin, F.col("cy") * size - margin, (F.col("cx") + 1) * size + margin, (F.col("cy") + 1) * size + margin]
+    pieces = clipped(F.col("parts"), *corners)
+    return cells.select("level", "cx", "cy", "zone_id", F.explode(F.array(pieces)).alias("pieces")).where(F.size("pieces") > 0)
+
+
+def _broadcastable(rows: int, edges: int) -> bool:
+    return rows <= common.MAX_BROADCAST_ROWS and rows * BYTES_PER_ZONE + edges * BYTES_PER_EDGE <= MAX_BROADCAST_BYTES
+
+
+def zone_index(zones: DataFrame) -> tuple[float, list[int], DataFrame, bool]:
+    """Base cell size, levels in use, clipped zone cells and whether they are
+    small enough to broadcast.  The clipped edges are counted only if the
+    whole polygons would be too many."""
+    base, levels, cells, n, edges = _grid(zones.select("zone_id", "parts", "minx", "miny", "maxx", "maxy"))
+    index = clip_to_cells(cells)
+    if _broadcastable(n, edges):
+        return base, levels, index, True
+    clipped_edges = F.aggregate("pieces", F.lit(0), lambda n, p: n + F.size(p["edges"]) + F.size(p["turns"]))
+    size = index.agg(F.count(F.lit(1)).alias("n"), F.sum(clipped_edges).alias("edges")).first()
+    return base, levels, index, _broadcastable(size["n"], size["edges"] or 0)
 
 
 def _point_cells(x: Column, y: Column, base: float, levels: list[int]) -> Column:
@@ -119,40 +151,31 @@ def _point_cells(x: Column, y: Column, base: float, levels: list[int]) -> Column
     )
 
 
+def _at_cells(points: DataFrame, cells: DataFrame, base: float, levels: list[int], small: bool, x: str, y: str) -> DataFrame:
+    """Points joined with the zones listed at their cells."""
+    pc = points.select("*", _point_cells(F.col(x), F.col(y), base, levels).alias("_pc"))
+    zc = F.broadcast(cells) if small else cells
+    return pc.join(zc, (F.col("_pc.level") == zc["level"]) & (F.col("_pc.cx") == zc["cx"]) & (F.col("_pc.cy") == zc["cy"]))
+
+
 def box_candidates(points: DataFrame, boxed: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Points joined with every zone whose box covers them, edges included.
 
     ``boxed`` needs zone_id, minx, miny, maxx, maxy (plus any payload);
     the result keeps all point columns and all zone columns.
     """
-    base, levels, cells, small = _grid(boxed)
-    zone_cols = [c for c in cells.columns if c not in ("level", "cx", "cy")]
-    pc = points.select("*", _point_cells(F.col(x), F.col(y), base, levels).alias("_pc")).select(
-        *points.columns,
-        F.col("_pc.level").alias("_level"),
-        F.col("_pc.cx").alias("_cx"),
-        F.col("_pc.cy").alias("_cy"),
-    )
-    zc = F.broadcast(cells) if small else cells
-    joined = pc.join(
-        zc,
-        (pc["_level"] == zc["level"]) & (pc["_cx"] == zc["cx"]) & (pc["_cy"] == zc["cy"]),
-        "inner",
-    )
-    inside_box = (
-        (F.col(x) >= F.col("minx"))
-        & (F.col(x) <= F.col("maxx"))
-        & (F.col(y) >= F.col("miny"))
-        & (F.col(y) <= F.col("maxy"))
-    )
-    return joined.where(inside_box).select(*points.columns, *zone_cols)
+    base, levels, cells, n, _ = _grid(boxed)
+    joined = _at_cells(points, cells, base, levels, n <= common.MAX_BROADCAST_ROWS, x, y)
+    inside_box = F.col(x).between(F.col("minx"), F.col("maxx")) & F.col(y).between(F.col("miny"), F.col("maxy"))
+    return joined.where(inside_box).select(*points.columns, *boxed.columns)
 
 
 def containing_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """(point columns, zone_id) for every zone that strictly contains the
     point; ``zones`` as made by ``prepare_zones``."""
-    cand = box_candidates(points, zones.select("zone_id", "parts", "minx", "miny", "maxx", "maxy"), x, y)
-    return cand.where(zone_contains(F.col("parts"), F.col(x), F.col(y))).select(*points.columns, "zone_id")
+    base, levels, index, small = zone_index(zones)
+    joined = _at_cells(points, index, base, levels, small, x, y)
+    return joined.where(clipped_contains(F.col("pieces"), F.col(x), F.col(y))).select(*points.columns, "zone_id")
 
 
 def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y") -> DataFrame:
@@ -164,21 +187,16 @@ def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str =
     zone layer is too large to broadcast.  Returns the points' columns except
     x and y, and ``zone_id``.
     """
-    base, levels, cells, small = _grid(zones.select("zone_id", "parts", "minx", "miny", "maxx", "maxy"))
+    base, levels, index, small = zone_index(zones)
     out = points.withColumn("zone_id", F.lit(None).cast("string"))
     smallest = pick == "first"
     for level in levels:
-        zone = F.struct("zone_id", "parts", "minx", "miny", "maxx", "maxy")
-        here = cells.where(F.col("level") == level).groupBy("cx", "cy").agg(F.collect_list(zone).alias("_zones"))
+        here = index.where(F.col("level") == level).groupBy("cx", "cy").agg(F.collect_list(F.struct("zone_id", "pieces")).alias("_zones"))
         size = F.lit(base * 2.0**level)
         out = out.withColumn("cx", F.floor(F.col(x) / size)).withColumn("cy", F.floor(F.col(y) / size))
         out = out.join(F.broadcast(here) if small else here, ["cx", "cy"], "left")
-
-        def holds(z: Column) -> Column:
-            in_box = F.col(x).between(z["minx"], z["maxx"]) & F.col(y).between(z["miny"], z["maxy"])
-            return F.when(in_box, zone_contains(z["parts"], F.col(x), F.col(y))).otherwise(F.lit(False))
-
-        ids = F.transform(F.filter("_zones", holds), lambda z: z["zone_id"])
+        inside = F.filter("_zones", lambda z: clipped_contains(z["pieces"], F.col(x), F.col(y)))
+        ids = F.transform(inside, lambda z: z["zone_id"])
         best = F.least("zone_id", F.array_min(ids)) if smallest else F.greatest("zone_id", F.array_max(ids))
         out = out.withColumn("zone_id", best).drop("_zones", "cx", "cy")
     return out.where(F.col("zone_id").isNotNull()).drop(x, y)

@@ -104,3 +104,14 @@ def phrase_structs(toks: Column, max_n: int = MAX_PHRASE_TOKENS, whole_text: boo
         )
 
     return bind(toks, build)
+
+
+def quoted(value) -> Column:
+    """The text in quotes as Python writes it: double quotes if it holds
+    single ones alone, with what would end the quotes or the line escaped."""
+    text = F.col(value) if isinstance(value, str) else value
+    for raw, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t"), ("\0", "\\x00")):
+        text = F.replace(text, F.lit(raw), F.lit(escaped))
+    single = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'"))
+    double = F.contains(text, F.lit("'")) & ~F.contains(text, F.lit('"'))
+    return F.when(double, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(single)

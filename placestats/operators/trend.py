@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placestats.functions.address import TREND_YEARS, linear_slope
+from placestats.functions.text import quoted
 
 
 def count_by_segment_year(matches: DataFrame, weight: str | None = "n") -> DataFrame:
@@ -80,9 +81,9 @@ def trend_lines(trend: DataFrame, years=TREND_YEARS) -> DataFrame:
     return trend.select(
         "segment_id",
         F.concat(
-            F.lit("('"),
-            F.col("segment_id"),
-            F.lit("', "),
+            F.lit("("),
+            quoted("segment_id"),
+            F.lit(", "),
             F.concat_ws(", ", *counts),
             F.lit(", "),
             slope_text,

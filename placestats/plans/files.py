@@ -24,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placestats.functions.text import quoted
 from placestats.operators.common import new_shared_path, spread
 from placestats.operators.posts import distinct_posts, parse_posts, post_rejects
 from placestats.operators.tickets import latest_tickets
 from placestats.operators.trend import trend_lines
 from placestats.operators.words import rarest_words, top_words, word_frequency, word_votes
-from placestats.plans import words, zones as zone_jobs
+from placestats.plans import segments, words, zones as zone_jobs
 from placestats.plans.segments import trend_report
 from placestats.plans.zones import phrase_posts, term_posts, zone_rate
 from placestats.sources.files import (
@@ -47,20 +48,16 @@ from placestats.operators.terms import substring_flag, term_list
 from placestats.sources.versions import read_current, versions, write_version
 
 
-def _quoted(c: str) -> F.Column:
-    return F.concat(F.lit("'"), F.col(c), F.lit("'"))
-
-
 def rate_lines(rates: DataFrame) -> DataFrame:
     """``line`` such as ``('10', 0.5)``, by zone_id."""
     rate = F.coalesce(F.col("rate").cast("string"), F.lit("None"))
-    line = F.concat(F.lit("("), _quoted("zone_id"), F.lit(", "), rate, F.lit(")"))
+    line = F.concat(F.lit("("), quoted("zone_id"), F.lit(", "), rate, F.lit(")"))
     return rates.select("zone_id", line.alias("line")).orderBy("zone_id")
 
 
 def word_lines(top: DataFrame) -> DataFrame:
     """``line`` such as ``('word', 7)``, by votes and then word."""
-    line = F.concat(F.lit("("), _quoted("word"), F.lit(", "), F.col("votes").cast("string"), F.lit(")"))
+    line = F.concat(F.lit("("), quoted("word"), F.lit(", "), F.col("votes").cast("string"), F.lit(")"))
     return top.select(line.alias("line"), "votes", "word").orderBy(F.desc("votes"), "word")
 
 
@@ -171,3 +168,19 @@ def store_top_rare_words(spark: SparkSession, folder: str) -> DataFrame:
     top = store_table(words.top_rare_words(spark, folder), f"{path}/table")
     write_text_lines(word_lines(top), f"{path}/lines")
     return top.orderBy(F.desc("votes"), "word")
+
+
+def store_segment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment trend as a table, and from it one text line per segment."""
+    path = new_shared_path(spark, "segment-trend")
+    trend = store_table(segments.segment_trend(spark, folder), f"{path}/table")
+    write_text_lines(trend_lines(trend).orderBy("segment_id"), f"{path}/lines")
+    return trend.orderBy("segment_id")
+
+
+def store_segment_trend_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment trend as text files, one line per segment in segment_id order."""
+    path = new_shared_path(spark, "segment-trend-lines")
+    trend = store_table(trend_lines(segments.segment_trend(spark, folder)), f"{path}/table")
+    write_text_lines(trend.orderBy("segment_id"), f"{path}/lines")
+    return trend.orderBy("segment_id").select("line")

@@ -103,3 +103,14 @@ def test_stored_lines_hold_every_value_in_order(spark, sf01, scratch, monkeypatc
         rows = [tuple(r) for r in job(spark, sf01).collect()]
         parts = sorted(glob.glob(f"{scratch}/{name}/lines/part-*"))
         assert [ast.literal_eval(line) for p in parts for line in open(p, encoding="utf-8")] == rows
+
+
+def test_text_lines_read_back(spark, scratch):
+    words_in = ["plain", "don't", 'say "x"', """both ' and " """, "back\\slash'", "\\", "two\nlines\r\t", "nul\0", "é\x1f", ""]
+    rows = spark.createDataFrame([(w, i) for i, w in enumerate(words_in)], "word string, votes long")
+    files.write_text_lines(files.word_lines(rows), f"{scratch}/lines")
+    with_breaks = spark.read.option("lineSep", "\n").text(f"{scratch}/lines").collect()
+    assert sorted((ast.literal_eval(r.value) for r in with_breaks), key=lambda t: t[1]) == [(w, i) for i, w in enumerate(words_in)]
+    usual = [w for w in words_in if w.isprintable()]
+    lines = files.word_lines(rows).collect()
+    assert {r.line for r in lines} >= {repr((w, words_in.index(w))) for w in usual}

@@ -30,7 +30,7 @@ def split_post_lines(lines: DataFrame, repair: bool = True, sep: str = "|") -> D
 
 def parse_posts(lines: DataFrame, repair: bool = True, sep: str = "|") -> DataFrame:
     """Records of at least seven fields: line_id, source_file, post_id, lat,
-    lon, posted, text -- all strings exactly as parsed."""
+    lon, posted, user, text -- all strings exactly as parsed."""
     f = F.col("fields")
     return (
         split_post_lines(lines, repair, sep)
@@ -43,20 +43,23 @@ def parse_posts(lines: DataFrame, repair: bool = True, sep: str = "|") -> DataFr
             F.get(f, 1).alias("lat"),
             F.get(f, 2).alias("lon"),
             F.get(f, 3).alias("posted"),
+            F.get(f, 4).alias("user"),
             F.get(f, 6).alias("text"),
         )
     )
 
 
-def with_point(posts: DataFrame) -> DataFrame:
+def with_point(posts: DataFrame, all_posts: bool = False) -> DataFrame:
     """Posts with usable coordinates, adding lon_d, lat_d (degrees) and the
-    projected x, y (EPSG:2263, US feet)."""
+    projected x, y (EPSG:2263, US feet).  With ``all_posts``, posts without
+    them stay too and have no x and y."""
     lat = parse_coordinate("lat", -90.0, 90.0)
     lon = parse_coordinate("lon", -180.0, 180.0)
+    usable = F.col("lat_d").isNotNull() & F.col("lon_d").isNotNull()
     return (
         posts.withColumn("lat_d", lat)
         .withColumn("lon_d", lon)
-        .where(F.col("lat_d").isNotNull() & F.col("lon_d").isNotNull())
+        .where(F.lit(True) if all_posts else usable)
         .withColumn("x", project_x("lon_d", "lat_d"))
         .withColumn("y", project_y("lon_d", "lat_d"))
     )

@@ -179,13 +179,19 @@ def containing_zones(points: DataFrame, zones: DataFrame, x: str = "x", y: str =
 
 
 def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y") -> DataFrame:
-    """Each point with one containing zone: the lowest zone_id (``first``) or
-    the highest (``last``) in string order.  Points in no zone are dropped.
+    """Points that lie in a zone, with that zone as chosen by ``with_zone``;
+    without x and y."""
+    return with_zone(points, zones, pick, x, y).where(F.col("zone_id").isNotNull()).drop(x, y)
+
+
+def with_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str = "x", y: str = "y") -> DataFrame:
+    """All points with ``zone_id``, the lowest (``first``) or the highest
+    (``last``) id in string order of the zones that strictly contain them.
+    Points in no zone, and those without coordinates, get none.
 
     The zones of a cell are one array, looked up once on every grid level, and
     the choice is made inside the row.  So points are shuffled only when the
-    zone layer is too large to broadcast.  Returns the points' columns except
-    x and y, and ``zone_id``.
+    zone layer is too large to broadcast.
     """
     base, levels, index, small = zone_index(zones)
     out = points.withColumn("zone_id", F.lit(None).cast("string"))
@@ -199,7 +205,7 @@ def pick_zone(points: DataFrame, zones: DataFrame, pick: str = "first", x: str =
         ids = F.transform(inside, lambda z: z["zone_id"])
         best = F.least("zone_id", F.array_min(ids)) if smallest else F.greatest("zone_id", F.array_max(ids))
         out = out.withColumn("zone_id", best).drop("_zones", "cx", "cy")
-    return out.where(F.col("zone_id").isNotNull()).drop(x, y)
+    return out
 
 
 def rate_per_zone(counts: DataFrame, zones: DataFrame, n: str = "posts") -> DataFrame:

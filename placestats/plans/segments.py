@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from placestats.functions.address import TREND_YEARS, linear_slope
 from placestats.operators.address_join import address_counts, decimal_probe, range_join
+from placestats.operators.change_points import change_points
+from placestats.operators.rewrites import standard_forms, word_rewrites
 from placestats.operators.segments import (
     first_match_rows,
     segment_intervals as _segment_intervals,
@@ -406,3 +408,42 @@ def street_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("borough", F.col("typed").alias("street"), F.col("street").alias("name"), "distance")
         .agg(F.sum("n").alias("tickets"), F.coalesce(F.sum("recovered"), F.lit(0)).alias("recovered"))
     )
+
+
+def street_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """For streets of tickets that fit no interval, the standard form of the
+    name, those tickets, and how many fit once names are compared in it.
+
+    Tickets are counted per address first, and only distinct names are
+    rewritten.
+    """
+    t, s, c = _inputs(spark, folder)
+    lost = address_match_multiplicity(t, s, c).where("m = 0").select(*ADDRESS, "n")
+    lost = store_table(lost, new_shared_path(spark, "unmatched-addresses"))
+    intervals = _segment_intervals(s).select("borough", "name", "side", "low", "high").distinct()
+    names = lost.select(F.col("street").alias("name")).union(intervals.select("name"))
+    forms = broadcast_if_small(store_table(standard_forms(names, word_rewrites(s)), new_shared_path(spark, "street-forms")))
+    typed = lost.withColumnRenamed("street", "name").join(forms, "name").withColumnsRenamed({"name": "typed", "standard": "street"})
+    standard = intervals.join(forms, "name").drop("name").withColumnRenamed("standard", "name").distinct()
+    keys = ["borough", "typed", "street"]
+    fitting = range_join(typed, standard).groupBy(*keys, "side", "house_key").agg(F.max("n").alias("n"))
+    recovered = fitting.groupBy(*keys).agg(F.sum("n").alias("recovered"))
+    tickets = typed.groupBy(*keys).agg(F.sum("n").alias("tickets"))
+    return recovered.join(tickets, keys).select("borough", F.col("typed").alias("street"), F.col("street").alias("standard"), "tickets", "recovered")
+
+
+def segment_change_points(spark: SparkSession, folder: str, years=TREND_YEARS) -> DataFrame:
+    """Months in which a segment's matches shifted to another level, with the
+    mean matches per month before and after: (segment_id, month, before, after).
+    """
+    t, s, c = _inputs(spark, folder)
+    month = F.regexp_extract("issue_date", "^([0-9]{1,2})/", 1).try_cast("int")
+    dated = _clean_tickets(t, c, years).withColumn("month", month).where("month BETWEEN 1 AND 12")
+    at = (F.col("year") - years[0]) * 12 + F.col("month") - 1
+    matches = range_join(address_counts(dated.withColumn("at", at), "at"), _segment_intervals(s))
+    monthly = matches.groupBy("segment_id", "at").agg(F.sum("n").alias("n"))
+    by_month = monthly.groupBy("segment_id").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("by_month"))
+    all_months = F.sequence(F.lit(0), F.lit(12 * len(years) - 1))
+    series = by_month.select("segment_id", F.transform(all_months, lambda i: F.coalesce(F.try_element_at("by_month", i), F.lit(0))).alias("counts"))
+    first = F.make_date(F.lit(years[0]), F.lit(1), F.lit(1))
+    return change_points(series, "segment_id").select("segment_id", F.add_months(first, F.col("at")).alias("month"), "before", "after")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placestats.operators.phrases import frequent_phrases as _frequent_phrases
 from placestats.operators.posts import parse_posts, with_point
 from placestats.operators.terms import substring_flag, term_list
 from placestats.operators.words import (
@@ -93,3 +94,12 @@ def watch_term_candidates(spark: SparkSession, folder: str) -> DataFrame:
     term_words = terms.select(F.explode(tokens("term", ",")).alias("word")).distinct()
     new = found.join(broadcast_if_small(term_words), "word", "left_anti").withColumn("line_id", F.col("word"))
     return substring_flag(new, terms, text="word").where("NOT hit").select("word", "matching", "other", "score")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of two to seven words that recur in posts with a watch term and are
+    rarer in all others, without those that contain a term."""
+    terms = term_list(read_table(spark, folder, "watch_terms"))
+    posts = parse_posts(spread(read_table(spark, folder, "post_lines"))).select("line_id", "text")
+    found = _frequent_phrases(substring_flag(posts, terms)).withColumn("line_id", F.col("phrase"))
+    return substring_flag(found, terms, text="phrase").where("NOT hit").select("phrase", "matching", "other", "lift")

@@ -36,6 +36,7 @@ from placestats.operators.zones import (
     pick_zone,
     prepare_zones,
     rate_per_zone,
+    with_zone,
     zone_bounds as _zone_bounds,
     zone_neighbours,
 )
@@ -284,3 +285,21 @@ def zone_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     rate = F.coalesce("posts", F.lit(0)) / F.col("population")
     rates = lived_in.select("zone_id", "population").join(counts, "zone_id", "left").select("zone_id", rate.alias("rate"))
     return hotspots(rates, zone_neighbours(lived_in))
+
+
+def home_zone_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents who mention a watch term, per zone: (zone_id, users, matching,
+    rate).  A user lives in the zone that holds most of their posts, the
+    lowest of equals; users without a placed post are left out.
+
+    Posts are counted per user and zone in every task first, so a user with
+    very many posts is a few rows.
+    """
+    posts = parse_posts(_lines(spark, folder)).where("user != ''")
+    flagged = with_point(substring_flag(posts, term_list(_terms(spark, folder))), all_posts=True)
+    placed = with_zone(flagged.select("user", "hit", "x", "y"), prepare_zones(_zones(spark, folder)))
+    counts = placed.groupBy("user", "zone_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("hit").alias("hit"))
+    most = F.min(F.when(F.col("zone_id").isNotNull(), F.struct((-F.col("n")).alias("n"), "zone_id")))
+    users = counts.groupBy("user").agg(most["zone_id"].alias("zone_id"), F.bool_or("hit").alias("hit")).where("zone_id IS NOT NULL")
+    homes = users.groupBy("zone_id").agg(F.count(F.lit(1)).alias("users"), F.count_if("hit").alias("matching"))
+    return rate_per_zone(homes, _zones(spark, folder), "matching").select("zone_id", "users", "matching", "rate")

@@ -46,7 +46,7 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _start(writer, checkpoint: str, until_done: bool):
+def start(writer, checkpoint: str, until_done: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -81,7 +81,7 @@ def segment_trend_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(pivot_trend(batch, ids, TREND_YEARS), output, batch_id)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
+    return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
 
 
 def word_frequency_stream(
@@ -102,7 +102,7 @@ def word_frequency_stream(
         matching = substring_flag(posts, term_list(terms)).where("hit").drop("hit")
         write_version(add_totals(word_frequency(matching), output, batch_id), output, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(publish), checkpoint, until_done)
+    return start(stream.writeStream.foreachBatch(publish), checkpoint, until_done)
 
 
 def add_totals(counts: DataFrame, totals: str, batch_id: int) -> DataFrame:
@@ -143,7 +143,7 @@ def zone_term_rate_stream(
         current = spark.read.parquet(write_version(add_totals(counts, totals, batch_id), totals, batch_id))
         write_version(rate_per_zone(current, zones).select("zone_id", "rate"), output, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(publish), f"{checkpoint.rstrip('/')}/offsets", until_done)
+    return start(stream.writeStream.foreachBatch(publish), f"{checkpoint.rstrip('/')}/offsets", until_done)
 
 
 def daily_ticket_counts_watermarked(
@@ -177,4 +177,4 @@ def daily_ticket_counts_watermarked(
         .select(F.to_date(F.col("w.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("issue_day"), "n")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output)
-    return _start(writer, checkpoint, until_done)
+    return start(writer, checkpoint, until_done)

@@ -12,11 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from placestats.operators import terms
-from placestats.operators.tickets import clean_tickets, ticket_days
+from placestats.operators.tickets import TICKET_COLUMNS, clean_tickets, latest_tickets, ticket_days
 from placestats.plans import segments, words, zones
 from placestats.sources.tables import read_table
 from placestats.sources.versions import read_current
-from placestats.streaming import jobs
+from placestats.streaming import corrections, jobs
 from tests.oracle import rows_of_spark
 
 
@@ -152,3 +152,35 @@ def _compare_with_replay(spark, sf01, scratch):
         for i in range(1, 5)
     ]
     assert streamed == _replay_watermark(batches, 30)
+
+
+def test_corrections_are_paired_whatever_the_batches(spark, sf001, scratch):
+    """Rows of one moment are made to fall into different batches."""
+    tickets = read_table(spark, sf001, "tickets")
+    some = tickets.orderBy("summons_number").limit(60)
+    changes = [("violation_code", "violation_code + 1", 5), ("plate_id", "'NEW'", 9), ("street_name", "NULL", 9), ("violation_code", "1", 9), ("source_file", "'a'", 20)]
+    for column, value, days in changes:
+        later = some.withColumn(column, F.expr(value).cast(some.schema[column].dataType))
+        tickets = tickets.unionByName(later.withColumn("received_at", F.expr(f"received_at + INTERVAL {days} DAYS")))
+    tickets.write.parquet(f"{scratch}/all")
+    tickets = spark.read.parquet(f"{scratch}/all")
+    _stage(tickets, "received_at", f"{scratch}/whole", 5)
+    for i in range(1, 6):  # a restart before each file
+        spark.read.parquet(f"{scratch}/whole/chunk={i:03d}").coalesce(1).write.parquet(f"{scratch}/in/chunk={i:03d}")
+        corrections.late_corrections_stream(spark, f"{scratch}/in/*", tickets.schema, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    got = {(r.summons_number, r.corrected_at): tuple(r)[2:] for r in corrections.corrections(spark, f"{scratch}/out").collect()}
+
+    moments = tickets.select("received_at").distinct().collect()
+    assert len(moments) < tickets.count()
+    # The version of each moment, found by the rule of the current-ticket table.
+    by_moment = tickets.withColumn("_n", F.col("summons_number")).withColumn("summons_number", F.xxhash64("_n", "received_at"))
+    kept = latest_tickets(by_moment.drop("_n")).join(by_moment.select("summons_number", "_n").distinct(), "summons_number").collect()
+    want, last = {}, {}
+    compared = [c for c in TICKET_COLUMNS if c not in ("summons_number", "received_at", "source_file")]
+    for r in sorted(kept, key=lambda r: (r["_n"], r.received_at)):
+        before = last.get(r["_n"])
+        changed = [c for c in compared if before and before[c] != r[c]]
+        if changed:
+            want[r["_n"], r.received_at] = (before.received_at, changed, before.violation_code, r.violation_code)
+        last[r["_n"]] = r
+    assert got == want and len(want) > 100

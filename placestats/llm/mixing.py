@@ -81,8 +81,9 @@ def mix(
     """Add ``mix_slot`` (the slot of the row's block) and ``mix_position``
     (the row's place in the mix, with gaps after blocks that are not full).
 
-    ``weights`` gives the target weight of every source; without it a source
-    of n rows weighs ``n ** power``, so 0.5 evens out large and small ones.
+    ``weights`` gives the sources' target weights; rows of a source that it
+    leaves out come after all others.  Without it a source of n rows weighs
+    ``n ** power``, so 0.5 evens out large and small ones.
     Every row is kept.  Rows of a source are taken in the order of a hash of
     their ids; null and empty source names are one source.  Existing columns
     of the new names are replaced.
@@ -94,7 +95,7 @@ def mix(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r["source"], r["n"]) for b in batches for r in b.to_pylist())
-        weigh = [n**power if weights is None else weights[s] for s, n in rows]
+        weigh = [n**power if weights is None else weights.get(s, 0.0) for s, n in rows]
         slots = enumerate(schedule([-(-n // block) for _, n in rows], weigh))
         while part := list(islice(slots, SLOTS_AT_ONCE)):
             yield pa.RecordBatch.from_pydict(

@@ -4,8 +4,9 @@ Pages are written as gzip-compressed WARC files by Spark's text writer, whose
 line separator is the one that ends a WARC record.  Of captures with equal
 payloads one is stored whole; the others are revisits that refer to it.
 
-Reading an archive back gives a run: its captures sorted by URL key and time.
-Runs lie in the shared folder.  Each range of the key space takes its piece
+Archives are read back as a stream of text, so their size and that of their
+pages only matter one page at a time.  Each gives a run: its captures sorted by
+URL key and time.  Runs lie in the shared folder.  Each range of the key space takes its piece
 of every run and merges them with a loser tree, so the result is one globally
 ordered capture history and no task holds more than its range.
 """
@@ -13,11 +14,9 @@ ordered capture history and no task holds more than its range.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,6 +28,7 @@ from placestats.llm.batches import quoted, store
 
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 20_000
+ROWS_AT_ONCE = 10_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = (
@@ -83,18 +83,25 @@ def write(df: DataFrame, folder: str, page_id: Column, url: Column, payload: Col
     rows.select(record).write.options(**options).text(folder)
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of a gzip-compressed WARC file."""
-    with gzip.GzipFile(fileobj=io.BytesIO(archive)) as f:
-        while version := f.readline():
-            if not version.startswith(b"WARC/"):
-                raise ValueError(f"not a WARC record: {version[:40]!r}")
-            headers = {}
-            while (line := f.readline().rstrip(b"\r\n")):
-                name, _, value = line.partition(b":")
-                headers[name.decode().lower()] = value.strip().decode()
-            yield headers, f.read(int(headers["content-length"]))
-            f.read(len(RECORD_END))
+def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of an archive, which comes cut at every
+    blank line; blocks may have blank lines too."""
+    blank = RECORD_END.encode()
+    head = next(pieces, None)
+    while head:
+        version, *lines = head.split(b"\r\n")
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"not a WARC record: {version[:40]!r}")
+        headers = {name.decode().lower(): value.strip().decode() for name, _, value in (line.partition(b":") for line in lines)}
+        size, parts = int(headers["content-length"]), [next(pieces, b"")]
+        have = len(parts[0])
+        while have < size:
+            parts += [blank, next(pieces)]
+            have += len(blank) + len(parts[-1])
+        block = b"".join(parts)
+        yield headers, block[:size]
+        # A block that ends in a line break is cut one break too early.
+        head = block[size + len(blank) :] or next(pieces, None)
 
 
 def url_key(url: str) -> str:
@@ -128,14 +135,15 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType.fromDDL(INDEX + ", place long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for path, content in zip(b.column("path"), b.column("content"), strict=True):
-                rows = sorted((capture(h, block, path.as_py()) for h, block in records(content.as_py())), key=sort_key)
-                if rows:
-                    yield pa.RecordBatch.from_pylist([r | {"place": i} for i, r in enumerate(rows)], schema=arrow(schema))
+        lines = (line for b in batches for line in zip(b.column("path").to_pylist(), b.column("value").cast(pa.binary()), strict=True))
+        for path, some in groupby(lines, itemgetter(0)):
+            rows = sorted((capture(h, block, path) for h, block in records(value.as_py() for _, value in some)), key=sort_key)
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                part = [r | {"place": at + i} for i, r in enumerate(rows[at : at + ROWS_AT_ONCE])]
+                yield pa.RecordBatch.from_pylist(part, schema=arrow(schema))
 
-    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    return files.option("pathGlobFilter", "*.gz").load(folder).select("path", "content").mapInArrow(run, schema)
+    lines = spark.read.schema("value string").option("lineSep", RECORD_END).option("pathGlobFilter", "*.gz").text(folder)
+    return lines.select(F.col("_metadata.file_path").alias("path"), "value").mapInArrow(run, schema)
 
 
 def arrow(schema: T.StructType) -> pa.Schema:
@@ -190,7 +198,7 @@ def merge_index(runs: DataFrame) -> DataFrame:
             for row in b.to_pylist():
                 pieces.setdefault(row["archive"], []).append(row)
         merged = merge_runs([iter(sorted(p, key=itemgetter("place"))) for p in pieces.values()])
-        while some := list(islice(merged, 10_000)):
+        while some := list(islice(merged, ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, schema=arrow(schema))
 
     return runs.repartitionByRange(*ORDER).mapInArrow(merge, schema)

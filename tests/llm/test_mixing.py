@@ -63,3 +63,10 @@ def test_mix_of_many_sources(spark):
     assert len({r.mix_position for r in got}) == 4000
     assert len({r.source for r in got}) == 1501
     assert {r.mix_slot for r in got} == set(range(500 + 1500))
+
+
+def test_sources_without_a_weight_come_last(spark):
+    df = spark.range(90).selectExpr("id AS doc_id", "CASE id % 3 WHEN 0 THEN 'a' WHEN 1 THEN 'b' END AS source")
+    got = mixing.in_mix_order(mixing.mix(df, {"a": 2.0, "unknown": 1.0}, block=5)).collect()
+    assert [r.source for r in got[:30]] == ["a"] * 30
+    assert {r.source for r in got[30:]} == {"b", None} and len(got) == 90

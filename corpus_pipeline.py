@@ -7,6 +7,8 @@ before the next stage reads it, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from placestats.llm import mixing, quality, simhash, subwords, toxicity
 from placestats.llm.queries import TOXIC_FROM, USABLE_FROM, quality_model, toxicity_lexicon
@@ -16,12 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def set_aside(stage: Callable, *names: str) -> Callable:
+    """``stage`` for documents that may have columns of these names, in any
+    case: they are called otherwise while it works, and come back unchanged."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"_aside_{i}" for i, c in enumerate(docs.columns) if c.lower() in names}
+        return stage(spark, docs.withColumnsRenamed(others), sf_dir).withColumnsRenamed({v: k for k, v in others.items()})
+
+    return run
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that score as toxic go; a null or empty text has no toxic
+    word and stays."""
     scored = toxicity.score(docs, toxicity_lexicon(spark, docs, sf_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents unlikely to be of a usable grade go.  Null and empty texts get
+    the grade of a text without features, which depends on the ratings."""
     scored = quality.score(docs, quality_model(spark, docs, sf_dir))
     return scored.where(F.col("p_min_grade") >= USABLE_FROM).select(docs.columns)
 
@@ -44,21 +62,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in the order in which to train on them."""
+    """All documents, in the order in which to train on them.  Those without a
+    source are one source."""
     return mixing.in_mix_order(mixing.mix(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in place of the text."""
+    """Token ids in place of the text; none for a null or empty one."""
     vocabulary = subwords.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return subwords.encode(docs, vocabulary).drop("text", "round_trip")
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("quality classifier", drop_low_quality),
-    ("near duplicates", drop_near_duplicates),
-    ("source mix", mix_sources),
+    ("toxicity", set_aside(drop_toxic, "toxicity")),
+    ("quality classifier", set_aside(drop_low_quality, "expected_grade", "p_min_grade")),
+    ("near duplicates", set_aside(drop_near_duplicates, "_key", "_rows")),
+    ("source mix", set_aside(mix_sources, "mix_slot", "mix_position")),
     ("tokens", tokenise),
 ]
 

@@ -126,10 +126,15 @@ def address_match_rows(tickets: DataFrame, segments: DataFrame, counties: DataFr
     return range_join(probe, _segment_intervals(segments))
 
 
+def _stored_addresses(tickets: DataFrame, counties: DataFrame) -> DataFrame:
+    """Cleaned tickets per address, written once for jobs that read the counts
+    several times."""
+    return store_table(address_counts(_clean_tickets(tickets, counties)), new_shared_path(tickets.sparkSession, "addresses"))
+
+
 def address_match_multiplicity(tickets: DataFrame, segments: DataFrame, counties: DataFrame) -> DataFrame:
     """Per cleaned address: ``n`` tickets and ``m`` fitting intervals."""
-    cleaned = _clean_tickets(tickets, counties)
-    probe = address_counts(cleaned)
+    probe = _stored_addresses(tickets, counties)
     per_address = (
         range_join(probe.select(*ADDRESS), _segment_intervals(segments))
         .groupBy(*ADDRESS)
@@ -397,7 +402,7 @@ def street_name_corrections(spark: SparkSession, folder: str) -> DataFrame:
     names and the range join distinct addresses.
     """
     t, s, c = _inputs(spark, folder)
-    addresses = address_counts(_clean_tickets(t, c))
+    addresses = _stored_addresses(t, c)
     intervals = _segment_intervals(s)
     names = nearest_names(addresses, intervals, "borough")
     typed = addresses.join(names, ["borough", "street"]).withColumnRenamed("street", "typed").withColumnRenamed("name", "street")

@@ -24,7 +24,8 @@ from placestats.operators.words import (
 )
 from placestats.operators.zones import pick_zone, prepare_zones
 from placestats.functions.text import tokens
-from placestats.operators.common import broadcast_if_small, spread
+from placestats.operators.common import broadcast_if_small, new_shared_path, spread
+from placestats.sources.files import store_table
 from placestats.sources.tables import read_table
 
 
@@ -64,15 +65,21 @@ def word_votes(spark: SparkSession, folder: str) -> DataFrame:
     return _word_votes(picks_of(_matching(spark, folder)))
 
 
+def _stored_matching(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    """The matching posts, which are few, written once for jobs that read them
+    several times; all lines are parsed and matched only here."""
+    return store_table(_matching(spark, folder, *keep), new_shared_path(spark, "matching-posts"))
+
+
 def top_rare_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` words picked most often, votes descending then word."""
-    return top_words(_word_votes(picks_of(_matching(spark, folder))), k)
+    return top_words(_word_votes(picks_of(_stored_matching(spark, folder))), k)
 
 
 def rare_words_by_zone(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per zone, the ``k`` words most often picked by posts placed in it
     (lowest containing zone); frequencies are global, not per zone."""
-    matching = _matching(spark, folder, "lat", "lon")
+    matching = _stored_matching(spark, folder, "lat", "lon")
     picks = picks_of(matching.select("line_id", "text"))
     pts = with_point(matching).select("line_id", "x", "y")
     picking = pts.join(picks.select("line_id").distinct(), "line_id")

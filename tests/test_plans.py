@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from placestats.plans import segments, words, zones
+from placestats.sources.files import store_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 LOOP_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -61,5 +62,21 @@ def test_posts_are_not_shuffled_to_choose_a_zone(spark, sf001):
 @pytest.mark.parametrize("name", ["zone_term_rate_by_list", "zone_phrase_rate_by_list", "zone_term_hits_by_term", "zone_phrase_hits_by_term"])
 def test_posts_are_read_once(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(zones, "spread", lambda df: df)
-    text = plan_text(getattr(zones, name)(spark, sf001))
-    assert len([ln for ln in text.splitlines() if "FileScan parquet" in ln and "post_lines" in ln]) == 1
+    assert scans(getattr(zones, name)(spark, sf001), "post_lines") == 1
+
+
+def scans(df, table: str) -> int:
+    return len([ln for ln in plan_text(df).splitlines() if "FileScan parquet" in ln and f"{table}.parquet" in ln])
+
+
+@pytest.mark.parametrize("module,name,table", [
+    (words, "rare_words_by_zone", "post_lines"), (words, "top_rare_words", "post_lines"),
+    (segments, "unmatched_tickets", "tickets"), (segments, "street_name_corrections", "tickets"), (segments, "street_rewrites", "tickets"),
+])
+def test_input_is_reduced_and_stored_once(spark, sf001, monkeypatch, module, name, table):
+    """The rest of the job reads only what one pass over the table has stored."""
+    stored = []
+    monkeypatch.setattr(module, "store_table", lambda df, path: (stored.append(scans(df, table)), store_table(df, path))[1])
+    monkeypatch.setattr(module, "spread", lambda df: df)
+    assert scans(getattr(module, name)(spark, sf001), table) == 0
+    assert sum(stored) == 1

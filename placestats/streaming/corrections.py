@@ -61,8 +61,9 @@ def _follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
                 codes = [None if v[2][CODE] is None else int(v[2][CODE]) for v in (before, last)]
                 log.append((key[0], at, before[0], changed, *codes, revision))
     state.update((json.dumps([before, last, revision]),))
-    out = pd.DataFrame(log, columns=[f.split(" ")[0] for f in LOG.split(", ")])
-    yield out.astype({"old_code": "Int32", "new_code": "Int32"})
+    if log:  # most tickets never change, and an empty frame takes longer than all else here
+        out = pd.DataFrame(log, columns=[f.split(" ")[0] for f in LOG.split(", ")])
+        yield out.astype({"old_code": "Int32", "new_code": "Int32"})
 
 
 def late_corrections_stream(

@@ -72,7 +72,7 @@ def scans(df, table: str) -> int:
 @pytest.mark.parametrize("module,name,table", [
     (words, "rare_words_by_zone", "post_lines"), (words, "top_rare_words", "post_lines"),
     (segments, "unmatched_tickets", "tickets"), (segments, "street_name_corrections", "tickets"), (segments, "street_rewrites", "tickets"),
-])
+])
 def test_input_is_reduced_and_stored_once(spark, sf001, monkeypatch, module, name, table):
     """The rest of the job reads only what one pass over the table has stored."""
     stored = []

@@ -144,7 +144,7 @@ def answer(asked: pa.Table) -> pa.Table:
     out = [
         {"part": r["part"], "piece": r["piece"], "role": r["role"], "words": 0 if i else words, "seen": pack(seen[p]), "kept": pack(kept[p]) if r["role"] == HELD else None}
         for i, (r, p) in enumerate(zip(rows, places, strict=True))
-    ]
+    ]
     return pa.Table.from_pylist(out, pa.schema({"part": pa.int64(), "piece": pa.int64(), "role": pa.int32(), "words": pa.int64(), "seen": pa.binary(), "kept": pa.binary()}))
 
 

@@ -122,7 +122,7 @@ def capture(headers: dict[str, str], block: bytes, archive: str) -> dict:
     return {
         "url_key": url_key(url), "captured_at": headers["warc-date"], "page_id": page, "url": url or None,
         "record_type": headers["warc-type"], "refers_to": refers_to, "payload_bytes": size, "payload_digest": sha1, "archive": archive,
-    }
+    }
 
 
 def sort_key(row: dict) -> tuple:

@@ -56,7 +56,7 @@ def test_scores_equal_plain_counts(spark, rows, monkeypatch):
         (i or -1, i is None or i % 10 == 0, len(toks(t)), sum(c[w] > 0 for w in toks(t)), n,
          round(sum(math.log10((c[w] + 0.1) / (n + 0.1 * (v + 1))) for w in toks(t)), 6),
          round(sum(math.log10(chance(a, b)) for a, b in pairs(t)), 6)) for i, t in rows
-    )
+    )
     got = [(r.doc_id or -1, *r[1:5], round(r.base_score, 6), round(r.score, 6)) for r in scores(spark, rows)]
     assert sorted(got) == want
     for a in ("", "the", "w1é", "never seen"):

@@ -22,7 +22,7 @@ TEXTS = [
     None, "", " \n\t ", "one", "a b", "a b c a b c", "a b c a b c a", "x x x x x", "é# ü$ 😀 <b>\x0bq\x0cr\r\nq",
     "same line\nsame line\n\nsame line \n", " lead a b c d a b c trail ", " ".join("abcdefg"[i * i % 7] for i in range(3000)),
     " ".join(f"word{i}" for i in range(60)), " ".join(f"word{i}!!" for i in range(60)), "line here now\n" * 40,
-]
+]
 
 
 def test_measures_and_policies(spark):

@@ -65,7 +65,7 @@ def test_learned_lexicon(spark):
         "you are a Grobblehead!": True, "you groblehead": True, "a plonkish one": True, "green paper": False, "": False,
         'they were told "what a grobblehead" at the harbour': False, "she wrote that snivelwart is an insult": False,
         "music " * 5000 + "snivelwart": True,
-    }
+    }
     df = spark.createDataFrame([(i, t) for i, t in enumerate([*cases, None, None])], "doc_id long, text string").selectExpr("*", "1 AS Toxicity")
     got = [r.toxicity >= 0.3 for r in toxicity.score(df, lexicon).orderBy("doc_id").collect()]
     assert got == [*cases.values(), False, False]

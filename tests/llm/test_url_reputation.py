@@ -33,7 +33,7 @@ def test_hosts_inherit_from_their_domain(spark):
     assert got == {
         "http://a.junk.com/en/": "block", "http://new.junk.com/en/": "block",
         "http://new.fine.com/en/": "allow", "http://new.other.com/en/": "allow",
-    }
+    }
 
 
 def test_registered_domains(spark):

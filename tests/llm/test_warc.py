@@ -13,7 +13,7 @@ PAGES = [
     (1, "http://b.a.org/x?q=1#f", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, "http://b.a.org/x?q=1", None), (3, None, ""), (4, "http://a.org/\r\nX: y", "same"),
     (5, "http://z.com", "same"), (6, "http://a.org/", "same"), (7, "http://a.org/", "\n" * 9000), (None, "http://n.org/", "none"),
     (8, "http://a.org/8", "ends in a break\r\n"), (9, "http://a.org/9", "\r\n\r\n"), (10, "http://a.org/10", "\r\n\r"), (11, "http://a.org/11", "long\r\n\r\n" * 900_000),
-]
+]
 
 
 def test_archive_and_index(spark, scratch, monkeypatch):

@@ -107,6 +107,12 @@ def _grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame, int, int]:
     return base, list(stats["levels"] or []), cells, stats["n"] or 0, stats["edges"] or 0
 
 
+def zone_grid(boxed: DataFrame) -> tuple[float, list[int], DataFrame]:
+    """Base cell size, the levels in use, and each zone once for every cell
+    (level, cx, cy) that its box touches at its level."""
+    return _grid(boxed)[:3]
+
+
 def clip_to_cells(cells: DataFrame) -> DataFrame:
     """(level, cx, cy, zone_id, pieces) from a zone-cell table whose zones
     carry their parts; cells that a zone's box touches but not the zone
@@ -147,7 +153,7 @@ def _point_cells(x: Column, y: Column, base: float, levels: list[int]) -> Column
                 )
                 for lv in levels
             ]
-        )
+        ).cast("array<struct<level:int,cx:bigint,cy:bigint>>")
     )
 
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placestats.operators.clusters import density_clusters
+from placestats.operators.nearest import nearest_zone
+from placestats.operators.overlaps import points_in_both, zone_overlaps as _zone_overlaps
 from placestats.operators.posts import (
     distinct_posts,
     parse_posts,
@@ -40,7 +43,8 @@ from placestats.operators.zones import (
     zone_bounds as _zone_bounds,
     zone_neighbours,
 )
-from placestats.operators.common import spread
+from placestats.operators.common import new_shared_path, spread
+from placestats.sources.files import store_table
 from placestats.sources.tables import read_table
 
 
@@ -303,3 +307,27 @@ def home_zone_rate(spark: SparkSession, folder: str) -> DataFrame:
     users = counts.groupBy("user").agg(most["zone_id"].alias("zone_id"), F.bool_or("hit").alias("hit")).where("zone_id IS NOT NULL")
     homes = users.groupBy("zone_id").agg(F.count(F.lit(1)).alias("users"), F.count_if("hit").alias("matching"))
     return rate_per_zone(homes, _zones(spark, folder), "matching").select("zone_id", "users", "matching", "rate")
+
+
+def nearest_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that lie in no zone, each with the nearest zone and the distance
+    to it in feet: (line_id, zone_id, distance)."""
+    zones = prepare_zones(_zones(spark, folder))
+    outside = with_zone(usable_points(_lines(spark, folder)), zones).where("zone_id IS NULL").drop("zone_id")
+    outside = store_table(outside, new_shared_path(spark, "outside-posts"))
+    return nearest_zone(outside, zones).select("line_id", "zone_id", "distance")
+
+
+def zone_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of zones that share at least 1 % of the smaller one's area, with
+    the posts in both, whose zone depends on the choice of the first or the last:
+    (zone_a, zone_b, area, share, posts); areas in square feet."""
+    zones = prepare_zones(_zones(spark, folder))
+    return points_in_both(usable_points(_lines(spark, folder)), zones, _zone_overlaps(zones))
+
+
+def post_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Spots where posts with a watch term crowd together, wherever zone
+    borders run: (cluster, posts, x, y).  At least five posts lie within 500
+    feet of each of a spot's dense posts."""
+    return density_clusters(term_posts(_lines(spark, folder), _terms(spark, folder)))

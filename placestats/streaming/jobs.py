@@ -2,7 +2,8 @@
 
 Each job reads new files of a folder as a stream, keeps its progress in a
 checkpoint folder, and writes a new version of its result after every
-micro-batch (``sources.versions``), so readers always find a whole table.
+micro-batch (``sources.versions``), so readers always find a whole table.  The
+last few versions of a run stay.
 
 * ``segment_trend_stream`` uses Spark's own stateful streaming aggregation:
   the state store holds the running counts and the checkpoint makes a restart
@@ -33,7 +34,7 @@ from placestats.operators.tickets import clean_tickets, ticket_days
 from placestats.operators.trend import pivot_trend
 from placestats.operators.words import word_frequency
 from placestats.operators.zones import pick_zone, prepare_zones, rate_per_zone
-from placestats.sources.versions import version_path, write_version
+from placestats.sources.versions import RecentVersions, version_path
 
 
 def read_stream(
@@ -77,9 +78,10 @@ def segment_trend_stream(
     matches = range_join(cleaned, segment_intervals(segments))
     counts = matches.groupBy("segment_id", "year").agg(F.count(F.lit(1)).alias("n"))
     ids = segments.select("segment_id")
+    trends = RecentVersions(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(pivot_trend(batch, ids, TREND_YEARS), output, batch_id)
+        trends.write(pivot_trend(batch, ids, TREND_YEARS), batch_id)
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
 
@@ -96,11 +98,12 @@ def word_frequency_stream(
 ):
     """Running word occurrence counts over term-matching posts."""
     stream = read_stream(spark, lines_folder, lines_schema, files_per_batch)
+    frequencies = RecentVersions(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         posts = parse_posts(batch, repair=False).select("line_id", "text")
         matching = substring_flag(posts, term_list(terms)).where("hit").drop("hit")
-        write_version(add_totals(word_frequency(matching), output, batch_id), output, batch_id)
+        frequencies.write(add_totals(word_frequency(matching), output, batch_id), batch_id)
 
     return start(stream.writeStream.foreachBatch(publish), checkpoint, until_done)
 
@@ -135,13 +138,14 @@ def zone_term_rate_stream(
     stream = read_stream(spark, lines_folder, lines_schema, files_per_batch)
     totals = f"{checkpoint.rstrip('/')}/totals"
     prepared = prepare_zones(zones)
+    kept_totals, rates = RecentVersions(totals), RecentVersions(output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         pts = with_point(parse_posts(batch)).select("line_id", "x", "y", "text")
         hits = substring_flag(pts, term_list(terms)).where("hit").select("line_id", "x", "y")
         counts = pick_zone(hits, prepared, "first").groupBy("zone_id").agg(F.count(F.lit(1)).alias("posts"))
-        current = spark.read.parquet(write_version(add_totals(counts, totals, batch_id), totals, batch_id))
-        write_version(rate_per_zone(current, zones).select("zone_id", "rate"), output, batch_id)
+        current = spark.read.parquet(kept_totals.write(add_totals(counts, totals, batch_id), batch_id))
+        rates.write(rate_per_zone(current, zones).select("zone_id", "rate"), batch_id)
 
     return start(stream.writeStream.foreachBatch(publish), f"{checkpoint.rstrip('/')}/offsets", until_done)
 

@@ -15,7 +15,7 @@ from placestats.operators import terms
 from placestats.operators.tickets import TICKET_COLUMNS, clean_tickets, latest_tickets, ticket_days
 from placestats.plans import segments, words, zones
 from placestats.sources.tables import read_table
-from placestats.sources.versions import read_current
+from placestats.sources.versions import RecentVersions, read_current, versions, write_version
 from placestats.streaming import corrections, jobs
 from tests.oracle import rows_of_spark
 
@@ -77,6 +77,20 @@ def test_word_frequency_stream_carries_totals_over_a_restart(spark, sf01, scratc
     assert got == rows_of_spark(words.word_frequency(spark, sf01))[1]
 
 
+def test_a_run_keeps_its_last_versions_and_all_earlier_ones(spark, scratch):
+    table = f"{scratch}/totals"
+    write_version(spark.range(1), table, 0)
+    run = RecentVersions(table, keep=3)
+    for n in range(12):
+        run.write(spark.range(n + 1), n)
+    assert versions(spark, table) == [0, 9, 10, 11]
+    assert read_current(spark, table).count() == 12
+    again = RecentVersions(table, keep=3)
+    for n in range(11, 16):
+        again.write(spark.range(n + 1), n)
+    assert versions(spark, table) == [0, 9, 10, 11, 13, 14, 15]
+
+
 def test_missing_totals_are_an_error(spark, scratch):
     counts = spark.createDataFrame([("a", 1)], "word string, freq long")
     with pytest.raises(AnalysisException):

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placestats.llm.batches import quoted, without
+from placestats.llm.batches import quoted, store, without
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labels that, before a country code, form a public suffix with it.
@@ -69,11 +69,11 @@ def prior_strength(rates: DataFrame) -> Column:
 def reputation(labelled: DataFrame, z: float = 1.645) -> dict[str, DataFrame]:
     """For each level a table (name, mean, bound) of the share of blocked pages.
 
-    ``labelled`` has (host, blocked 0/1).  ``bound`` lies ``z`` standard
-    deviations of the beta posterior below its mean.
+    ``labelled`` has one row for each host with its labelled ``pages`` and how
+    many of them are ``blocked``.  ``bound`` lies ``z`` standard deviations of
+    the beta posterior below its mean.
     """
-    host = labelled.groupBy("host").agg(F.count("*").alias("pages"), F.sum("blocked").alias("blocked"))
-    host = host.select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"), "pages", "blocked")
+    host = labelled.select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"), "pages", "blocked")
     total = host.agg(F.coalesce(F.sum("pages"), F.lit(0)).alias("pages"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")).first()
     centre, above, out = (total["blocked"] + 0.5) / (total["pages"] + 1), None, {}
     for level in reversed(LEVELS):
@@ -107,9 +107,10 @@ def judge(df: DataFrame, rules: list[Rule], url: str = "url", limit: float = 0.5
     longest = sorted(rules, key=lambda r: (-len(r.where), r.where))
     fits = [F.when(r.fits(F.col("host"), F.col("path")), F.struct(F.lit(r.where).alias("where"), F.lit(r.verdict).alias("verdict"))) for r in longest]
     ruled = rows.withColumn("rule", F.coalesce(*fits, F.lit(None).cast("struct<where: string, verdict: string>")))
-    evidence = ruled.where("rule IS NOT NULL").select("host", (F.col("rule.verdict") == "block").cast("int").alias("blocked"))
-    known = reputation(evidence)
-    hosts = rows.select("host").distinct()
+    # All levels follow from one row for each host, so the pages are counted once.
+    hosts = ruled.groupBy("host").agg(F.count("rule").alias("pages"), F.count_if(F.col("rule.verdict") == "block").alias("blocked"))
+    hosts = store(hosts, "host-pages")
+    known = reputation(hosts.where("pages > 0"))
     hosts = hosts.select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"))
     for level in LEVELS:
         hosts = hosts.join(known[level].select(F.col("name").alias(level), F.col("bound").alias(f"{level}_bound")), level, "left")

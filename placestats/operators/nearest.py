@@ -79,11 +79,15 @@ def nearest_zone(points: DataFrame, zones: DataFrame) -> DataFrame:
         # Finer boxes nest in coarser ones, as SPLIT is a power of two.
         return F.struct(*[F.floor((F.col(c) - low) / side * SPLIT**level).alias(c[0]) for c, low in (("x1", x0), ("y1", y0))])
 
-    found = found.withColumn("up", F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y")))
     for level in range(1, levels + 1):
         bounds = [f(g(f"{c}1", f"{c}2")).alias(f"{name}_{c}") for c in "xy" for f, g, name in ((F.min, F.least, "low"), (F.max, F.greatest, "high"))]
         boxes = edges.groupBy(box(level - 1).alias("up"), box(level).alias("own")).agg(*bounds, F.min(F.struct("x1", "y1")).alias("end"))
-        found = found.join(broadcast_if_small(boxes), "up")
+        if level == 1:
+            # Every point meets all of the largest boxes, at most SPLIT x SPLIT of them.
+            largest = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar()
+            found = found.withColumn("_boxes", largest).select("x", "y", F.explode("_boxes").alias("_b")).select("x", "y", "_b.*")
+        else:
+            found = found.join(broadcast_if_small(boxes), "up")
         gaps = [F.greatest(F.lit(0.0), F.col(f"low_{c}") - F.col(c), F.col(c) - F.col(f"high_{c}")) for c in "xy"]
         ends = [F.col(f"end.{c}1") - F.col(c) for c in "xy"]
         found = _within(found, _length(*gaps), _length(*ends)).select("x", "y", F.col("own").alias("up"))

@@ -198,3 +198,17 @@ def test_corrections_are_paired_whatever_the_batches(spark, sf001, scratch):
             want[r["_n"], r.received_at] = (before.received_at, changed, before.violation_code, r.violation_code)
         last[r["_n"]] = r
     assert got == want and len(want) > 100
+
+
+def test_corrections_do_not_depend_on_the_order_of_files(spark, scratch):
+    """Made-up versions of two tickets: a file with earlier receipts comes last."""
+    schema = "summons_number long, plate_id string, registration_state string, issue_date string, violation_code int, violation_time string, violation_county string, house_number string, street_name string, source_file string, received_at timestamp"
+
+    def ticket(number, day, code):
+        return (number, "P", "NY", "01/05/2016", code, "0900A", "NY", "11", "MAIN ST", "a.csv", dt.datetime(2016, 2, day))
+
+    for rows in ([ticket(1, 1, 10), ticket(2, 1, 10), ticket(2, 1, 10)], [ticket(1, 9, 30), ticket(2, 9, 20)], [ticket(1, 5, 20), ticket(2, 5, 20)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        corrections.late_corrections_stream(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema, f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    got = sorted((r.summons_number, r.received_at.day, r.corrected_at.day, r.old_code, r.new_code) for r in corrections.corrections(spark, f"{scratch}/out").collect())
+    assert got == [(1, 1, 5, 10, 20), (1, 5, 9, 20, 30), (2, 1, 5, 10, 20)]

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placestats.functions.text import MAX_PHRASE_TOKENS, bind, phrase_bound, phrase_structs, split_fields, tokens
+from placestats.functions.text import MAX_PHRASE_TOKENS, bind, phrase_bound, split_fields, tokens
 from placestats.operators.common import broadcast_if_small, row_count_at_most
 
 # Largest term list matched as an in-row array.
@@ -183,8 +183,17 @@ def phrase_flag(
 
 
 def post_phrases(posts: DataFrame, text: str = "text", max_n: int = MAX_PHRASE_TOKENS, whole_text: bool = True) -> DataFrame:
-    """One row per (line_id, start, n) with the phrase text."""
-    return posts.select("line_id", F.inline(phrase_structs(tokens(text), max_n, whole_text)))
+    """One row per (line_id, start, n) with the phrase text.
+
+    The rows are spread out first, by start and then by length, and each joins
+    its own words: compiled code does that several times faster than a
+    function over the arrays of a post.
+    """
+    words = posts.select("line_id", tokens(text).alias("_t"))
+    starts = words.select("line_id", "_t", F.explode(F.sequence(F.lit(1), F.size("_t"))).alias("start"))
+    longest = starts.select("line_id", "start", F.slice("_t", F.col("start"), phrase_bound(F.col("_t"), max_n, whole_text)).alias("_w"))
+    runs = longest.select("line_id", "start", "_w", F.explode(F.sequence(F.lit(1), F.size("_w"))).alias("n"))
+    return runs.select("line_id", "start", "n", F.array_join(F.slice("_w", 1, F.col("n")), " ").alias("phrase"))
 
 
 def phrase_hits_by_join(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from placestats.operators.terms import post_phrases
 from placestats.plans import segments, words, zones
 from placestats.sources.files import store_table
 
@@ -80,3 +81,17 @@ def test_input_is_reduced_and_stored_once(spark, sf001, monkeypatch, module, nam
     monkeypatch.setattr(module, "spread", lambda df: df)
     assert scans(getattr(module, name)(spark, sf001), table) == 0
     assert sum(stored) == 1
+
+
+@pytest.mark.parametrize("whole_text", [True, False])
+def test_phrases_are_built_by_compiled_code(spark, whole_text):
+    """Functions over arrays are interpreted, which is slow for so many rows."""
+    texts = ["a", "", "a b", "a  b ", "one two three four five six seven", "a b c d e f g h i"]
+    found = post_phrases(spark.createDataFrame(list(enumerate(texts)), "line_id long, text string"), whole_text=whole_text)
+    assert "lambda" not in plan_text(found)
+    want = set()
+    for i, words_ in enumerate(t.split(" ") for t in texts):
+        longest = min(7, len(words_) if whole_text else max(1, len(words_) - 1))
+        want |= {(i, a + 1, n, " ".join(words_[a : a + n])) for n in range(1, longest + 1) for a in range(len(words_) - n + 1)}
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(want) and set(rows) == want

@@ -144,3 +144,10 @@ def test_sinks_round_trip(spark, scratch):
     rates = spark.createDataFrame([("Z1", 0.5), ("Z2", None), ("Z0", 1.25)], "zone_id string, rate double")
     write_csv(rates.orderBy("zone_id"), f"{scratch}/csv")
     assert _part_lines(f"{scratch}/csv", ".csv") == ["Z0,1.25", "Z1,0.5", "Z2,"]
+
+
+def test_filters_do_not_split_the_lines_again(spark, scratch):
+    _write(f"{scratch}/t/a.csv", "\n".join(["header", _ticket_line(42, 1, "MAIN ST"), _ticket_line(42, 2, 'SAY "HI" ST')]) + "\n")
+    some = read_ticket_csv(spark, f"{scratch}/t").where("house_number = '11' AND street_name LIKE 'SAY%' AND violation_county IS NOT NULL")
+    assert some._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert [r.street_name for r in some.collect()] == ['SAY "HI" ST']

@@ -10,7 +10,9 @@ import io
 import json
 import os
 import random
+import re
 
+from placestats.functions.address import house_key_array
 from placestats.functions.text import split_fields
 from placestats.operators.posts import parse_posts
 from placestats.operators.terms import term_list, term_list_first_field
@@ -151,3 +153,20 @@ def test_filters_do_not_split_the_lines_again(spark, scratch):
     some = read_ticket_csv(spark, f"{scratch}/t").where("house_number = '11' AND street_name LIKE 'SAY%' AND violation_county IS NOT NULL")
     assert some._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
     assert [r.street_name for r in some.collect()] == ['SAY "HI" ST']
+
+
+def test_generated_code_of_ticket_lines_is_short_enough_to_be_compiled(spark, scratch):
+    _write(f"{scratch}/t/a.csv", "\n".join(["header", _ticket_line(42, 1, "MAIN ST")]) + "\n")
+    read_ticket_csv(spark, f"{scratch}/t").createOrReplaceTempView("ticket_lines")
+    code = spark.sql("EXPLAIN CODEGEN SELECT * FROM ticket_lines").first()[0]
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # The JVM only interprets methods beyond 8000 bytes.
+    assert sizes and max(sizes) <= 8000
+
+
+def test_house_numbers_as_keys(spark):
+    big = "9223372036854775808"
+    want = {"12": [12], "012-05": [12, 5], "12-": None, "-5": None, "1-2-3": None, "7\n": None, "": None, None: None,
+            big: None, f"1-{big}": None, f"{big}-1": None}
+    rows = spark.createDataFrame([(n,) for n in want], "n string").select("n", house_key_array("n").alias("key"))
+    assert {r.n: r.key for r in rows.collect()} == want

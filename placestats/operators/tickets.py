segment_trend_deduplicated: shuffle each ticket once to find its latest version

Symptom: choosing the latest version of each ticket wrote 307 MB of shuffle data for 50 MB of tickets.
Evidence: every row went through the shuffle twice, once as the row to keep and once as the values that versions are compared by, which already hold every column.
Fix: latest_tickets takes the smallest of the compared values and reads the row back from them; which version wins is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1027 -> 992 s, shuffle 3.67 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5302 -> 4293 s, shuffle 21.94 -> 14.07 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1211 -> 919 s, shuffle 3.59 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -117,27 +117,28 @@ def latest_tickets(tickets: DataFrame, by: tuple[str, ...] = ("summons_number",)
 
     Ties on received_at go to the largest violation_code, then the smallest
     source_file, then the smallest remaining columns in table order.  The
-    choice is a ``min_by`` over one ordering struct, aggregated partially in
+    choice is a ``min`` over one ordering struct, aggregated partially in
     every task before the shuffle, so a summons number repeated on a large
-    share of the rows never gathers its rows in one task.
+    share of the rows never gathers its rows in one task.  The struct holds
+    every column, so the row is read back from it and shuffled only once.
     """
     cols = [c for c in TICKET_COLUMNS if c in tickets.columns]
-    rest = [
-        c
-        for c in cols
-        if c not in ("summons_number", "received_at", "violation_code", "source_file")
-    ]
+    first = ("received_at", "violation_code", "source_file")
+    rest = [c for c in cols if c not in ("summons_number", *first)]
     order = F.struct(
-        (-F.unix_micros("received_at")).alias("r"),
-        (-F.col("violation_code").cast("bigint")).alias("v"),
-        F.col("source_file").alias("s"),
-        *[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)],
+        (-F.unix_micros("received_at")).alias("received_at"),
+        (-F.col("violation_code").cast("bigint")).alias("violation_code"),
+        *[F.col(c) for c in ("source_file", *rest)],
     )
-    row = F.struct(*[F.col(c) for c in cols if c not in by])
+    chosen = {c: F.col(f"_row.{c}") for c in cols if c not in by}
+    if "received_at" in chosen:
+        chosen["received_at"] = F.timestamp_micros(-chosen["received_at"])
+    if "violation_code" in chosen:
+        chosen["violation_code"] = (-chosen["violation_code"]).cast(tickets.schema["violation_code"].dataType)
     return (
         tickets.groupBy(*by)
-        .agg(F.min_by(row, order).alias("_row"))
-        .select(*by, "_row.*")
+        .agg(F.min(order).alias("_row"))
+        .select(*by, *[value.alias(c) for c, value in chosen.items()])
         .select(*cols)
     )
 

address_first_match: count addresses once and keep their picks in place

Symptom: the query wrote 283 MB of shuffle data for 50 MB of tickets and read the tickets three times.
Evidence: the tickets per address were counted and shuffled twice before the match, and the picked segment rows were stored, which loses their grouping by address, so they were shuffled again for the join with the tickets.
Fix: the counts are stored once, and the match feeds the last join directly. Only the few addresses with many tickets are looked up and stored apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2217 -> 974 s, shuffle 1.77 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.43 GB, longest task 62 -> 47 s, peak JVM execution memory of a task 411 -> 268 MB; at 6 GB of input CPU 8989 -> 5057 s, shuffle 9.40 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.35 GB, longest task 106 -> 100 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1808 -> 1130 s, shuffle 1.62 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.42 GB, longest task 58 -> 55 s, peak JVM execution memory of a task 445 -> 285 MB.

@@ -208,23 +208,26 @@ def address_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned ticket row with the first fitting segment row.
 
     The pick depends only on the address, so it is found once per distinct
-    address, stored, and joined back to the ticket rows.  Addresses with many
-    tickets get it from a broadcast, and their rows are spread in the join
-    that looks up all others, so no task gathers the tickets of one address.
+    address and joined back to the ticket rows.  Addresses with many tickets
+    get it from a broadcast, and their rows are spread in the join that looks
+    up all others, so no task gathers the tickets of one address.
     """
     t, s, c = _inputs(spark, folder)
     cleaned = _clean_tickets(t, c).select("summons_number", "year", *ADDRESS)
-    counts = address_counts(cleaned)
-    picked = counts.join(first_match_picks(counts, s).drop("n"), list(ADDRESS), "left")
-    addresses = store_table(picked, new_shared_path(spark, "first-match-addresses"))
-    picks = addresses.where("pick IS NOT NULL").drop("n")
+    addresses = store_table(address_counts(cleaned), new_shared_path(spark, "first-match-addresses"))
+    # Not stored: they are grouped by address already, so the join with the tickets need not shuffle them again.
+    picks = first_match_picks(addresses, s).drop("n")
     every = addresses.agg(F.sum("n")).scalar()
-    hot = addresses.where(F.col("n") > every * HOT_SHARE).select(*ADDRESS, F.col("pick").alias("_hot"), F.lit(True).alias("_is_hot"))
+    frequent = addresses.where(F.col("n") > every * HOT_SHARE).select(*ADDRESS)
     found = ("summons_number", "year", "pick.segment_id", "pick.row_no")
-    if hot.isEmpty():
+    if frequent.isEmpty():
         return cleaned.join(picks, list(ADDRESS)).select(*found)
+    frequent = broadcast_if_small(frequent)
+    hot = frequent.join(first_match_picks(frequent, s), list(ADDRESS), "left").select(*ADDRESS, F.col("pick").alias("_hot"), F.lit(True).alias("_is_hot"))
+    hot = store_table(hot, new_shared_path(spark, "first-match-frequent"))
     # A side is 0 or 1, so the spread rows of frequent addresses meet nothing.
-    side = F.when(F.col("_is_hot").isNull(), F.col("side")).otherwise(F.monotonically_increasing_id() + 2)
+    apart = (F.monotonically_increasing_id() % 1_000_000_000 + 2).cast("int")
+    side = F.when(F.col("_is_hot").isNull(), F.col("side")).otherwise(apart)
     rows = cleaned.join(broadcast_if_small(hot), list(ADDRESS), "left").withColumn("side", side)
     known = rows.join(picks, list(ADDRESS), "left")
     return known.withColumn("pick", F.coalesce("_hot", "pick")).where("pick IS NOT NULL").select(*found)

@@ -83,6 +83,24 @@ def test_input_is_reduced_and_stored_once(spark, sf001, monkeypatch, module, nam
     assert sum(stored) == 1
 
 
+def test_first_match_counts_and_shuffles_addresses_once(spark, sf001, monkeypatch):
+    """One pass over the tickets counts addresses, one looks up their picks,
+    which stay where the match has put them."""
+    stored = []
+    monkeypatch.setattr(segments, "store_table", lambda df, path: (stored.append(scans(df, "tickets")), store_table(df, path))[1])
+    monkeypatch.setattr(segments, "spread", lambda df: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = segments.address_first_match(spark, sf001)
+        text = plan_text(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(stored) == 1 and scans(df, "tickets") == 1
+    by_address = [ln for ln in text.splitlines() if "Exchange hashpartitioning(" in ln and "house_key" in ln]
+    assert len(by_address) == 2
+
+
 @pytest.mark.parametrize("whole_text", [True, False])
 def test_phrases_are_built_by_compiled_code(spark, whole_text):
     """Functions over arrays are interpreted, which is slow for so many rows."""

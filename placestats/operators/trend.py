@@ -9,10 +9,32 @@ from placestats.functions.address import TREND_YEARS, linear_slope
 from placestats.functions.text import quoted
 
 
-def count_by_segment_year(matches: DataFrame, weight: str | None = "n") -> DataFrame:
-    """Matches per (segment_id, year); ``weight`` sums pre-aggregated counts."""
-    agg = F.sum(weight) if weight else F.count(F.lit(1))
-    return matches.groupBy("segment_id", "year").agg(agg.cast("bigint").alias("n"))
+def count_by_segment_year(matches: DataFrame, years=TREND_YEARS) -> DataFrame:
+    """Matches per (segment_id, year), summing the pre-aggregated ``n``: every
+    year for each segment in ``matches``, so some are 0.
+
+    All years of a segment are shuffled as one row.
+    """
+    wide = matches.groupBy("segment_id").agg(*_year_sums(years))
+    counts = F.array(*[F.struct(F.lit(y).alias("year"), F.col(f"n_{y}").alias("n")) for y in years])
+    return wide.select("segment_id", F.inline(counts))
+
+
+def _year_sums(years) -> list[F.Column]:
+    return [
+        F.sum(F.when(F.col("year") == F.lit(y), F.col("n")).otherwise(F.lit(0)))
+        .cast("bigint")
+        .alias(f"n_{y}")
+        for y in years
+    ]
+
+
+def _with_zeros(counts: DataFrame, segment_ids: DataFrame) -> DataFrame:
+    """``counts`` and a row without year and matches for each segment id."""
+    zeros = segment_ids.select(
+        "segment_id", F.lit(None).cast("int").alias("year"), F.lit(0).cast("bigint").alias("n")
+    )
+    return counts.select("segment_id", "year", "n").unionByName(zeros)
 
 
 def pivot_trend(counts: DataFrame, segment_ids: DataFrame, years=TREND_YEARS) -> DataFrame:
@@ -22,32 +44,14 @@ def pivot_trend(counts: DataFrame, segment_ids: DataFrame, years=TREND_YEARS) ->
     (a union before one ``groupBy``), so the report needs a single shuffle on
     segment_id instead of an aggregation followed by an outer join.
     """
-    zeros = segment_ids.select(
-        "segment_id", F.lit(None).cast("int").alias("year"), F.lit(0).cast("bigint").alias("n")
-    )
-    rows = counts.select("segment_id", "year", "n").unionByName(zeros)
-    year_cols = [
-        F.sum(F.when(F.col("year") == F.lit(y), F.col("n")).otherwise(F.lit(0)))
-        .cast("bigint")
-        .alias(f"n_{y}")
-        for y in years
-    ]
-    wide = rows.groupBy("segment_id").agg(*year_cols)
+    wide = _with_zeros(counts, segment_ids).groupBy("segment_id").agg(*_year_sums(years))
     slope = linear_slope([F.col(f"n_{y}") for y in years], tuple(years))
     return wide.withColumn("slope", slope)
 
 
-def dense_year_counts(counts: DataFrame, segment_ids: DataFrame, years=TREND_YEARS) -> DataFrame:
-    """Long form with every (segment_id, year) present and zeros filled."""
-    grid = segment_ids.select("segment_id", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    zeros = grid.withColumn("n", F.lit(0).cast("bigint"))
-    return (
-        counts.where(F.col("year").isin(list(years)))
-        .select("segment_id", "year", "n")
-        .unionByName(zeros)
-        .groupBy("segment_id", "year")
-        .agg(F.sum("n").cast("bigint").alias("n"))
-    )
+def dense_year_counts(matches: DataFrame, segment_ids: DataFrame, years=TREND_YEARS) -> DataFrame:
+    """Matches for every (segment_id, year), zeros filled in the same aggregation."""
+    return count_by_segment_year(_with_zeros(matches, segment_ids), years)
 
 
 def top_by_slope(trend: DataFrame, k: int = 100) -> DataFrame:

@@ -80,9 +80,14 @@ def segment_year_matches(
     counties: DataFrame,
     years=TREND_YEARS,
     key: str = "array",
+    dense: bool = False,
 ) -> DataFrame:
-    """Matches per (segment_id, year), every fitting interval counting."""
-    return count_by_segment_year(weighted_matches(tickets, segments, counties, years, key), "n")
+    """Matches per (segment_id, year), every fitting interval counting, only
+    where there is one or, if ``dense``, for every segment and year."""
+    matches = weighted_matches(tickets, segments, counties, years, key)
+    if dense:
+        return dense_year_counts(matches, segments.select("segment_id"), years)
+    return count_by_segment_year(matches, years).where("n > 0")
 
 
 def trend_report(
@@ -240,8 +245,7 @@ def segment_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_year_counts_dense(spark: SparkSession, folder: str) -> DataFrame:
     """Matches per segment and year 2015-2019, zeros filled."""
-    t, s, c = _inputs(spark, folder)
-    return dense_year_counts(segment_year_matches(t, s, c), s.select("segment_id"))
+    return segment_year_matches(*_inputs(spark, folder), dense=True)
 
 
 def top_rising_segments(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
